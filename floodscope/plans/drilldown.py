@@ -18,6 +18,7 @@ from floodscope.operators import events as ev
 from floodscope.operators import requests as rq
 from floodscope.operators.events import RANKING_COLUMNS
 from floodscope.plans import inputs
+from floodscope.plans import sqlparts as _sql
 from floodscope.schema import DEFAULT_MAX_POINTS, DEFAULT_SEED
 from floodscope.session import run_folder
 from floodscope.sources.tables import read_table
@@ -193,3 +194,116 @@ def request_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_event_samples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     return rq.request_sample_markers(_requests(spark, data_dir), inputs.scored(spark, data_dir, seed), seed)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# The opening view: the latest day, all provinces, all hours, 15,000 points.
+
+SCORED_EVENTS_SQL = f"WITH {_sql.SCORED} SELECT * FROM scored"
+NORMALIZATION_BOUNDS_SQL = f"""WITH {_sql.SCORED}
+SELECT 'rainfall_mm' AS measure, r_lo AS min_value, r_hi AS max_value, r_hi IS NULL OR r_hi - r_lo < 1e-9 AS degenerate FROM bounds
+UNION ALL SELECT 'water_level_m', w_lo, w_hi, w_hi IS NULL OR w_hi - w_lo < 1e-9 FROM bounds
+UNION ALL SELECT 'humidity_percent', h_lo, h_hi, h_hi IS NULL OR h_hi - h_lo < 1e-9 FROM bounds
+UNION ALL SELECT 'temperature_c', t_lo, t_hi, t_hi IS NULL OR t_hi - t_lo < 1e-9 FROM bounds"""
+_HAS_TIME = """coalesce(min(hour(date)) <> max(hour(date)) OR min(minute(date)) <> max(minute(date))
+  OR min(second(date)) <> max(second(date)), false)"""
+HAS_TIME_OF_DAY_SQL = f"WITH {_sql.SCORED} SELECT {_HAS_TIME} AS has_time FROM scored"
+EVENT_FACETS_SQL = f"""WITH {_sql.SCORED}
+SELECT list_sort(list_distinct(list(event_date))) AS days, list_sort(list_distinct(list(province))) AS provinces,
+  CASE WHEN {_HAS_TIME} THEN list_sort(list_distinct(list(event_hour))) ELSE CAST([] AS INTEGER[]) END AS hours,
+  min(event_date) AS first_day, max(event_date) AS last_day
+FROM scored"""
+_SELECTED = f"""{_sql.SCORED},
+selected AS (SELECT * FROM scored WHERE event_date = (SELECT max(event_date) FROM scored))"""
+SELECT_EVENTS_SQL = f"WITH {_SELECTED} SELECT * FROM selected"
+_SUMMARY = f"""{_SELECTED},
+summary AS (
+  SELECT province, count(*) AS sample_count, sum(is_flood)::BIGINT AS flood_events, avg(rainfall_mm) AS rainfall_mm_mean,
+    avg(water_level_m) AS water_level_m_mean, avg(event_risk_score) AS risk_score, max(date) AS detected_at,
+    max(lon_center) AS lon, max(lat_center) AS lat, sum(is_flood) / count(*) AS flood_rate,
+    (SELECT max(event_date) FROM scored) AS event_start, (SELECT max(event_date) FROM scored) AS event_end
+  FROM selected GROUP BY province)"""
+SELECTION_SUMMARY_SQL = f"WITH {_SUMMARY} SELECT * FROM summary"
+SELECTION_KPIS_SQL = f"""WITH {_SUMMARY}
+SELECT count(*) AS provinces, avg(risk_score) AS average_risk, count(*) FILTER (WHERE risk_score >= 0.7) AS high_risk FROM summary"""
+SELECTION_COUNTS_SQL = f"""WITH {_SELECTED}
+SELECT (SELECT count(*) FROM selected) AS rows_on_day, (SELECT count(*) FROM selected) AS rows_selected,
+  least((SELECT count(*) FROM selected), 15000) AS rows_shown"""
+_RGB = _sql.rgb("risk_score")
+TOP_RISK_SQL = f"""WITH {_SUMMARY},
+r AS (SELECT *, row_number() OVER (ORDER BY risk_score DESC NULLS LAST, province ASC) AS rank FROM summary)
+SELECT CAST(rank AS INTEGER) AS rank, province, risk_score, {_sql.risk_label('risk_score')} AS risk_label,
+  CASE WHEN risk_score IS NOT NULL THEN province || ' (' || {_sql.risk_label('risk_score')} || ')' END AS label,
+  lon, lat, {_RGB['r']} AS r, {_RGB['g']} AS g, {_RGB['b']} AS b
+FROM r WHERE rank <= 5"""
+
+
+def _markers(rel: str, extra: str = "") -> str:
+    s = "event_risk_score"
+    rgb = _sql.rgb(s)
+    alpha = f"(70.0 + 110.0 * {s} + 45.0 * is_flood)"
+    alpha = f"(CASE WHEN {alpha} < 70 THEN 70.0 WHEN {alpha} > 230 THEN 230.0 ELSE {alpha} END)"
+    known = f"{s} IS NOT NULL"
+    return f"""SELECT {extra}province, {s} AS risk_score, {_sql.risk_label(s)} AS risk_label,
+  CASE WHEN is_flood = 1 THEN 'Flood event' ELSE 'No flood' END AS flood_label,
+  round_even(rainfall_mm, 2) AS rainfall_mm, round_even(water_level_m, 2) AS water_level_m, event_time_label, lon, lat,
+  CASE WHEN {known} THEN CAST(round_even(500.0 + 2200.0 * {s}, 0) AS INTEGER) END AS radius_m,
+  CASE WHEN {known} THEN CAST(round_even({alpha}, 0) AS INTEGER) END AS alpha,
+  CASE WHEN {known} THEN CAST(round_even(100.0 + 90.0 * {s}, 0) AS INTEGER) END AS border,
+  {rgb['r']} AS r, {rgb['g']} AS g, {rgb['b']} AS b
+FROM {rel}"""
+
+
+EVENT_MARKERS_SQL = f"WITH {_SELECTED} {_markers('selected')}"
+EVENT_MARKERS_ALL_SQL = f"WITH {_sql.SCORED} {_markers('scored', 'obs_id, event_date, ')}"
+EVENT_DRILLDOWN_SQL = f"""WITH {_SUMMARY},
+r AS (SELECT *, row_number() OVER (ORDER BY risk_score DESC NULLS LAST, flood_rate DESC NULLS LAST, province ASC) AS rank FROM summary)
+SELECT CAST(rank AS INTEGER) AS rank, province, risk_score, flood_rate, flood_events, sample_count, rainfall_mm_mean,
+  water_level_m_mean, event_start, event_end, detected_at FROM r"""
+_BY_DAY = """SELECT province, count(*) AS sample_count, sum(is_flood)::BIGINT AS flood_events, avg(rainfall_mm) AS rainfall_mm_mean,
+    avg(water_level_m) AS water_level_m_mean, avg(event_risk_score) AS risk_score, max(date) AS detected_at,
+    max(lon_center) AS lon, max(lat_center) AS lat, sum(is_flood) / count(*) AS flood_rate, event_date AS event_start,
+    event_date AS event_end
+  FROM scored GROUP BY province, event_date"""
+DAILY_SELECTION_SUMMARIES_SQL = f"WITH {_sql.SCORED} {_BY_DAY}"
+DAILY_EVENT_KPIS_SQL = f"""WITH {_sql.SCORED}, d AS ({_BY_DAY})
+SELECT event_start AS event_date, count(*) AS provinces, avg(risk_score) AS average_risk,
+  count(*) FILTER (WHERE risk_score >= 0.7) AS high_risk FROM d GROUP BY event_start"""
+HOURLY_SELECTION_SUMMARIES_SQL = f"""WITH {_sql.SCORED}
+SELECT event_date, event_hour, province, count(*) AS sample_count, sum(is_flood)::BIGINT AS flood_events,
+  avg(rainfall_mm) AS rainfall_mm_mean, avg(water_level_m) AS water_level_m_mean, avg(event_risk_score) AS risk_score,
+  max(date) AS detected_at, max(lon_center) AS lon, max(lat_center) AS lat, sum(is_flood) / count(*) AS flood_rate
+FROM scored GROUP BY event_date, event_hour, province"""
+_REQ = f"""{_sql.SCORED},
+ht AS (SELECT {_HAS_TIME} AS has_time FROM scored),
+req AS (
+  SELECT request_id, coalesce(day, (SELECT max(event_date) FROM scored)) AS sel_day, province AS sel_province,
+    coalesce(hours, []) AS sel_hours, coalesce(max_points, 15000) AS cap,
+    len(coalesce(hours, [])) = 0 OR NOT (SELECT has_time FROM ht) AS all_hours
+  FROM view_requests),
+pairs AS (
+  SELECT r.request_id, r.sel_day, r.cap, s.* FROM req r JOIN scored s ON s.event_date = r.sel_day
+    AND (r.sel_province IS NULL OR s.province = r.sel_province)
+    AND (r.all_hours OR list_contains(r.sel_hours, s.event_hour)))"""
+_REQ_SUMMARY = f"""{_REQ},
+rsum AS (
+  SELECT request_id, province, count(*) AS sample_count, sum(is_flood)::BIGINT AS flood_events, avg(rainfall_mm) AS rainfall_mm_mean,
+    avg(water_level_m) AS water_level_m_mean, avg(event_risk_score) AS risk_score, max(date) AS detected_at,
+    max(lon_center) AS lon, max(lat_center) AS lat, sum(is_flood) / count(*) AS flood_rate, sel_day AS event_start, sel_day AS event_end
+  FROM pairs GROUP BY request_id, province, sel_day)"""
+REQUEST_SELECTION_SUMMARIES_SQL = f"WITH {_REQ_SUMMARY} SELECT * FROM rsum"
+REQUEST_KPIS_SQL = f"""WITH {_REQ_SUMMARY}
+SELECT v.request_id, count(s.province) AS provinces, avg(s.risk_score) AS average_risk,
+  count(*) FILTER (WHERE s.risk_score >= 0.7) AS high_risk
+FROM view_requests v LEFT JOIN rsum s USING (request_id) GROUP BY v.request_id"""
+REQUEST_COUNTS_SQL = f"""WITH {_REQ}
+SELECT r.request_id, (SELECT count(*) FROM scored s WHERE s.event_date = r.sel_day) AS rows_on_day,
+  (SELECT count(*) FROM pairs p WHERE p.request_id = r.request_id) AS rows_selected,
+  least((SELECT count(*) FROM pairs p WHERE p.request_id = r.request_id), r.cap) AS rows_shown
+FROM req r"""
+REQUEST_TOP_RISK_SQL = f"""WITH {_REQ_SUMMARY},
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY risk_score DESC NULLS LAST, province ASC) AS rank FROM rsum)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, province, risk_score, {_sql.risk_label('risk_score')} AS risk_label,
+  CASE WHEN risk_score IS NOT NULL THEN province || ' (' || {_sql.risk_label('risk_score')} || ')' END AS label,
+  lon, lat, {_RGB['r']} AS r, {_RGB['g']} AS g, {_RGB['b']} AS b
+FROM r WHERE rank <= 5"""

@@ -15,6 +15,7 @@ from floodscope.operators import events as ev
 from floodscope.operators import history as hist
 from floodscope.operators.clean import MissingColumnsError, missing_columns
 from floodscope.plans import inputs
+from floodscope.plans import sqlparts as _sql
 from floodscope.schema import CURRENT_RISK_REQUIRED, DEFAULT_LOOKBACK_DAYS, SNAPSHOT_COLUMNS
 from floodscope.session import run_folder
 from floodscope.sources import geojson as gj
@@ -184,3 +185,67 @@ def load_snapshots(
     snapshot = risk_snapshot(spark, data_dir, **snapshot_params)
     name = snapshot_params.get("source_dataset", DEFAULT_DATASET)
     return snapshot.withColumn("source", F.lit(f"csv:{name}"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# "Now" is the newest detection in the history; the lookback is 90 days.
+
+_LATEST_ORDER = """detected_at DESC NULLS LAST, event_end DESC NULLS LAST, risk_score DESC NULLS LAST,
+  sample_count DESC NULLS LAST, flood_events DESC NULLS LAST, flood_rate DESC NULLS LAST,
+  rainfall_mm_mean DESC NULLS LAST, water_level_m_mean DESC NULLS LAST, temperature_c_mean DESC NULLS LAST,
+  humidity_percent_mean DESC NULLS LAST, event_start DESC NULLS LAST, source_dataset DESC NULLS LAST,
+  geometry.lon DESC NULLS LAST, geometry.lat DESC NULLS LAST"""
+_COLS = ", ".join(SNAPSHOT_COLUMNS)
+_WITHIN = """within AS (SELECT * FROM snapshot_history
+  WHERE detected_at >= (SELECT max(detected_at) FROM snapshot_history) - INTERVAL 90 DAY)"""
+
+
+def _latest(rel: str) -> str:
+    return f"""latest AS (SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY province ORDER BY {_LATEST_ORDER}) AS _rn FROM {rel}) WHERE _rn = 1)"""
+
+
+_RANK = """SELECT CAST(row_number() OVER (ORDER BY risk_score DESC NULLS LAST, flood_rate DESC NULLS LAST, province) AS INTEGER) AS rank,
+  province, risk_score, flood_rate, flood_events, sample_count, rainfall_mm_mean, water_level_m_mean, event_start, event_end, detected_at
+FROM latest"""
+_PRGB = _sql.rgb("risk_score")
+
+HISTORY_WITHIN_LOOKBACK_SQL = f"WITH {_WITHIN} SELECT {_COLS} FROM within"
+LATEST_PER_PROVINCE_SQL = f"WITH {_latest('snapshot_history')} SELECT * FROM latest"
+RANK_PROVINCES_SQL = f"WITH {_latest('snapshot_history')} {_RANK}"
+CURRENT_RISK_SQL = f"WITH {_WITHIN}, {_latest('within')} {_RANK}"
+CURRENT_RISK_KPIS_SQL = f"""WITH {_WITHIN}, {_latest('within')}
+SELECT count(*) AS provinces, avg(risk_score) AS average_risk, count(*) FILTER (WHERE risk_score >= 0.7) AS high_risk FROM latest"""
+_MARKERS = f"""markers AS (
+  SELECT province, risk_score, flood_rate, geometry.lon AS lon, geometry.lat AS lat, round_even(risk_score * 100.0, 1) AS risk_pct,
+    CAST(round_even(4500.0 + 18000.0 * risk_score, 0) AS INTEGER) AS radius_m,
+    CAST(round_even(160.0 + 90.0 * risk_score, 0) AS INTEGER) AS alpha,
+    CAST(round_even(110.0 + 120.0 * risk_score, 0) AS INTEGER) AS border,
+    {_sql.risk_label('risk_score')} AS risk_label, {_PRGB['r']} AS r, {_PRGB['g']} AS g, {_PRGB['b']} AS b
+  FROM latest WHERE geometry IS NOT NULL AND geometry.lon IS NOT NULL AND geometry.lat IS NOT NULL)"""
+PROVINCE_MARKERS_SQL = f"WITH {_WITHIN}, {_latest('within')}, {_MARKERS} SELECT * FROM markers"
+MAP_CENTER_SQL = f"WITH {_WITHIN}, {_latest('within')}, {_MARKERS} SELECT avg(lat) AS lat, avg(lon) AS lon FROM markers"
+HISTORY_DEDUP_RUNS_SQL = f"SELECT {_COLS}, count(*) AS copies FROM snapshot_history GROUP BY ALL"
+HISTORY_RUN_CATALOG_SQL = f"""WITH d AS (SELECT {_COLS}, count(*) AS copies FROM snapshot_history GROUP BY ALL)
+SELECT detected_at, source_dataset, sum(copies)::BIGINT AS rows, count(DISTINCT province) AS provinces,
+  sum(risk_score * copies) / sum(CASE WHEN risk_score IS NOT NULL THEN copies END) AS mean_risk, max(risk_score) AS max_risk,
+  min(event_start) AS window_start, max(event_end) AS window_end, sum(copies) > count(*) AS duplicated
+FROM d GROUP BY detected_at, source_dataset"""
+_CHANGES = f"""d AS (SELECT DISTINCT {_COLS} FROM snapshot_history),
+changes AS (
+  SELECT province, detected_at, source_dataset, event_start, event_end, risk_score,
+    lag(risk_score) OVER (PARTITION BY province ORDER BY {_LATEST_ORDER.replace('DESC NULLS LAST', 'ASC NULLS FIRST')}) AS previous_score
+  FROM d)"""
+RISK_SCORE_CHANGES_SQL = f"WITH {_CHANGES} SELECT *, risk_score - previous_score AS change FROM changes"
+HIGH_RISK_TRANSITIONS_SQL = f"""WITH {_CHANGES}
+SELECT province, detected_at, source_dataset, event_start, event_end, risk_score, previous_score FROM changes
+WHERE risk_score >= 0.7 AND (previous_score IS NULL OR previous_score < 0.7)"""
+PROVINCE_RISK_TIMELINE_SQL = f"""WITH h AS (SELECT *, CAST(timezone('UTC', detected_at) AS DATE) AS dday FROM snapshot_history),
+days AS (
+  SELECT province, CAST(unnest(generate_series(min(dday), (SELECT max(dday) FROM h), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM h GROUP BY province),
+cand AS (
+  SELECT d.province, d.day, h.*, row_number() OVER (PARTITION BY d.province, d.day ORDER BY {_LATEST_ORDER.replace('detected_at', 'h.detected_at')}) AS _rn
+  FROM days d JOIN h ON h.province = d.province AND h.dday <= d.day)
+SELECT province, day, risk_score, flood_rate, detected_at, source_dataset FROM cand WHERE _rn = 1"""
+STREAM_CURRENT_RISK_SQL = LATEST_PER_PROVINCE_SQL

@@ -41,15 +41,28 @@ def clean(spark: SparkSession, data_dir: str, profile: str = SNAPSHOT) -> DataFr
 
 
 def daily(spark: SparkSession, data_dir: str, keys=("province", "date")) -> DataFrame:
-    """Per province and day partial aggregates of snapshot-profile rows."""
-    return daily_stats(clean(spark, data_dir, SNAPSHOT), keys)
+    """Per (keys) partial aggregates of snapshot-profile rows, stored once
+    per session: every snapshot variant is a small computation over it.
+
+    Its size grows with provinces x days (x files), not with readings.
+    """
+    keys = tuple(keys)
+
+    def build() -> DataFrame:
+        return daily_stats(clean(spark, data_dir, SNAPSHOT), keys)
+
+    return materialise(spark, ("daily", data_dir, keys), "daily_stats", build)
 
 
 def feed_as_of(spark: SparkSession, data_dir: str) -> Column:
     """The arrival time of the feed's newest line, as a UTC instant: the
     moment a run over this feed is taken to happen."""
-    obs = read_table(spark, data_dir, "observations")
-    return obs.select(ntz_as_utc(F.max("ingested_at"))).scalar()
+
+    def build() -> DataFrame:
+        obs = read_table(spark, data_dir, "observations")
+        return obs.select(ntz_as_utc(F.max("ingested_at")).alias("as_of"))
+
+    return materialise(spark, ("as_of", data_dir), "feed_as_of", build).select(F.max("as_of")).scalar()
 
 
 def history_as_of(spark: SparkSession, data_dir: str) -> Column:

@@ -8,6 +8,7 @@ from floodscope.operators import clean as cl
 from floodscope.operators import feed, stats, trends
 from floodscope.operators.clean import EVENT, SNAPSHOT
 from floodscope.plans import inputs
+from floodscope.plans import sqlparts as _sql
 from floodscope.session import run_folder
 from floodscope.sources.tables import read_table
 
@@ -110,3 +111,93 @@ def measure_flood_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.threshold_calibration(inputs.scored(spark, data_dir))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+CLEAN_SNAPSHOT_OBSERVATIONS_SQL = f"WITH {_sql.CLEAN_SNAPSHOT} SELECT * FROM clean"
+CLEAN_EVENT_OBSERVATIONS_SQL = f"WITH {_sql.CLEAN_EVENT} SELECT * FROM clean_event"
+CHECK_REQUIRED_COLUMNS_SQL = """
+SELECT CAST([] AS VARCHAR[]) AS missing, true AS ok
+FROM (SELECT date, province, rainfall_mm, water_level_m, temperature_c, humidity_percent, is_flood FROM observations LIMIT 1)"""
+DEDUP_OBSERVATIONS_SQL = """
+SELECT obs_id, date, province, rainfall_mm, water_level_m, temperature_c, humidity_percent, is_flood, source_file, ingested_at, remarks
+FROM (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingested_at ASC NULLS FIRST, source_file ASC NULLS FIRST,
+        date ASC NULLS FIRST, province ASC NULLS FIRST, rainfall_mm ASC NULLS FIRST, water_level_m ASC NULLS FIRST,
+        temperature_c ASC NULLS FIRST, humidity_percent ASC NULLS FIRST, is_flood ASC NULLS FIRST, remarks ASC NULLS FIRST) AS rn
+      FROM observations) WHERE rn = 1"""
+DATA_QUALITY_BY_FILE_SQL = f"""WITH {_sql.TYPED}
+SELECT source_file, count(*) AS rows,
+  count(*) FILTER (WHERE ts IS NULL) AS bad_date,
+  count(*) FILTER (WHERE province IS NULL) AS bad_province,
+  count(*) FILTER (WHERE rainfall_mm IS NULL) AS bad_rainfall,
+  count(*) FILTER (WHERE water_level_m IS NULL) AS bad_water_level,
+  count(*) FILTER (WHERE temperature_c IS NULL) AS bad_temperature,
+  count(*) FILTER (WHERE humidity_percent IS NULL) AS bad_humidity,
+  count(*) FILTER (WHERE is_flood IS NULL) AS bad_flag,
+  count(*) FILTER (WHERE province IS NOT NULL AND province NOT IN (SELECT province FROM centroids)) AS unknown_province,
+  count(*) FILTER (WHERE ts IS NOT NULL AND province IS NOT NULL AND rainfall_mm IS NOT NULL AND water_level_m IS NOT NULL AND is_flood IS NOT NULL) AS kept_snapshot,
+  count(*) FILTER (WHERE ts IS NOT NULL AND province IS NOT NULL AND rainfall_mm IS NOT NULL AND water_level_m IS NOT NULL AND is_flood IS NOT NULL AND humidity_percent IS NOT NULL) AS kept_event
+FROM typed GROUP BY source_file"""
+DUPLICATE_READINGS_REPORT_SQL = """
+WITH lines AS (
+  SELECT obs_id, date, province, rainfall_mm, water_level_m, temperature_c, humidity_percent, is_flood, source_file, ingested_at, remarks, count(*) AS c
+  FROM observations GROUP BY ALL)
+SELECT obs_id, sum(c)::BIGINT AS copies, count(DISTINCT source_file) AS files, min(ingested_at) AS first_ingested_at,
+  max(ingested_at) AS last_ingested_at, (sum(c) - count(*))::BIGINT AS exact_copies,
+  count(DISTINCT (date, province, rainfall_mm, water_level_m, temperature_c, humidity_percent, is_flood)) <= 1 AS same_values
+FROM lines GROUP BY obs_id HAVING sum(c) >= 2"""
+LATE_READINGS_REPORT_SQL = f"""
+WITH t AS (SELECT source_file, epoch_us(ingested_at) - epoch_us({_sql.timestamp()}) AS us FROM observations)
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE us / 3.6e9 > 48.0) AS late_rows, max(us / 3.6e9) AS max_delay_hours,
+  count(*) FILTER (WHERE us / 3.6e9 > 48.0) / count(*) AS late_share
+FROM t WHERE us IS NOT NULL GROUP BY source_file"""
+UNKNOWN_PROVINCE_REPORT_SQL = f"""WITH {_sql.CLEAN_SNAPSHOT}
+SELECT c.province, count(*) AS rows, min(c.date) AS first_day, max(c.date) AS last_day,
+  (SELECT min(m.province) FROM centroids m WHERE lower(m.province) = lower(c.province)) AS case_match
+FROM clean c WHERE c.province NOT IN (SELECT province FROM centroids) GROUP BY c.province"""
+PROVINCE_NAME_VARIANTS_SQL = f"""
+SELECT o.province AS raw_value, c.province, count(*) AS rows, {_sql.strip('o.province')} = c.province AS kept
+FROM observations o JOIN centroids c ON lower({_sql.strip('o.province')}) = lower(c.province)
+WHERE o.province IS NOT NULL AND o.province NOT IN (SELECT province FROM centroids)
+GROUP BY o.province, c.province"""
+PROVINCE_DAILY_STATS_SQL = f"""WITH {_sql.CLEAN_SNAPSHOT}
+SELECT province, date AS day, count(*) AS readings, sum(is_flood)::BIGINT AS flood_events, sum(rainfall_mm) AS rainfall_mm_total,
+  avg(rainfall_mm) AS rainfall_mm_mean, avg(water_level_m) AS water_level_m_mean, max(water_level_m) AS water_level_m_max,
+  avg(humidity_percent) AS humidity_percent_mean, avg(temperature_c) AS temperature_c_mean
+FROM clean GROUP BY province, date"""
+PROVINCE_HOURLY_PROFILE_SQL = f"""WITH {_sql.CLEAN_EVENT}
+SELECT province, CAST(hour(date) AS INTEGER) AS hour, count(*) AS readings, avg(is_flood) AS flood_rate,
+  avg(rainfall_mm) AS rainfall_mm_mean, avg(water_level_m) AS water_level_m_mean
+FROM clean_event WHERE province IN (SELECT province FROM centroids) GROUP BY ALL"""
+FLOOD_RATE_BY_MONTH_SQL = f"""WITH {_sql.CLEAN_SNAPSHOT}
+SELECT province, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS readings, sum(is_flood)::BIGINT AS flood_events,
+  sum(is_flood) / count(*) AS flood_rate
+FROM clean GROUP BY ALL"""
+TOP_RAINFALL_DAYS_SQL = f"""WITH {_sql.CLEAN_SNAPSHOT},
+d AS (SELECT province, date AS day, sum(rainfall_mm) AS rainfall_mm_total, count(*) AS readings FROM clean GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY province ORDER BY rainfall_mm_total DESC, day ASC) AS rank FROM d)
+SELECT province, CAST(rank AS INTEGER) AS rank, day, rainfall_mm_total, readings FROM r WHERE rank <= 5"""
+EXTREME_WATER_READINGS_SQL = f"""WITH {_sql.CLEAN_EVENT},
+r AS (SELECT *, dense_rank() OVER (PARTITION BY province ORDER BY water_level_m DESC, date ASC, obs_id ASC) AS rank FROM clean_event)
+SELECT province, CAST(rank AS INTEGER) AS rank, obs_id, date, water_level_m, min(rainfall_mm) AS rainfall_mm, max(is_flood) AS is_flood
+FROM r WHERE rank <= 3 GROUP BY province, rank, obs_id, date, water_level_m"""
+FLOOD_SPELL_RUNS_SQL = f"""WITH {_sql.CLEAN_SNAPSHOT},
+d AS (SELECT province, date, sum(is_flood) AS floods FROM clean GROUP BY ALL HAVING sum(is_flood) > 0),
+g AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY province ORDER BY date) AS INTEGER) AS grp FROM d)
+SELECT province, min(date) AS spell_start, max(date) AS spell_end, CAST(max(date) - min(date) + 1 AS INTEGER) AS days,
+  sum(floods)::BIGINT AS flood_readings
+FROM g GROUP BY province, grp"""
+MISSING_DAYS_REPORT_SQL = f"""WITH {_sql.CLEAN_SNAPSHOT},
+span AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS day FROM clean)
+SELECT c.province, s.day FROM centroids c, span s
+WHERE NOT EXISTS (SELECT 1 FROM clean x WHERE x.province = c.province AND x.date = s.day)"""
+READING_HOUR_COVERAGE_SQL = f"""WITH {_sql.CLEAN_EVENT}
+SELECT province, CAST(date AS DATE) AS day, count(*) AS readings, CAST(count(DISTINCT hour(date)) AS INTEGER) AS hours_reported,
+  CAST(24 - count(DISTINCT hour(date)) AS INTEGER) AS hours_missing
+FROM clean_event GROUP BY ALL"""
+MEASURE_FLOOD_CORRELATION_SQL = f"""WITH {_sql.CLEAN_SNAPSHOT}
+SELECT province, count(*) AS readings,
+  CASE WHEN var_pop(water_level_m) > 0 AND var_pop(is_flood) > 0 THEN corr(water_level_m, is_flood) END AS water_flood_corr,
+  CASE WHEN var_pop(rainfall_mm) > 0 AND var_pop(is_flood) > 0 THEN corr(rainfall_mm, is_flood) END AS rain_flood_corr
+FROM clean WHERE province IN (SELECT province FROM centroids) GROUP BY province"""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from floodscope.operators import snapshot as snap
 from floodscope.plans import inputs
+from floodscope.plans import sqlparts as _sql
 from floodscope.schema import DEFAULT_MIN_SAMPLES, SNAPSHOT_COLUMNS
 from floodscope.session import run_folder
 from floodscope.sources.geojson import write_snapshot_file
@@ -294,3 +295,125 @@ def backfill_snapshots(spark: SparkSession, data_dir: str, target: HistoryTarget
         target,
         ledger_path,
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# The scheduled run over a folder: as_of is the newest arrival (taken as
+# UTC), the requested window the eight days ending on its date, 300 samples.
+
+_AS_OF = "(SELECT max(ingested_at) FROM observations)"
+_WINDOW = f"""{_sql.CLEAN_SNAPSHOT},
+req AS (SELECT CAST({_AS_OF} AS DATE) - 7 AS requested_start, CAST({_AS_OF} AS DATE) AS requested_end),
+win AS (
+  SELECT requested_start, requested_end,
+    (SELECT count(*) FROM clean WHERE date BETWEEN requested_start AND requested_end) AS n_in,
+    (SELECT max(date) FROM clean) AS m
+  FROM req),
+eff AS (
+  SELECT requested_start, requested_end,
+    CASE WHEN n_in = 0 AND m IS NOT NULL THEN m - 6 ELSE requested_start END AS effective_start,
+    CASE WHEN n_in = 0 AND m IS NOT NULL THEN m ELSE requested_end END AS effective_end,
+    n_in = 0 AND m IS NOT NULL AS fallback
+  FROM win)"""
+
+WINDOW_OR_LATEST_SQL = f"""WITH {_WINDOW}
+SELECT requested_start, requested_end, effective_start, effective_end,
+  (SELECT count(*) FROM clean, eff e2 WHERE date BETWEEN e2.effective_start AND e2.effective_end) AS rows, fallback
+FROM eff"""
+
+_STATS = f"""{_WINDOW},
+stats AS (
+  SELECT province, count(*) AS sample_count, sum(is_flood)::BIGINT AS flood_events, avg(rainfall_mm) AS rainfall_mm_mean,
+    avg(water_level_m) AS water_level_m_mean, avg(temperature_c) AS temperature_c_mean,
+    avg(humidity_percent) AS humidity_percent_mean, min(date) AS event_start, max(date) AS event_end
+  FROM clean, eff WHERE date BETWEEN eff.effective_start AND eff.effective_end GROUP BY province)"""
+
+PROVINCE_STATS_SQL = f"WITH {_STATS} SELECT * FROM stats"
+
+
+def _score_sql(stats: str, keys: list[str], min_samples: str, detected_at: str, source: str) -> str:
+    """SQL scoring a stats relation per run key (same rules as score_snapshot)."""
+    part = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    kcols = "".join(f"{k}, " for k in keys)
+    bounds = ", ".join(
+        f"min({c}) OVER ({part}) AS {c}_lo, max({c}) OVER ({part}) AS {c}_hi"
+        for c in ("rainfall_mm_mean", "water_level_m_mean", "humidity_percent_mean")
+    )
+    n = {c: _sql.scaled(c, f"{c}_lo", f"{c}_hi", False) for c in ("rainfall_mm_mean", "water_level_m_mean", "humidity_percent_mean")}
+    score = _sql.clip01(
+        f"0.4 * {n['water_level_m_mean']} + 0.3 * {n['rainfall_mm_mean']} + 0.2 * flood_rate + 0.1 * {n['humidity_percent_mean']}"
+    )
+    return f"""kept AS (SELECT *, flood_events / sample_count AS flood_rate FROM {stats} WHERE sample_count >= {min_samples}),
+normed AS (SELECT *, {bounds} FROM kept)
+SELECT {kcols}n.province, sample_count, flood_events, flood_rate, rainfall_mm_mean, water_level_m_mean, temperature_c_mean,
+  humidity_percent_mean, {score} AS risk_score, event_start, event_end, {detected_at} AS detected_at,
+  {source} AS source_dataset, struct_pack(lon := c.lon, lat := c.lat) AS geometry
+FROM normed n JOIN centroids c ON n.province = c.province"""
+
+
+RISK_SNAPSHOT_SQL = f"""WITH {_STATS},
+{_score_sql("stats", [], "300", f"timezone('UTC', {_AS_OF})", "'observations.parquet'")}"""
+
+_DAILY = f"""{_sql.CLEAN_SNAPSHOT},
+daily AS (
+  SELECT province, date, count(*) AS n, sum(is_flood) AS floods, sum(rainfall_mm) AS r_s, count(rainfall_mm) AS r_c,
+    sum(water_level_m) AS w_s, count(water_level_m) AS w_c, sum(temperature_c) AS t_s, count(temperature_c) AS t_c,
+    sum(humidity_percent) AS h_s, count(humidity_percent) AS h_c
+  FROM clean GROUP BY province, date)"""
+
+
+def _stats_from(rel: str, keys: list[str]) -> str:
+    k = ", ".join(keys + ["province"])
+    return f"""SELECT {k}, sum(n)::BIGINT AS sample_count, sum(floods)::BIGINT AS flood_events,
+    CASE WHEN sum(r_c) > 0 THEN sum(r_s) / sum(r_c) END AS rainfall_mm_mean,
+    CASE WHEN sum(w_c) > 0 THEN sum(w_s) / sum(w_c) END AS water_level_m_mean,
+    CASE WHEN sum(t_c) > 0 THEN sum(t_s) / sum(t_c) END AS temperature_c_mean,
+    CASE WHEN sum(h_c) > 0 THEN sum(h_s) / sum(h_c) END AS humidity_percent_mean,
+    min(date) AS event_start, max(date) AS event_end
+  FROM {rel} GROUP BY {k}"""
+
+
+def _periodic_sql(key: str, expr: str) -> str:
+    return f"""WITH {_DAILY},
+members AS (SELECT *, {expr} AS {key} FROM daily),
+pstats AS ({_stats_from("members", [key])}),
+{_score_sql("pstats", [key], "300", f"timezone('UTC', {_AS_OF})", "'observations.parquet'")}"""
+
+
+DAILY_RISK_SNAPSHOTS_SQL = _periodic_sql("day", "date")
+WEEKLY_RISK_SNAPSHOTS_SQL = _periodic_sql("week_start", "CAST(date_trunc('week', date) AS DATE)")
+MONTHLY_RISK_SNAPSHOTS_SQL = _periodic_sql("month_start", "CAST(date_trunc('month', date) AS DATE)")
+TRAILING_WINDOW_SNAPSHOTS_SQL = f"""WITH {_DAILY},
+days AS (SELECT DISTINCT date AS run_day FROM daily),
+members AS (SELECT d.*, r.run_day FROM daily d JOIN days r ON d.date BETWEEN r.run_day - 7 AND r.run_day),
+pstats AS ({_stats_from("members", ["run_day"])}),
+{_score_sql("pstats", ["run_day"], "300", "timezone('UTC', CAST(n.run_day + 1 AS TIMESTAMP))", "'observations.parquet'")}"""
+PER_FILE_RISK_SNAPSHOTS_SQL = f"""WITH {_sql.CLEAN_SNAPSHOT},
+fdaily AS (
+  SELECT source_file, province, date, count(*) AS n, sum(is_flood) AS floods, sum(rainfall_mm) AS r_s, count(rainfall_mm) AS r_c,
+    sum(water_level_m) AS w_s, count(water_level_m) AS w_c, sum(temperature_c) AS t_s, count(temperature_c) AS t_c,
+    sum(humidity_percent) AS h_s, count(humidity_percent) AS h_c
+  FROM clean GROUP BY source_file, province, date),
+members AS (SELECT * FROM fdaily f WHERE date >= (SELECT max(date) FROM fdaily g WHERE g.source_file = f.source_file) - 6),
+pstats AS ({_stats_from("members", ["source_file"])}),
+{_score_sql("pstats", ["source_file"], "300", f"timezone('UTC', {_AS_OF})", "n.source_file")}"""
+BACKFILL_SNAPSHOTS_SQL = f"""WITH {_DAILY},
+totals AS (SELECT date, sum(n) AS n FROM daily GROUP BY date),
+req AS (
+  SELECT request_id, min_samples, as_of, source_dataset,
+    CASE WHEN start_date IS NOT NULL AND end_date IS NOT NULL THEN start_date ELSE CAST(timezone('UTC', as_of) AS DATE) - 7 END AS rs,
+    CASE WHEN start_date IS NOT NULL AND end_date IS NOT NULL THEN end_date ELSE CAST(timezone('UTC', as_of) AS DATE) END AS re
+  FROM run_requests),
+valid AS (
+  SELECT r.*, (SELECT coalesce(sum(n), 0) FROM totals t WHERE t.date BETWEEN r.rs AND r.re) AS n_in,
+    (SELECT max(date) FROM totals) AS m
+  FROM req r WHERE rs <= re),
+eff AS (
+  SELECT request_id, min_samples, as_of, source_dataset,
+    CASE WHEN n_in = 0 AND m IS NOT NULL THEN m - 6 ELSE rs END AS es,
+    CASE WHEN n_in = 0 AND m IS NOT NULL THEN m ELSE re END AS ee
+  FROM valid),
+members AS (SELECT d.*, e.request_id FROM daily d JOIN eff e ON d.date BETWEEN e.es AND e.ee),
+pstats0 AS ({_stats_from("members", ["request_id"])}),
+pstats AS (SELECT p.*, e.min_samples AS _min, e.as_of AS _as_of, e.source_dataset AS _src FROM pstats0 p JOIN eff e USING (request_id)),
+{_score_sql("pstats", ["request_id"], "_min", "n._as_of", "n._src")}"""
