@@ -24,8 +24,16 @@ from floodscope.sources.tables import path_exists, read_table
 _MATERIALISED: dict[tuple, str] = {}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table that arrives in fewer splits than the session has cores
+    (one large file, say) one partition per core, so parsing runs in
+    parallel.  Tables already split at least that finely pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return require_columns(read_table(spark, data_dir, "observations"))
+    return spread(require_columns(read_table(spark, data_dir, "observations")))
 
 
 def centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +103,14 @@ def scored(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Data
     day's drill-down reads only that day's files."""
     from floodscope.operators.events import SCORED_COLUMNS
 
+    mapped = []
+
     def build() -> DataFrame:
-        mapped = mapped_events(clean(spark, data_dir, EVENT), centroids(spark, data_dir))
-        return score_events(mapped, seed)
+        # The bounds and the scoring both read the mapped rows: keep them.
+        mapped.append(mapped_events(clean(spark, data_dir, EVENT), centroids(spark, data_dir)).persist())
+        return score_events(mapped[0], seed)
 
     df = materialise(spark, ("scored", data_dir, seed), "scored_events", build, partition_by="event_date")
+    for m in mapped:
+        m.unpersist()
     return df.select(*SCORED_COLUMNS)

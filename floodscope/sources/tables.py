@@ -51,15 +51,21 @@ def centroid_lookup(centroids: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
+_SMALL: dict[int, bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a dimension for broadcast only after checking its row count.
 
-    The count is a cheap action on a small table; a dimension that turns out
-    large is returned unmarked and Spark picks a shuffle join.
+    The count (at most ``limit + 1`` rows read) is a cheap action on a small
+    table and is remembered per plan; a dimension that turns out large is
+    returned unmarked and Spark picks a shuffle join.
     """
-    if dim.limit(limit + 1).count() <= limit:
-        return F.broadcast(dim)
-    return dim
+    key = dim.semanticHash()
+    small = _SMALL.get(key)
+    if small is None:
+        small = _SMALL[key] = dim.limit(limit + 1).count() <= limit
+    return F.broadcast(dim) if small else dim
 
 
 def hadoop_fs(spark: SparkSession, path: str):
