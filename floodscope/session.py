@@ -31,11 +31,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "flood
     )
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
     A local session without the setting gets a fresh private folder, which
-    is then recorded as the session's checkpoint folder.
+    also becomes its checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -43,10 +46,11 @@ def work_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="floodscope-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    key = spark.sparkContext.applicationId
+    if key not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[key] = tempfile.mkdtemp(prefix="floodscope-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_FOLDERS[key])
+    return _LOCAL_FOLDERS[key]
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

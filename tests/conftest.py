@@ -11,7 +11,9 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
+    # Without spark.checkpoint.dir, a local session's jobs use a private
+    # temporary folder (floodscope.session.work_dir).
     session = (
         SparkSession.builder.master("local[4]")
         .appName("floodscope-tests")
@@ -22,10 +24,6 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
