@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from floodscope.operators import events as ev
 from floodscope.operators import history as hist
 from floodscope.operators.clean import EVENT, SNAPSHOT, clean_observations, quarantine_rejected, require_columns
+from floodscope.plans import sqlparts as _sql
 from floodscope.schema import DEFAULT_SEED, SNAPSHOT_COLUMNS
 from floodscope.session import run_folder
 from floodscope.sources.tables import path_exists, read_table, table_path
@@ -284,3 +285,24 @@ def stream_current_risk(spark: SparkSession, data_dir: str, root: str | None = N
     newest = versions.select(F.max("batch_id")).scalar()
     current = versions.where(F.col("batch_id") == newest)
     return current.select(F.col("province"), *[F.col(f"_best.{c}").alias(c) for c in SNAPSHOT_COLUMNS if c != "province"])
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# What the streams hold once the whole feed has arrived.
+
+STREAM_PROVINCE_DAILY_STATS_SQL = f"""WITH {_sql.CLEAN_SNAPSHOT},
+t AS (SELECT *, date >= CAST(ingested_at AS DATE) - {LATE_AFTER_DAYS} AS on_time FROM clean)
+SELECT province, date AS day, count(*) FILTER (WHERE on_time) AS readings,
+  coalesce(sum(is_flood) FILTER (WHERE on_time), 0)::BIGINT AS flood_events,
+  avg(rainfall_mm) FILTER (WHERE on_time) AS rainfall_mm_mean, avg(water_level_m) FILTER (WHERE on_time) AS water_level_m_mean,
+  count(*) FILTER (WHERE NOT on_time) AS late_rows
+FROM t GROUP BY province, date"""
+
+STREAM_FLOOD_ALERTS_SQL = f"""WITH {_sql.CLEAN_EVENT},
+f AS (SELECT *, CAST(date AS DATE) AS event_date FROM clean_event
+      WHERE is_flood = 1 AND province IN (SELECT province FROM centroids)),
+r AS (SELECT *, row_number() OVER (PARTITION BY province, event_date ORDER BY date, obs_id) AS rn,
+        count(*) OVER (PARTITION BY province, event_date) AS n,
+        min(ingested_at) OVER (PARTITION BY province, event_date) AS first_in FROM f)
+SELECT province, event_date, date AS first_reading_at, obs_id, n AS flood_readings, first_in AS first_ingested_at
+FROM r WHERE rn = 1"""
