@@ -249,3 +249,73 @@ cand AS (
   FROM days d JOIN h ON h.province = d.province AND h.dday <= d.day)
 SELECT province, day, risk_score, flood_rate, detected_at, source_dataset FROM cand WHERE _rn = 1"""
 STREAM_CURRENT_RISK_SQL = LATEST_PER_PROVINCE_SQL
+
+_CRS_NAMES = ", ".join(f"'{n}'" for n in gj.WGS84_NAMES)
+_PARSED = f"""valid AS (
+  SELECT path, modified_at, CASE WHEN json_valid(content) THEN content END AS content FROM geojson_files),
+parsed AS (
+  SELECT path, modified_at, content,
+    coalesce(json_extract_string(content, '$.type') = 'FeatureCollection'
+      AND json_type(content, '$.features') = 'ARRAY', false) AS parses
+  FROM valid),
+checked AS (
+  SELECT *, CASE WHEN parses THEN json_extract(content, '$.crs') IS NULL
+      OR coalesce(json_extract_string(content, '$.crs.properties.name') IN ({_CRS_NAMES}), false) END AS crs_ok
+  FROM parsed),
+feats AS (
+  SELECT path, unnest(json_extract(CASE WHEN parses AND crs_ok THEN content END, '$.features[*]')) AS f
+  FROM checked WHERE parses AND crs_ok)"""
+
+
+def _prop(name: str) -> str:
+    return f"json_extract_string(f, '$.properties.{name}')"
+
+
+_DATE_OK = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
+_INSTANT_OK = "'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}.*'"
+_FEATURE_ROWS = f"""SELECT path, {_prop('province')} AS province,
+  TRY_CAST({_prop('sample_count')} AS BIGINT) AS sample_count, TRY_CAST({_prop('flood_events')} AS BIGINT) AS flood_events,
+  TRY_CAST({_prop('flood_rate')} AS DOUBLE) AS flood_rate, TRY_CAST({_prop('rainfall_mm_mean')} AS DOUBLE) AS rainfall_mm_mean,
+  TRY_CAST({_prop('water_level_m_mean')} AS DOUBLE) AS water_level_m_mean,
+  TRY_CAST({_prop('temperature_c_mean')} AS DOUBLE) AS temperature_c_mean,
+  TRY_CAST({_prop('humidity_percent_mean')} AS DOUBLE) AS humidity_percent_mean,
+  TRY_CAST({_prop('risk_score')} AS DOUBLE) AS risk_score,
+  CASE WHEN regexp_full_match({_prop('event_start')}, {_DATE_OK}) THEN TRY_CAST({_prop('event_start')} AS DATE) END AS event_start,
+  CASE WHEN regexp_full_match({_prop('event_end')}, {_DATE_OK}) THEN TRY_CAST({_prop('event_end')} AS DATE) END AS event_end,
+  CASE WHEN regexp_full_match({_prop('detected_at')}, {_INSTANT_OK}) THEN TRY_CAST({_prop('detected_at')} AS TIMESTAMPTZ) END AS detected_at,
+  {_prop('source_dataset')} AS source_dataset,
+  CASE WHEN json_extract(f, '$.geometry.coordinates') IS NOT NULL AND json_type(f, '$.geometry.coordinates') = 'ARRAY'
+    THEN struct_pack(lon := TRY_CAST(json_extract_string(f, '$.geometry.coordinates[0]') AS DOUBLE),
+                     lat := TRY_CAST(json_extract_string(f, '$.geometry.coordinates[1]') AS DOUBLE)) END AS geometry
+FROM feats"""
+
+SCAN_GEOJSON_SNAPSHOTS_SQL = f"WITH {_PARSED} {_FEATURE_ROWS}"
+NEWEST_GEOJSON_SNAPSHOT_SQL = f"""WITH {_PARSED.replace("FROM geojson_files),", '''FROM (SELECT * FROM geojson_files
+    WHERE regexp_full_match(regexp_extract(path, '[^/]*$'), 'flood_risk_.*[.]geojson')
+    ORDER BY modified_at DESC, path ASC LIMIT 1)),''', 1)} {_FEATURE_ROWS}"""
+GEOJSON_FILE_VALIDATION_SQL = f"""WITH {_PARSED.split(',' + chr(10) + 'feats AS')[0]},
+per_feature AS (
+  SELECT path, unnest(json_extract(CASE WHEN parses THEN content END, '$.features[*]')) AS f FROM checked WHERE parses),
+counts AS (
+  SELECT path,
+    count(*) FILTER (WHERE {_prop('event_start')} IS NULL OR {_prop('event_end')} IS NULL) AS missing_window,
+    count(*) FILTER (WHERE ({_prop('event_start')} IS NOT NULL AND (NOT regexp_full_match({_prop('event_start')}, {_DATE_OK}) OR TRY_CAST({_prop('event_start')} AS DATE) IS NULL))
+      OR ({_prop('event_end')} IS NOT NULL AND (NOT regexp_full_match({_prop('event_end')}, {_DATE_OK}) OR TRY_CAST({_prop('event_end')} AS DATE) IS NULL))
+      OR ({_prop('detected_at')} IS NOT NULL AND (NOT regexp_full_match({_prop('detected_at')}, {_INSTANT_OK}) OR TRY_CAST({_prop('detected_at')} AS TIMESTAMPTZ) IS NULL))) AS bad_dates,
+    count(*) FILTER (WHERE json_extract(f, '$.geometry') IS NULL OR json_type(f, '$.geometry') = 'NULL'
+      OR json_extract(f, '$.geometry.coordinates') IS NULL OR json_type(f, '$.geometry.coordinates') = 'NULL') AS null_geometry
+  FROM per_feature GROUP BY path)
+SELECT c.path, c.parses, c.crs_ok, c.parses AND coalesce(c.crs_ok, false) AS accepted,
+  CASE WHEN c.parses THEN json_array_length(c.content, '$.features') END AS feature_count,
+  CASE WHEN c.parses THEN coalesce(n.missing_window, 0) END AS missing_window,
+  CASE WHEN c.parses THEN coalesce(n.bad_dates, 0) END AS bad_dates,
+  CASE WHEN c.parses THEN coalesce(n.null_geometry, 0) END AS null_geometry,
+  regexp_full_match(regexp_extract(c.path, '[^/]*$'), 'flood_risk_.*[.]geojson') AS matches_name
+FROM checked c LEFT JOIN counts n USING (path)"""
+MERGE_GEOJSON_INTO_HISTORY_SQL = f"""WITH {_PARSED}, rows AS ({_FEATURE_ROWS})
+SELECT DISTINCT * FROM (
+  SELECT {_COLS} FROM snapshot_history
+  UNION ALL
+  SELECT {_COLS} FROM rows WHERE province IS NOT NULL AND event_start IS NOT NULL AND event_end IS NOT NULL
+    AND detected_at IS NOT NULL AND source_dataset IS NOT NULL)"""
+LOAD_SNAPSHOTS_SQL = f"WITH {_WITHIN} SELECT {_COLS}, 'database' AS source FROM within"
