@@ -86,7 +86,7 @@ def _typed(df: DataFrame, profile: str) -> DataFrame:
     return stage1.withColumns({f"_typed_{k}": v for k, v in typed.items()})
 
 
-def _filter_once(df: DataFrame, cond) -> DataFrame:
+def filter_once(df: DataFrame, cond) -> DataFrame:
     """Filter without letting the optimizer push the condition below the
     parsing projection (which would parse every value twice): the rows
     pass through a one-element ``inline``, which predicates cannot cross."""
@@ -114,7 +114,7 @@ def clean_observations(df: DataFrame, profile: str = SNAPSHOT) -> DataFrame:
     cond = None
     for c in required_for(profile):
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return _filter_once(out, cond)
+    return filter_once(out, cond)
 
 
 def parsed_checks(df: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def quarantine_rejected(df: DataFrame, profile: str = SNAPSHOT) -> DataFrame:
     for flag, _ in reasons:
         rejected = F.col(flag) if rejected is None else rejected | F.col(flag)
     reason = F.concat_ws("; ", *[F.when(F.col(flag), F.lit(text)) for flag, text in reasons])
-    return _filter_once(checks, rejected).select(*df.columns, reason.alias("reason"))
+    return filter_once(checks, rejected).select(*df.columns, reason.alias("reason"))
 
 
 DEDUP_ORDER = (

@@ -197,7 +197,7 @@ _LATEST_ORDER = """detected_at DESC NULLS LAST, event_end DESC NULLS LAST, risk_
   geometry.lon DESC NULLS LAST, geometry.lat DESC NULLS LAST"""
 _COLS = ", ".join(SNAPSHOT_COLUMNS)
 _WITHIN = """within AS (SELECT * FROM snapshot_history
-  WHERE detected_at >= (SELECT max(detected_at) FROM snapshot_history) - INTERVAL 90 DAY)"""
+  WHERE detected_at >= (SELECT max(detected_at) FROM snapshot_history) - INTERVAL 2160 HOUR)"""
 
 
 def _latest(rel: str) -> str:

@@ -90,3 +90,27 @@ def test_geojson_validation_and_newest(spark, tmp_path):
     assert {r["path"] for r in rows} == {"a/flood_risk_1.geojson", "a/summary_x.json"}
     # The newest matching file is truncated: no rows, older files are not tried.
     assert gj.newest_snapshot(files).count() == 0
+
+
+def test_load_snapshots_falls_back_in_order(spark, golden, tmp_path):
+    from floodscope.plans.history import load_snapshots
+
+    obs, cen = golden
+    folder = tmp_path / "data"
+    obs.write.parquet(str(folder / "observations.parquet"))
+    cen.write.parquet(str(folder / "centroids.parquet"))
+    # No history table and no snapshot files: the feed is recomputed.
+    (folder / "geojson_files.parquet").mkdir()
+    out = load_snapshots(spark, str(folder), start="2024-01-01", end="2024-01-07", as_of="2024-01-21T00:00:00Z",
+                         min_samples=2, source_dataset="golden.csv")
+    assert {r["source"] for r in out.collect()} == {"csv:golden.csv"}
+    # A usable newest file wins over the feed.
+    good = ('{"type": "FeatureCollection", "features": [{"type": "Feature", "properties": {"province": "Nan"}, '
+            '"geometry": {"type": "Point", "coordinates": [100.0, 18.0]}}]}')
+    files = spark.createDataFrame([("x/flood_risk_a.geojson", dt.datetime(2024, 1, 1), 10, good)],
+                                  "path string, modified_at timestamp, size_bytes bigint, content string")
+    out = load_snapshots(spark, str(folder), files=files)
+    assert [r["source"] for r in out.collect()] == ["geojson:x/flood_risk_a.geojson"]
+    # An empty but readable history table still wins.
+    empty = spark.createDataFrame([], out.drop("source").schema)
+    assert load_snapshots(spark, str(folder), history_table=empty, files=files).count() == 0
