@@ -1,4 +1,4 @@
-"""Cleaning the raw feed: column contract, typed profiles, quarantine, dedup.
+"""Cleaning the raw feed: required columns, typed profiles, quarantine, dedup.
 
 Two cleaning profiles exist.  The snapshot profile keeps the day of a
 reading and tolerates a missing humidity; the event profile keeps the time
@@ -54,7 +54,7 @@ def require_columns(
 
 
 def column_check(df: DataFrame, required: Iterable[str] = OBSERVATION_REQUIRED) -> DataFrame:
-    """One row (missing array<string>, ok boolean) describing the contract check."""
+    """One row (missing array<string>, ok boolean) describing the required-column check."""
     missing = missing_columns(df, required)
     schema = T.StructType(
         [

@@ -14,7 +14,7 @@ from floodscope.sources.tables import read_table
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column contract of the feed; raises listing the missing names."""
+    """The required columns of the feed; raises listing the missing names."""
     raw = read_table(spark, data_dir, "observations")
     cl.require_columns(raw)
     return cl.column_check(raw)

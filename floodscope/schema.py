@@ -1,4 +1,4 @@
-"""Column contracts, output schemas and the tunable constants of the scores."""
+"""Required columns, output schemas and the tunable constants of the scores."""
 
 from __future__ import annotations
 
