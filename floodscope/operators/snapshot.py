@@ -157,10 +157,18 @@ def resolve_window(daily: DataFrame, start: Column, end: Column) -> DataFrame:
     )
 
 
-def province_stats(daily: DataFrame, window: DataFrame) -> DataFrame:
-    """Province statistics within the effective window of ``window``."""
-    lo = window.select("effective_start").scalar()
-    hi = window.select("effective_end").scalar()
+def effective_bounds(window: DataFrame | tuple) -> tuple:
+    """(start, end) of a window row, or the given pair of bounds."""
+    if isinstance(window, DataFrame):
+        return window.select("effective_start").scalar(), window.select("effective_end").scalar()
+    return tuple(as_date(b) if b is not None else F.lit(None).cast("date") for b in window)
+
+
+def province_stats(daily: DataFrame, window: DataFrame | tuple) -> DataFrame:
+    """Province statistics within the effective window: a one-row window
+    frame (bounds become scalar subqueries) or literal (start, end) bounds,
+    which keep the plan free of nested subqueries."""
+    lo, hi = effective_bounds(window)
     inside = daily.where(F.col("date").between(lo, hi))
     return stats_from_daily(inside, ["province"]).select(*PROVINCE_STATS_COLUMNS)
 
@@ -168,7 +176,7 @@ def province_stats(daily: DataFrame, window: DataFrame) -> DataFrame:
 def risk_snapshot(
     daily: DataFrame,
     centroids: DataFrame,
-    window: DataFrame,
+    window: DataFrame | tuple,
     min_samples: int = DEFAULT_MIN_SAMPLES,
     as_of: dt.datetime | str | Column | None = None,
     source_dataset: str | Column | None = None,

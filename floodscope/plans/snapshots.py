@@ -26,25 +26,35 @@ from floodscope.sources.tables import path_exists, read_table
 DEFAULT_DATASET = "observations.parquet"
 
 
-def _window(spark, data_dir, start, end, as_of):
+def _window(spark, data_dir, start, end, as_of, resolve: bool = True):
+    """Daily aggregates, the window row and as_of of a run.
+
+    With ``resolve`` the window and as_of are fetched once (one row each)
+    and returned as literals, so later plans hold no nested subqueries.
+    """
     as_of_col = inputs.resolve_as_of(as_of, inputs.feed_as_of(spark, data_dir))
     lo, hi = snap.requested_window(start, end, as_of_col)
     daily = inputs.daily(spark, data_dir)
-    return daily, snap.resolve_window(daily, lo, hi), as_of_col
+    window = snap.resolve_window(daily, lo, hi)
+    if not resolve:
+        return daily, window, as_of_col
+    row = window.first()
+    when = spark.range(1).select(as_of_col.alias("t")).first()["t"]
+    return daily, (row["effective_start"], row["effective_end"]), inputs.as_instant(when) if when else as_of_col
 
 
 def window_or_latest(
     spark: SparkSession, data_dir: str, start=None, end=None, as_of=None
 ) -> DataFrame:
     """Requested and effective window of a run, with its row count."""
-    _, window, _ = _window(spark, data_dir, start, end, as_of)
+    _, window, _ = _window(spark, data_dir, start, end, as_of, resolve=False)
     return window
 
 
 def province_stats(spark: SparkSession, data_dir: str, start=None, end=None, as_of=None) -> DataFrame:
     """Per-province statistics inside the effective window (no threshold)."""
-    daily, window, _ = _window(spark, data_dir, start, end, as_of)
-    return snap.province_stats(daily, window)
+    daily, bounds, _ = _window(spark, data_dir, start, end, as_of)
+    return snap.province_stats(daily, bounds)
 
 
 def risk_snapshot(
@@ -57,8 +67,8 @@ def risk_snapshot(
     source_dataset: str = DEFAULT_DATASET,
 ) -> DataFrame:
     """The 14-column province risk snapshot of one run."""
-    daily, window, as_of_col = _window(spark, data_dir, start, end, as_of)
-    return snap.risk_snapshot(daily, inputs.centroids(spark, data_dir), window, min_samples, as_of_col, source_dataset)
+    daily, bounds, as_of_col = _window(spark, data_dir, start, end, as_of)
+    return snap.risk_snapshot(daily, inputs.centroids(spark, data_dir), bounds, min_samples, as_of_col, source_dataset)
 
 
 def _periodic(period: str):
@@ -157,7 +167,7 @@ def publish(
     try:
         window = snap.resolve_window(daily, lo, hi).first()
         eff_start, eff_end, records = window["effective_start"], window["effective_end"], window["rows"]
-        stats = snap.province_stats(daily, snap.resolve_window(daily, F.lit(eff_start), F.lit(eff_end)))
+        stats = snap.province_stats(daily, (eff_start, eff_end))
         snapshot = snap.score_snapshot(stats, centroids, (), min_samples, as_of_col, source_dataset).persist()
         points = snapshot.count()
         path, _ = write_snapshot_file(snapshot, output_dir, eff_start, eff_end) if points else (None, 0)
