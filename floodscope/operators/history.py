@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodscope.functions.styling import linear, risk_label, risk_pct, risk_rgb, to_int
-from floodscope.functions.timeutil import as_instant, utc_date, utc_midnight
-from floodscope.operators.events import RANKING_COLUMNS, rank_rows
+from floodscope.functions.timeutil import as_instant, utc_date
+from floodscope.operators.events import rank_rows
 from floodscope.schema import DEFAULT_LOOKBACK_DAYS, HIGH_RISK_THRESHOLD, PROVINCE_MARKER, SNAPSHOT_COLUMNS
 
 # Tie-break order of the latest-row pick after detected_at and event_end.
@@ -203,20 +203,3 @@ def merge_into_history(history: DataFrame, file_rows: DataFrame) -> DataFrame:
     for c in required:
         usable = usable.where(F.col(c).isNotNull())
     return history.select(*SNAPSHOT_COLUMNS).unionByName(usable.select(*SNAPSHOT_COLUMNS)).distinct()
-
-
-__all__ = [
-    "RANKING_COLUMNS",
-    "within_lookback",
-    "latest_per_province",
-    "rank_provinces",
-    "current_kpis",
-    "province_markers",
-    "dedup_runs",
-    "run_catalog",
-    "score_changes",
-    "high_risk_transitions",
-    "risk_timeline",
-    "merge_into_history",
-    "utc_midnight",
-]

@@ -163,7 +163,6 @@ def load_snapshots(
     """
     from floodscope.plans.snapshots import DEFAULT_DATASET, risk_snapshot
 
-    as_of_col = None
     try:
         hist_df = history_table if history_table is not None else inputs.history(spark, data_dir)
         as_of_col = inputs.resolve_as_of(as_of, hist_df.select(F.max("detected_at")).scalar())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from floodscope.functions.timeutil import as_instant, ntz_as_utc
 from floodscope.operators.clean import EVENT, SNAPSHOT, clean_observations, require_columns
-from floodscope.operators.events import mapped_events, score_events
+from floodscope.operators.events import SCORED_COLUMNS, mapped_events, score_events
 from floodscope.operators.snapshot import daily_stats
 from floodscope.schema import DEFAULT_SEED
 from floodscope.session import run_folder
@@ -101,8 +101,6 @@ def materialise(spark: SparkSession, key: tuple, name: str, build, partition_by:
 def scored(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Scored readings of the folder, stored partitioned by event_date so a
     day's drill-down reads only that day's files."""
-    from floodscope.operators.events import SCORED_COLUMNS
-
     mapped = []
 
     def build() -> DataFrame:
