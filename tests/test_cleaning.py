@@ -93,3 +93,19 @@ def test_dedup_keeps_first_delivery(spark):
     out = {r["obs_id"]: r for r in dedup_observations(spark.createDataFrame(rows, schema)).collect()}
     assert len(out) == 2
     assert out[1]["rainfall_mm"] == "2" and out[1]["source_file"] == "feed00.csv"
+
+
+def test_csv_feed_reads_by_header(spark, tmp_path):
+    from tests.conftest import GOLDEN_ROWS
+    from floodscope.sources.tables import read_observations
+
+    # Made-up feed file with columns in a different order and one extra column.
+    header = "province,date,extra,rainfall_mm,water_level_m,temperature_c,humidity_percent,is_flood"
+    lines = [header] + [
+        ",".join([f'"{p}"', d, "x", r, w, t, h, f]) for d, p, r, w, t, h, f in GOLDEN_ROWS
+    ]
+    path = tmp_path / "feed.csv"
+    path.write_text("\n".join(lines) + "\n")
+    raw = read_observations(spark, str(path))
+    assert set(raw.columns) >= {"date", "province", "is_flood", "extra"}
+    assert clean_observations(raw).count() == 8
