@@ -318,3 +318,7 @@ SELECT DISTINCT * FROM (
   SELECT {_COLS} FROM rows WHERE province IS NOT NULL AND event_start IS NOT NULL AND event_end IS NOT NULL
     AND detected_at IS NOT NULL AND source_dataset IS NOT NULL)"""
 LOAD_SNAPSHOTS_SQL = f"WITH {_WITHIN} SELECT {_COLS}, 'database' AS source FROM within"
+EXPORT_HISTORY_GEOJSON_PER_RUN_SQL = f"""WITH d AS (SELECT DISTINCT {_COLS} FROM snapshot_history)
+SELECT detected_at, source_dataset, count(*) AS feature_count,
+  count(*) FILTER (WHERE geometry IS NULL OR geometry.lon IS NULL OR geometry.lat IS NULL) AS features_without_geometry
+FROM d GROUP BY detected_at, source_dataset"""

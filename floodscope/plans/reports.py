@@ -201,3 +201,16 @@ SELECT province, count(*) AS readings,
   CASE WHEN var_pop(water_level_m) > 0 AND var_pop(is_flood) > 0 THEN corr(water_level_m, is_flood) END AS water_flood_corr,
   CASE WHEN var_pop(rainfall_mm) > 0 AND var_pop(is_flood) > 0 THEN corr(rainfall_mm, is_flood) END AS rain_flood_corr
 FROM clean WHERE province IN (SELECT province FROM centroids) GROUP BY province"""
+THRESHOLD_CALIBRATION_SQL = f"""WITH {_sql.SCORED},
+s AS (SELECT event_risk_score, is_flood FROM scored WHERE event_risk_score IS NOT NULL),
+t AS (SELECT CAST(unnest([{', '.join(repr(x) for x in stats.THRESHOLDS)}]) AS DOUBLE) AS threshold),
+c AS (
+  SELECT threshold, count(*) FILTER (WHERE event_risk_score >= threshold) AS flagged,
+    count(*) FILTER (WHERE event_risk_score >= threshold AND is_flood = 1) AS hits,
+    (SELECT sum(is_flood) FROM s) AS positives
+  FROM t, s GROUP BY threshold),
+p AS (
+  SELECT threshold, flagged, hits, CASE WHEN flagged > 0 THEN hits / flagged END AS precision,
+    CASE WHEN positives > 0 THEN hits / positives END AS recall FROM c)
+SELECT *, CASE WHEN precision IS NOT NULL AND recall IS NOT NULL AND precision + recall > 0
+  THEN 2 * precision * recall / (precision + recall) END AS f1 FROM p"""

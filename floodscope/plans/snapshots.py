@@ -427,3 +427,4 @@ members AS (SELECT d.*, e.request_id FROM daily d JOIN eff e ON d.date BETWEEN e
 pstats0 AS ({_stats_from("members", ["request_id"])}),
 pstats AS (SELECT p.*, e.min_samples AS _min, e.as_of AS _as_of, e.source_dataset AS _src FROM pstats0 p JOIN eff e USING (request_id)),
 {_score_sql("pstats", ["request_id"], "_min", "n._as_of", "n._src")}"""
+APPEND_SNAPSHOT_HISTORY_SQL = f"""WITH snap AS ({RISK_SNAPSHOT_SQL}) SELECT count(*) AS rows_inserted FROM snap"""
