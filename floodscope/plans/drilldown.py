@@ -38,14 +38,17 @@ def normalization_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def has_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether readings carry a real time of day (decides the hour filter)."""
     return ev.has_time_of_day(inputs.scored(spark, data_dir))
 
 
 def event_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days, provinces and hours a drill-down offers, with first and last day."""
     return ev.event_facets(inputs.scored(spark, data_dir))
 
 
 def select_events(spark: SparkSession, data_dir: str, day=None, province: str | None = None, hours: Sequence[int] = ()) -> DataFrame:
+    """The scored readings of one selection (day, optional province, optional hours)."""
     return ev.select_events(inputs.scored(spark, data_dir), day, province, hours)
 
 
@@ -57,10 +60,12 @@ def _summary(spark, data_dir, day, province, hours):
 
 
 def selection_summary(spark: SparkSession, data_dir: str, day=None, province: str | None = None, hours: Sequence[int] = ()) -> DataFrame:
+    """Per province of a selection: counts, means, mean event score, latest time, centroid."""
     return _summary(spark, data_dir, day, province, hours)
 
 
 def selection_kpis(spark: SparkSession, data_dir: str, day=None, province: str | None = None, hours: Sequence[int] = ()) -> DataFrame:
+    """Provinces shown, their average risk and how many are high risk."""
     return ev.kpis(_summary(spark, data_dir, day, province, hours))
 
 
@@ -68,10 +73,12 @@ def selection_counts(
     spark: SparkSession, data_dir: str, day=None, province: str | None = None, hours: Sequence[int] = (),
     max_points: int = DEFAULT_MAX_POINTS,
 ) -> DataFrame:
+    """Readings on the day, in the selection and plotted after the point cap."""
     return ev.selection_counts(inputs.scored(spark, data_dir), day, province, hours, max_points)
 
 
 def top_risk(spark: SparkSession, data_dir: str, day=None, province: str | None = None, hours: Sequence[int] = ()) -> DataFrame:
+    """The five highest-risk provinces of a selection, with labels and colours."""
     return ev.top_risk(_summary(spark, data_dir, day, province, hours))
 
 
@@ -79,6 +86,7 @@ def sample_events(
     spark: SparkSession, data_dir: str, day=None, province: str | None = None, hours: Sequence[int] = (),
     max_points: int = DEFAULT_MAX_POINTS, seed: int = DEFAULT_SEED,
 ) -> DataFrame:
+    """The capped, repeatable sample of a selection's readings."""
     selected = ev.select_events(inputs.scored(spark, data_dir), day, province, hours)
     return ev.sample_events(selected, max_points, seed)
 
@@ -143,11 +151,13 @@ def daily_selection_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_event_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three headline figures for every day."""
     summaries = daily_selection_summaries(spark, data_dir)
     return ev.kpis(summaries.withColumnRenamed("event_start", "event_date"), ["event_date"])
 
 
 def hourly_selection_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province summaries for every day and hour."""
     cube = ev.selection_cube(inputs.scored(spark, data_dir))
     out = ev.summary_from_cube(cube, ["event_date", "event_hour"])
     return out.select(
@@ -176,23 +186,28 @@ def _requests(spark, data_dir):
 
 
 def request_selection_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province summary every logged drill-down request would show."""
     return rq.request_summaries(_requests(spark, data_dir), inputs.scored(spark, data_dir))
 
 
 def request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures every logged request would show."""
     requests = _requests(spark, data_dir)
     return rq.request_kpis(requests, rq.request_summaries(requests, inputs.scored(spark, data_dir)))
 
 
 def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged request: readings on its day, selected and plotted."""
     return rq.request_counts(_requests(spark, data_dir), inputs.scored(spark, data_dir))
 
 
 def request_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five labelled highest-risk provinces of every logged request."""
     return rq.request_top_risk(request_selection_summaries(spark, data_dir))
 
 
 def request_event_samples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The capped sample every logged request would plot, as markers."""
     return rq.request_sample_markers(_requests(spark, data_dir), inputs.scored(spark, data_dir, seed), seed)
 
 

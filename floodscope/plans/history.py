@@ -27,14 +27,17 @@ def _as_of(spark, data_dir, as_of):
 
 
 def history_within_lookback(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """History rows detected within the lookback before as_of (no upper bound)."""
     return hist.within_lookback(inputs.history(spark, data_dir), _as_of(spark, data_dir, as_of), lookback_days)
 
 
 def latest_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province's most recently detected snapshot row."""
     return hist.latest_per_province(inputs.history(spark, data_dir))
 
 
 def rank_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current province states ranked by risk, then flood rate."""
     return hist.rank_provinces(hist.latest_per_province(inputs.history(spark, data_dir)))
 
 
@@ -67,38 +70,47 @@ def _current(spark, data_dir, as_of, lookback_days):
 
 
 def current_risk(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The current-state ranking within the lookback (the view's other frames via current_risk_view)."""
     return _current(spark, data_dir, as_of, lookback_days).ranking
 
 
 def current_risk_kpis(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Provinces monitored, their average risk and how many are high risk."""
     return _current(spark, data_dir, as_of, lookback_days).kpis
 
 
 def province_markers(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Map markers for the current state of each province with a position."""
     return _current(spark, data_dir, as_of, lookback_days).markers
 
 
 def map_center(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Mean position of the current-state markers."""
     return _current(spark, data_dir, as_of, lookback_days).center
 
 
 def history_dedup_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct history rows with how many copies each had."""
     return hist.dedup_runs(inputs.history(spark, data_dir))
 
 
 def history_run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per published run: size, score range, window, duplication."""
     return hist.run_catalog(inputs.history(spark, data_dir))
 
 
 def risk_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's risk score beside the province's previous one."""
     return hist.score_changes(inputs.history(spark, data_dir))
 
 
 def high_risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots where a province first reached high risk after being below or unknown."""
     return hist.high_risk_transitions(hist.score_changes(inputs.history(spark, data_dir)))
 
 
 def province_risk_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and day, the state a current-risk view showed at the end of the day."""
     return hist.risk_timeline(inputs.history(spark, data_dir))
 
 
@@ -110,6 +122,7 @@ def _files(spark, data_dir):
 
 
 def scan_geojson_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows of every accepted GeoJSON file, with its path."""
     return gj.scan_snapshots(_files(spark, data_dir))
 
 
@@ -119,10 +132,12 @@ def geojson_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_geojson_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows of the most recently modified snapshot file, if usable."""
     return gj.newest_snapshot(_files(spark, data_dir))
 
 
 def geojson_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot file: parse, coordinate system, counts of problems, name pattern."""
     return gj.validate_files(_files(spark, data_dir))
 
 

@@ -21,10 +21,12 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_snapshot_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed feed rows under the snapshot profile (day-level dates, humidity optional)."""
     return inputs.clean(spark, data_dir, SNAPSHOT)
 
 
 def clean_event_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed feed rows under the event profile (time of day kept, humidity required)."""
     return inputs.clean(spark, data_dir, EVENT)
 
 
@@ -37,79 +39,98 @@ def quarantine_rejected_readings(spark: SparkSession, data_dir: str, output_dir:
 
 
 def dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw line per reading id: the first delivered."""
     return cl.dedup_observations(inputs.observations(spark, data_dir))
 
 
 def data_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: lines, failures per cleaning rule, unknown provinces and lines kept."""
     return feed.data_quality_by_file(inputs.observations(spark, data_dir), inputs.centroids(spark, data_dir))
 
 
 def duplicate_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading ids delivered more than once, with copies, files, arrival span and agreement."""
     return feed.duplicate_readings(read_table(spark, data_dir, "observations"))
 
 
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: how late readings arrive and how many are over two days late."""
     return feed.late_readings(read_table(spark, data_dir, "observations"))
 
 
 def unknown_province_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned province names without a map position, with a case-insensitive match."""
     return feed.unknown_provinces(inputs.clean(spark, data_dir, SNAPSHOT), inputs.centroids(spark, data_dir))
 
 
 def province_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw spellings that differ from a centroid name only by outer spaces or case."""
     return feed.province_variants(read_table(spark, data_dir, "observations"), inputs.centroids(spark, data_dir))
 
 
 def province_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and day: readings, floods, rainfall total and measure means."""
     return trends.province_daily_stats(inputs.clean(spark, data_dir, SNAPSHOT))
 
 
 def province_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mapped province and hour of day: readings, flood rate, rain and water means."""
     return trends.province_hourly_profile(inputs.clean(spark, data_dir, EVENT), inputs.centroids(spark, data_dir))
 
 
 def flood_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and month: readings, floods and flood rate."""
     return trends.flood_rate_by_month(inputs.clean(spark, data_dir, SNAPSHOT))
 
 
 def top_rainfall_days(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per province, the k days with the most rainfall."""
     return trends.top_rainfall_days(inputs.clean(spark, data_dir, SNAPSHOT), k)
 
 
 def extreme_water_readings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per province, the k highest water-level readings, each reading counted once."""
     return trends.extreme_water_readings(inputs.clean(spark, data_dir, EVENT), k)
 
 
 def flood_spell_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province, maximal runs of consecutive days with a flood flag."""
     return trends.flood_spells(inputs.clean(spark, data_dir, SNAPSHOT))
 
 
 def missing_days_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mapped province, the days of the data span without a usable reading."""
     return trends.missing_days(inputs.clean(spark, data_dir, SNAPSHOT), inputs.centroids(spark, data_dir))
 
 
 def reading_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and day: readings and how many distinct hours reported."""
     return trends.reading_hour_coverage(inputs.clean(spark, data_dir, EVENT))
 
 
 def approx_water_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: approximate median, 90th and 99th percentile water level."""
     return stats.water_level_quantiles(inputs.clean(spark, data_dir, SNAPSHOT))
 
 
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and month: lines and an approximate count of distinct reading ids."""
     return stats.distinct_readings(inputs.clean(spark, data_dir, SNAPSHOT))
 
 
 def approx_event_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: approximate median and 90th percentile of event risk scores."""
     return stats.event_score_quantiles(inputs.scored(spark, data_dir))
 
 
 def measure_flood_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mapped province: correlation of water level and rainfall with the flood flag."""
     mapped = trends.mapped_only(inputs.clean(spark, data_dir, SNAPSHOT), inputs.centroids(spark, data_dir))
     return stats.measure_flood_correlation(mapped)
 
 
 def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the event score cut at 0.00, 0.05, ..., 1.00."""
     return stats.threshold_calibration(inputs.scored(spark, data_dir))
 
 

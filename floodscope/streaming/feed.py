@@ -130,6 +130,7 @@ def daily_partials(batch: DataFrame) -> DataFrame:
 
 
 def fold_daily_partials(parts: DataFrame) -> DataFrame:
+    """Fold per-batch daily partials into per-province daily figures."""
     agg = parts.groupBy("province", "day").agg(
         F.sum("readings").cast("long").alias("readings"),
         F.coalesce(F.sum("flood_events"), F.lit(0)).cast("long").alias("flood_events"),
@@ -150,6 +151,7 @@ def fold_daily_partials(parts: DataFrame) -> DataFrame:
 
 
 def stream_province_daily_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per-province daily figures kept up to date as readings arrive; late rows counted apart."""
     path, schema, stream = _source(spark, data_dir, "observations")
     paths = StreamPaths(root or run_folder(spark, "stream_daily"))
 
@@ -165,6 +167,7 @@ def stream_province_daily_stats(spark: SparkSession, data_dir: str, root: str |
 
 
 def alert_partials(batch: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per-batch flood alert partials: first flood reading, count and first arrival per province and day."""
     floods = ev.mapped_events(clean_observations(batch, EVENT), centroids).where(F.col("is_flood") == 1)
     return floods.groupBy("province", F.to_date("date").alias("event_date")).agg(
         F.min(F.struct("date", "obs_id")).alias("first"),
@@ -174,6 +177,7 @@ def alert_partials(batch: DataFrame, centroids: DataFrame) -> DataFrame:
 
 
 def fold_alerts(parts: DataFrame) -> DataFrame:
+    """Fold per-batch alert partials into one alert per province and day."""
     agg = parts.groupBy("province", "event_date").agg(
         F.min("first").alias("first"),
         F.sum("flood_readings").cast("long").alias("flood_readings"),
