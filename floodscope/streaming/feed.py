@@ -94,9 +94,15 @@ def run_clean_stream(stream: DataFrame, paths: StreamPaths, available_now: bool
 
 
 def _source(spark: SparkSession, data_dir: str, name: str):
-    """Path, schema and stream of a table arriving in the data folder."""
+    """Path, schema and stream of a table arriving in the data folder: new
+    part files of a table folder, or the table's file in the data folder."""
+    from floodscope.sources.tables import hadoop_fs
+
     path = table_path(data_dir, name)
     schema = read_table(spark, data_dir, name).schema
+    fs, p = hadoop_fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return path, schema, feed_stream(spark, path, schema, "*.parquet")
     return path, schema, feed_stream(spark, data_dir, schema, f"{name}.parquet")
 
 

@@ -49,3 +49,30 @@ def test_daily_partials_fold_to_batch_figures(spark):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, split.collect()))
     late = one.where(F.col("day") == dt.date(2023, 12, 1)).first()
     assert late["late_rows"] == 1 and late["readings"] == 0
+
+
+def test_scored_stream_rescores_when_bounds_move(spark, tmp_path):
+    from floodscope.operators import events as ev
+    from floodscope.sources.tables import table_path
+
+    data = tmp_path / "data"
+    cen = spark.createDataFrame([("Nan", 100.0, 18.0)], "province string, lon double, lat double")
+    cen.write.parquet(table_path(str(data), "centroids"))
+    root = str(tmp_path / "stream")
+    first = _rows(0, 30, 1)
+    # Made-up second delivery with a new extreme rainfall, which moves every score.
+    second = [(1000, "2024-01-02 05:00:00", "Nan", "999", "3", "25", "60", "0", "feed_2.csv", dt.datetime(2024, 1, 2, 23), None)]
+    spark.createDataFrame(first, RAW_SCHEMA).coalesce(1).write.parquet(f"{data}/observations.parquet")
+    streams.stream_scored_events(spark, str(data), root=root)
+    before = {r["obs_id"]: r["event_risk_score"] for r in streams.read_batches(spark, f"{root}/scored").collect()}
+    spark.createDataFrame(second, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{data}/observations.parquet")
+    # The appended part file is a new arrival for the restarted stream.
+    out = streams.stream_scored_events(spark, str(data), root=root)
+    after = {r["obs_id"]: r["event_risk_score"] for r in out.collect()}
+    obs = spark.read.parquet(f"{data}/observations.parquet")
+    expected = ev.score_events(ev.mapped_events(clean_observations(obs, EVENT), cen))
+    want = {r["obs_id"]: r["event_risk_score"] for r in expected.collect()}
+    assert set(after) == set(want)
+    assert all(abs((after[k] or 0) - (want[k] or 0)) < 1e-12 for k in want)
+    changed = [k for k in before if before[k] is not None and abs(before[k] - after[k]) > 1e-9]
+    assert changed
