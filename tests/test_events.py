@@ -106,3 +106,15 @@ def test_kpis_count_exactly_070_as_high(spark):
     k = ev.kpis(summary).first()
     assert (k["provinces"], k["high_risk"]) == (3, 1)
     assert k["average_risk"] == pytest.approx(0.45)
+
+
+def test_markers_are_stored_by_day(spark, data_root, tmp_path):
+    import os
+
+    from floodscope.plans import drilldown
+
+    out = tmp_path / "markers"
+    markers = drilldown.event_markers_all(spark, f"{data_root}/sf0.01", str(out))
+    days = [d for d in os.listdir(out) if d.startswith("event_date=")]
+    assert len(days) == markers.select("event_date").distinct().count() > 300
+    assert markers.count() == drilldown.scored_events(spark, f"{data_root}/sf0.01").count()

@@ -84,3 +84,19 @@ def test_trailing_window_counts_reading_in_eight_runs(golden):
     songkhla = runs.where(F.col("province") == "Songkhla").collect()
     assert [r["run_day"] for r in songkhla] == [dt.date(2024, 1, 20)]
     assert songkhla[0]["detected_at"] == dt.datetime(2024, 1, 21)
+
+
+def test_snapshot_does_not_depend_on_partitioning(spark, data_root):
+    from floodscope.plans import inputs
+
+    raw = inputs.observations(spark, f"{data_root}/sf0.01")
+    cen = inputs.centroids(spark, f"{data_root}/sf0.01")
+
+    def scores(obs):
+        daily = snap.daily_stats(clean_observations(obs))
+        return {r["province"]: r["risk_score"] for r in
+                snap.risk_snapshot(daily, cen, ("2024-06-01", "2024-06-30"), 300, "2024-07-01T00:00:00Z", "x").collect()}
+
+    a, b = scores(raw), scores(raw.repartition(13, "source_file"))
+    assert a and a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
