@@ -31,7 +31,7 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
         part = tokens[start : start + SHINGLES_AT_ONCE + words - 1]
         shingles = zip(*(part[i:] for i in range(words)), strict=False) if len(tokens) >= words else [part]
         hashes = np.array([xxhash.xxh64_intdigest(b" ".join(s), HASH_SEED) for s in shingles], dtype="<u8")
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > count, bitorder="little").view("<i8")[0])
 
 

@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 from floodscope.llm.frames import map_batches, stored, table, text_bytes
 
 WORD = re.compile(rb"[a-z\x80-\xff]+(?:'[a-z\x80-\xff]+)*")
+BEGINNINGS = (4, 5, 6)  # bytes
 TRAINING_ROWS = 20_000
 FEATURES = 256
 REJECT_FROM = 0.5
 
 
 def words(text: bytes) -> set[bytes]:
-    """Distinct words of a text, A-Z as lower case, without digits and punctuation."""
-    return set(WORD.findall(text.lower()))
+    """Distinct words of a text and their beginnings, which inflected forms share.
+
+    A-Z counts as lower case; digits and punctuation are left out.  A beginning
+    ends in ``*``.
+    """
+    found = set(WORD.findall(text.lower()))
+    return found.union(*({word[:size] + b"*" for word in found if len(word) > size} for size in BEGINNINGS))
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,7 @@ def marker_words(texts: DataFrame, limit: int = FEATURES) -> dict[bytes, int]:
         word, bad = zip(*found, strict=True) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(word, pa.binary()), pa.array(bad, pa.bool_())], names=["word", "bad"])
 
-    total = texts.agg(F.count_if("grade > 0").alias("bad"), F.count_if("grade = 0").alias("good")).first()
+    total = texts.agg(F.count_if(F.col("grade") > 0).alias("bad"), F.count_if(F.col("grade") == 0).alias("good")).first()
     rate = (total["bad"] + 0.5) / (total["bad"] + total["good"] + 1)
     counts = map_batches(texts.select("text", "grade"), split, "word binary, bad boolean").groupBy("word")
     counts = stored(counts.agg(F.count_if("bad").alias("bad"), F.count(F.lit(1)).alias("rows")), "word_rates")

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodscope.llm.frames import stored, table
@@ -94,15 +94,13 @@ FOUND = "query_row bigint, query_id bigint, vec_id bigint, score bigint"
 
 
 def _search_shards(points: DataFrame, queries: DataFrame, neighbours: int) -> DataFrame:
-    """Search each shard for each block of queries that names it."""
+    """Search each shard for each block of queries that comes to it."""
 
     def run(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or block.empty:
             return pd.DataFrame({"query_row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
         return search(shard, block, neighbours)
 
-    blocks = queries.select("size", "shard", "block").distinct()
-    points = points.join(blocks, ["size", "shard"])
     keys = ["size", "shard", "block"]
     return points.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(run, FOUND)
 
@@ -126,19 +124,37 @@ def top_matches(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS,
     vectors of one length are compared.  Rows that share a ``vec_id`` count as
     different vectors.  Other columns are ignored.
     """
-    rows = stored(quantised(vectors, scale).withColumn("size", F.size("parts")), "whole_vectors")
+    whole = stored(quantised(vectors, scale).withColumn("size", F.size("parts")), "whole_vectors")
+    # Two reads of one table, so that columns of points and queries stay apart.
+    rows, asked = whole, whole.select(*(F.col(name).alias(name) for name in whole.columns)).where(is_query)
     shards = -(-rows.count() // SHARD_ROWS) or 1
-    points = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    asked = rows.where(is_query)
     blocks = -(-asked.count() // QUERY_ROWS) or 1
+    points = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(blocks)))
-    home = F.col("block") % shards
-    first = asked.withColumns({"shard": home, "kth": F.lit(None).cast("double")})
-    first = stored(_search_shards(points, first, neighbours), "first_matches")
-    reached = first.groupBy("query_row").agg(F.when(F.count(F.lit(1)) >= neighbours, F.min("score")).cast("double").alias("kth"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")), lambda shard: shard != home)
-    rest = asked.join(reached, asked["row"] == reached["query_row"], "left").drop("query_row").withColumn("shard", F.explode(others))
-    found = first.unionByName(_search_shards(points, rest, neighbours))
+
+    def every(count: int) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
+
+    def at_home(block: Column, shard: Column) -> Column:
+        return block % shards == shard
+
+    first = _search_shards(
+        points.withColumn("block", F.explode(F.filter(every(blocks), lambda block: at_home(block, F.col("shard"))))),
+        asked.withColumns({"shard": F.col("block") % shards, "kth": F.lit(None).cast("double")}),
+        neighbours,
+    )
+    first = stored(first, "first_matches")
+    reached = first.groupBy(F.col("query_row").alias("row")).agg(
+        F.when(F.count(F.lit(1)) >= neighbours, F.min("score")).cast("double").alias("kth")
+    )
+    rest = _search_shards(
+        points.withColumn("block", F.explode(F.filter(every(blocks), lambda block: ~at_home(block, F.col("shard"))))),
+        asked.join(reached, "row", "left").withColumn(
+            "shard", F.explode(F.filter(every(shards), lambda shard: ~at_home(F.col("block"), shard)))
+        ),
+        neighbours,
+    )
+    found = first.unionByName(rest)
     return _best(found, neighbours).select("query_id", "rank", "vec_id", "score")
 
 
