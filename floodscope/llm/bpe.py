@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,7 @@ class PrefixEncoder:
         self.ranks = ranks
         self.longest = max(map(len, ranks))
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.latest: tuple[bytes, list[bytes]] = (b"", [])
         self.edges: dict[bytes, tuple[list, list]] = {}
 
     def merge(self, piece: bytes, down_to: int = 1) -> list[bytes]:
@@ -112,24 +114,51 @@ class PrefixEncoder:
         return ids[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
+        """The ids of ``piece``; what it shares with the piece before is not encoded anew."""
         rank = self.ranks.get(piece)
-        return [rank] if rank is not None else self.tokens(self.extend(piece, []))
+        if rank is not None:
+            return [rank]
+        before, last = self.latest
+        shared, most = 0, min(len(before), len(piece))
+        while shared < most and before[shared] == piece[shared]:
+            shared += 1
+        self.latest = piece, self.extend(piece, last[:shared])
+        return self.tokens(self.latest[1])
+
+
+class PrefixWordCache(WordCache):
+    """A word cache over a ``PrefixEncoder``, which learns new words in sorted order."""
+
+    def __init__(self, encoder: PrefixEncoder):
+        pieces = regex.compile(SPLIT_PATTERN)
+        super().__init__(lambda text: [i for piece in pieces.findall(text) for i in encoder.encode(piece.encode())])
+        self.encoder = encoder
+
+    def ids(self, text: str) -> bytes:
+        if text[1:].isalpha() and text[0] == " ":  # a single piece
+            return array("I", self.encoder.encode(text.encode())).tobytes()
+        return super().ids(text)
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text.  In sorted order, neighbouring words share long prefixes."""
+        for word in sorted({word for text in texts for word in text.split(" ")} - self.keys()):
+            self[word]
+        return [self(text) for text in texts]
 
 
 @lru_cache(maxsize=2)
-def prefix_encoder(path: str) -> WordCache:
-    """Encodes texts piece by piece with a ``PrefixEncoder``."""
-    encoder, pieces = PrefixEncoder(load_ranks(path)), regex.compile(SPLIT_PATTERN)
-    return WordCache(lambda text: [i for piece in pieces.findall(text) for i in encoder.encode(piece.encode())])
+def prefix_encoder(path: str) -> PrefixWordCache:
+    return PrefixWordCache(PrefixEncoder(load_ranks(path)))
 
 
 @lru_cache(maxsize=2)
-def token_table(path: str) -> list[bytes]:
+def token_table(path: str) -> pa.Array:
+    """The bytes of each token, by rank."""
     ranks = load_ranks(path)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return tokens
+    return pa.array(tokens, pa.large_binary())
 
 
 def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
@@ -141,8 +170,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     path = rank_file(ranks)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = prefix_encoder(path)
-        parts = [encoder(text.decode("utf-8", "replace")) for text in batch["text"].to_pylist()]
+        parts = prefix_encoder(path).encode_all([text.decode("utf-8", "replace") for text in batch["text"].to_pylist()])
         ends = np.cumsum([0, *(len(part) // 4 for part in parts)])
         ids = pa.array(np.frombuffer(b"".join(parts), dtype="<i4"))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
@@ -156,9 +184,12 @@ def decode_texts(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     path = rank_file(ranks)
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        token = token_table(path).__getitem__
-        texts = [b"".join(map(token, ids)) for ids in batch["ids"].to_pylist()]
-        return batch.append_column("decoded", pa.array(texts, pa.binary()))
+        tokens = token_table(path).take(batch["ids"].flatten())
+        _, ends, data = tokens.buffers()  # all tokens of the batch, one behind the other
+        rows = np.cumsum([0, *batch["ids"].value_lengths().to_numpy()])
+        ends = np.frombuffer(ends, "<i8")[rows].astype("<i4")
+        texts = pa.BinaryArray.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), data])
+        return batch.append_column("decoded", texts)
 
     return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id bigint, ids array<int>, decoded binary")
 

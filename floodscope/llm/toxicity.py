@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,32 +16,52 @@ from floodscope.llm.frames import map_batches, stored, table, text_bytes
 
 WORD = re.compile(rb"[a-z\x80-\xff]+(?:'[a-z\x80-\xff]+)*")
 BEGINNINGS = (4, 5, 6)  # bytes
+CACHED_WORDS = 500_000
 TRAINING_ROWS = 20_000
 FEATURES = 256
 REJECT_FROM = 0.5
 
 
 def words(text: bytes) -> set[bytes]:
-    """Distinct words of a text and their beginnings, which inflected forms share.
+    """Distinct words of a text, A-Z as lower case, without digits and punctuation."""
+    return set(WORD.findall(text.lower()))
 
-    A-Z counts as lower case; digits and punctuation are left out.  A beginning
-    ends in ``*``.
-    """
-    found = set(WORD.findall(text.lower()))
-    return found.union(*({word[:size] + b"*" for word in found if len(word) > size} for size in BEGINNINGS))
+
+def features_of(word: bytes) -> list[bytes]:
+    """A word and its beginnings, which inflected forms share; those end in ``*``."""
+    return [word, *(word[:size] + b"*" for size in BEGINNINGS if len(word) > size)]
+
+
+class FeatureFinder(dict):
+    """Which of some features a text holds.  What each word holds is worked out once."""
+
+    def __init__(self, names: Iterable[bytes]):
+        super().__init__()
+        self.place = {name: number for number, name in enumerate(names)}
+
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self[word] = tuple(self.place[name] for name in features_of(word) if name in self.place)
+        return found
+
+    def __call__(self, text: bytes) -> list[int]:
+        return sorted(set().union(*filter(None, map(self.__getitem__, words(text)))))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """P(grade > k) = sigmoid(w . x - threshold k): one weight per word for all thresholds."""
+    """P(grade > k) = sigmoid(w . x - threshold k): one weight per feature for all thresholds."""
 
-    weights: dict[bytes, float]
-    thresholds: tuple[float, ...]
+    features: tuple[bytes, ...]
+    weights: np.ndarray
+    thresholds: np.ndarray
 
-    def above(self, text: bytes) -> np.ndarray:
-        """For each threshold, the probability of a grade beyond it."""
-        score = sum(self.weights[word] for word in self.weights.keys() & words(text))
-        return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - score, -500, 500)))
+    def above(self, texts: list[bytes]) -> np.ndarray:
+        """For each text and threshold, the probability of a grade beyond it."""
+        find = FeatureFinder(self.features)
+        scores = np.array([self.weights[find(text)].sum() for text in texts])
+        return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -500, 500)))
 
 
 def fit_ordinal(features: np.ndarray, grades: np.ndarray, decay: float = 0.01, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +106,8 @@ def marker_words(texts: DataFrame, limit: int = FEATURES) -> dict[bytes, int]:
     """
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(word, grade > 0) for text, grade in zip(batch["text"].to_pylist(), batch["grade"].to_pylist(), strict=True) for word in words(text)]
+        rows = zip(batch["text"].to_pylist(), batch["grade"].to_pylist(), strict=True)
+        found = [(name, grade > 0) for text, grade in rows for name in set(chain.from_iterable(map(features_of, words(text))))]
         word, bad = zip(*found, strict=True) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(word, pa.binary()), pa.array(bad, pa.bool_())], names=["word", "bad"])
 
@@ -119,21 +142,20 @@ def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS,
     names = list(markers)
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        place = {word: i for i, word in enumerate(names)}
-        held = [[place[word] for word in place.keys() & words(text)] for text in batch["text"].to_pylist()]
+        held = list(map(FeatureFinder(names), batch["text"].to_pylist()))
         return pa.RecordBatch.from_arrays([batch["grade"], pa.array(held, pa.list_(pa.int32()))], names=["grade", "held"])
 
     sample = map_batches(texts.select("text", "grade"), find, "grade int, held array<int>").limit(rows).collect()
     grade = np.array([row["grade"] for row in sample], dtype=int)
     if not names or not grade.any():
-        return SeverityModel({}, (np.inf,))
+        return SeverityModel((), np.zeros(0), np.array([np.inf]))
     held = np.zeros((len(sample), len(names)))
     for i, row in enumerate(sample):
         held[i, row["held"]] = 1
     if grade.max() == 1:
         grade += (grade == 1) & (held @ (np.array(list(markers.values())) > 0) >= 2)
     weights, thresholds = fit_ordinal(held, grade)
-    return SeverityModel(dict(zip(names, weights.tolist(), strict=True)), tuple(thresholds.tolist()))
+    return SeverityModel(tuple(names), weights, thresholds)
 
 
 def severity(docs: DataFrame, model: SeverityModel, reject_from: float = REJECT_FROM) -> DataFrame:
@@ -146,7 +168,7 @@ def severity(docs: DataFrame, model: SeverityModel, reject_from: float = REJECT_
     """
 
     def grade(batch: pa.RecordBatch) -> pa.RecordBatch:
-        above = np.array([model.above(text) for text in batch["text"].to_pylist()])
+        above = model.above(batch["text"].to_pylist())
         chances = -np.diff(np.c_[np.ones(len(above)), above, np.zeros(len(above))], axis=1)
         return pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["row"], pa.array(above.sum(axis=1)), pa.array(chances.argmax(axis=1), pa.int32()), pa.array(above[:, 0] >= reject_from)],
