@@ -61,6 +61,14 @@ LABELLED_BLOCKS = """
 90 0 300 0 0 0 1 1
 1 100 12 0 80 0 1 1
 15 0 5 100 40 0 1 1
+2 0 2 0 2 0 1 1
+2 0 1 0 13 0 1 1
+18 0 1 0 88 0 1 1
+5 100 1 0 1 100 1 1
+10 0 3 100 4 100 1 1
+3 100 4 100 3 100 1 1
+4 100 6 80 14 0 1 1
+1 0 1 0 3 100 1 1
 0 0 4 100 3 100 0 0
 4 100 3 100 5 100 0 0
 5 100 8 80 6 90 0 0
