@@ -30,66 +30,81 @@ SIDE_WORDS = frozenset(
     " gdpr header login menu modal nav navbar navigation newsletter notice notices pagination popup promo related reply"
     " replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# The same for the article itself.
+ARTICLE_WORDS = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[a-z]+")
 
-# Labelled blocks that the tree learns from: words and link density (percent) of
-# the block before, the block itself and the one after; what the innermost
-# telling element around the block is (1 article, -1 beside it, 0 none); and
-# whether the block is main text.
+# Labelled blocks that the tree learns from: what the innermost telling element
+# around the block is (1 article, -1 beside it, 0 none); words and link density
+# (percent) of the block before, the block itself and the one after; and whether
+# the block is main text.  Of two equally good splits the tree takes the one on
+# the column further left.
 LABELLED_BLOCKS = """
-0 0 1 100 1 100 -1 0
-1 100 1 100 1 100 -1 0
-1 100 2 100 12 0 -1 0
-2 100 9 0 14 0 -1 0
-3 100 24 0 60 0 -1 0
-40 0 16 0 0 0 -1 0
-55 0 70 0 35 0 -1 0
-80 0 9 10 3 0 -1 0
-6 100 45 0 50 0 -1 0
-12 0 6 50 8 0 -1 0
-30 0 110 0 90 0 -1 0
-0 0 250 0 8 0 -1 0
-8 0 9 0 40 0 1 1
-0 0 1 0 2 0 1 1
-9 0 60 0 44 0 1 1
-60 0 1 0 75 0 1 1
-44 0 3 0 2 0 1 1
-3 0 2 100 30 0 1 1
-70 0 120 4 80 0 1 1
-120 0 18 30 25 0 1 1
-22 0 7 0 1 100 1 1
-90 0 300 0 0 0 1 1
-1 100 12 0 80 0 1 1
-15 0 5 100 40 0 1 1
-2 0 2 0 2 0 1 1
-2 0 1 0 13 0 1 1
-18 0 1 0 88 0 1 1
-5 100 1 0 1 100 1 1
-10 0 3 100 4 100 1 1
-3 100 4 100 3 100 1 1
-4 100 6 80 14 0 1 1
-1 0 1 0 3 100 1 1
-0 0 4 100 3 100 0 0
-4 100 3 100 5 100 0 0
-5 100 8 80 6 90 0 0
-3 100 6 0 3 100 0 0
-4 100 5 0 0 0 0 0
-2 0 4 0 3 100 0 0
-50 0 10 60 8 70 0 0
-45 0 7 0 0 0 0 0
-3 100 9 0 4 100 0 0
-60 0 30 70 20 80 0 0
-4 100 9 0 45 0 0 1
-9 0 48 0 52 0 0 1
-48 0 35 2 60 0 0 1
-52 0 21 0 33 0 0 1
-33 0 90 10 7 0 0 1
-70 0 6 0 65 0 0 1
-64 0 4 0 38 0 0 1
-0 0 40 0 0 0 0 1
-0 0 120 5 30 0 0 1
-3 100 60 0 5 100 0 1
-28 0 26 12 31 0 0 1
+-1 0 0 1 100 1 100 0
+-1 1 100 1 100 1 100 0
+-1 1 100 2 100 12 0 0
+-1 2 100 9 0 14 0 0
+-1 3 100 24 0 60 0 0
+-1 40 0 16 0 0 0 0
+-1 55 0 70 0 35 0 0
+-1 80 0 9 10 3 0 0
+-1 6 100 45 0 50 0 0
+-1 12 0 6 50 8 0 0
+-1 30 0 110 0 90 0 0
+-1 0 0 250 0 8 0 0
+1 8 0 9 0 40 0 1
+1 0 0 1 0 2 0 1
+1 9 0 60 0 44 0 1
+1 60 0 1 0 75 0 1
+1 44 0 3 0 2 0 1
+1 3 0 2 100 30 0 1
+1 70 0 120 4 80 0 1
+1 120 0 18 30 25 0 1
+1 22 0 7 0 1 100 1
+1 90 0 300 0 0 0 1
+1 1 100 12 0 80 0 1
+1 15 0 5 100 40 0 1
+1 2 0 2 0 2 0 1
+1 2 0 1 0 13 0 1
+1 18 0 1 0 88 0 1
+1 5 100 1 0 1 100 1
+1 10 0 3 100 4 100 1
+1 3 100 4 100 3 100 1
+1 4 100 6 80 14 0 1
+1 1 0 1 0 3 100 1
+1 2 0 1 0 1 0 1
+1 2 0 2 0 0 0 1
+1 12 0 15 0 1 0 1
+1 70 0 17 0 1 0 1
+1 40 0 1 0 0 0 1
+0 0 0 4 100 3 100 0
+0 4 100 3 100 5 100 0
+0 5 100 8 80 6 90 0
+0 3 100 6 0 3 100 0
+0 4 100 5 0 0 0 0
+0 2 0 4 0 3 100 0
+0 50 0 10 60 8 70 0
+0 45 0 7 0 0 0 0
+0 3 100 9 0 4 100 0
+0 60 0 30 70 20 80 0
+0 4 100 9 0 45 0 1
+0 9 0 48 0 52 0 1
+0 48 0 35 2 60 0 1
+0 52 0 21 0 33 0 1
+0 33 0 90 10 7 0 1
+0 70 0 6 0 65 0 1
+0 64 0 4 0 38 0 1
+0 0 0 40 0 0 0 1
+0 0 0 120 5 30 0 1
+0 3 100 60 0 5 100 1
+0 28 0 26 12 31 0 1
+0 4 0 15 0 3 0 1
+0 15 0 3 0 14 0 1
+0 3 0 14 0 9 0 1
+0 14 0 9 0 4 0 1
+0 9 0 4 0 3 0 1
+0 5 0 15 0 16 10 1
+0 15 0 16 10 2 0 1
 """
 
 
@@ -130,12 +145,13 @@ class BlockReader(HTMLParser):
             return
         _, place, silent = self.open[-1]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        named = SIDE_WORDS.intersection(NAME_WORD.findall(names)) if names and tag not in ("html", "body") else set()
+        told = set(NAME_WORD.findall(names)) if names and tag in BLOCK_TAGS and tag not in ("html", "body") else set()
+        named = told & SIDE_WORDS
         if place == 1 or tag in ARTICLE_TAGS:
             named -= {"header"}
         if named or (tag in SIDE_TAGS and not (tag == "header" and place == 1)):
             place = -1
-        elif tag in ARTICLE_TAGS:
+        elif tag in ARTICLE_TAGS or (place == 0 and told & ARTICLE_WORDS):
             place = 1
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
         self.open.append((tag, place, silent or hidden or tag in SILENT_TAGS))
@@ -173,10 +189,10 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """Words and link density of the block before, the block and the one after, and its place."""
+    """A block's place, then words and link density of the block before, the block and the one after."""
     own = np.array([(block.words, block.linked) for block in blocks], dtype=float).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    return np.hstack([around[:-2], own, around[2:], np.array([[block.place] for block in blocks], dtype=float).reshape(-1, 1)])
+    return np.hstack([np.array([[block.place] for block in blocks], dtype=float).reshape(-1, 1), around[:-2], own, around[2:]])
 
 
 @dataclass
