@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from floodscope.session import run_folder, table_path
 
+ROWS_AT_ONCE = 2000
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -34,11 +35,11 @@ def text_bytes(column: str = "text") -> Column:
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch."""
+    """Apply ``function`` to Arrow batches of at most ``ROWS_AT_ONCE`` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield function(batch.slice(start, ROWS_AT_ONCE))
 
     return df.mapInArrow(run, schema)

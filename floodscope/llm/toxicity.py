@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -16,7 +17,7 @@ from floodscope.llm.frames import map_batches, stored, table, text_bytes
 
 WORD = re.compile(rb"[a-z\x80-\xff]+(?:'[a-z\x80-\xff]+)*")
 BEGINNINGS = (4, 5, 6)  # bytes
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 TRAINING_ROWS = 20_000
 FEATURES = 256
 REJECT_FROM = 0.5
@@ -105,16 +106,28 @@ def marker_words(texts: DataFrame, limit: int = FEATURES) -> dict[bytes, int]:
     and -1 for a word of the others.
     """
 
-    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = zip(batch["text"].to_pylist(), batch["grade"].to_pylist(), strict=True)
-        found = [(name, grade > 0) for text, grade in rows for name in set(chain.from_iterable(map(features_of, words(text))))]
-        word, bad = zip(*found, strict=True) if found else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(word, pa.binary()), pa.array(bad, pa.bool_())], names=["word", "bad"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bad, every = Counter(), Counter()
+
+        def flush() -> pa.RecordBatch:
+            columns = [pa.array(every, pa.binary()), pa.array([bad[name] for name in every], pa.int64()), pa.array(every.values(), pa.int64())]
+            bad.clear(), every.clear()
+            return pa.RecordBatch.from_arrays(columns, names=["word", "bad", "rows"])
+
+        for batch in batches:
+            for text, grade in zip(batch["text"], batch["grade"], strict=True):
+                held = set(chain.from_iterable(map(features_of, words(text.as_py()))))
+                every.update(held)
+                if grade.as_py() > 0:
+                    bad.update(held)
+                if len(every) > CACHED_WORDS:
+                    yield flush()
+        yield flush()
 
     total = texts.agg(F.count_if(F.col("grade") > 0).alias("bad"), F.count_if(F.col("grade") == 0).alias("good")).first()
     rate = (total["bad"] + 0.5) / (total["bad"] + total["good"] + 1)
-    counts = map_batches(texts.select("text", "grade"), split, "word binary, bad boolean").groupBy("word")
-    counts = stored(counts.agg(F.count_if("bad").alias("bad"), F.count(F.lit(1)).alias("rows")), "word_rates")
+    counts = texts.select("text", "grade").mapInArrow(count, "word binary, bad bigint, rows bigint").groupBy("word")
+    counts = stored(counts.agg(F.sum("bad").alias("bad"), F.sum("rows").alias("rows")), "word_rates")
     bad, rows = F.col("bad"), F.col("rows")
     ratio = 2 * sum(
         F.when(part > 0, part * F.log(part / (rows * share))).otherwise(0.0) for part, share in ((bad, rate), (rows - bad, 1 - rate))

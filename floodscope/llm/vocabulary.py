@@ -21,7 +21,7 @@ SPLIT_PATTERN = (
 # A space that another white-space character or the end follows.
 OPEN_SPACE = re.compile(r" (?!\S)")
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 
 def rank_file(path: str | None = None) -> str:
