@@ -80,13 +80,16 @@ class PrefixEncoder:
 
     def extend(self, piece: bytes, last: list[bytes]) -> list[bytes]:
         """Add the last tokens of the prefixes of ``piece`` longer than ``len(last)``."""
-        ranks, fits, longest = self.ranks, self.fits, self.longest
+        ranks, fits, known, longest = self.ranks, self.fits, self.pairs.get, self.longest
         for end in range(len(last) + 1, len(piece) + 1):
             for start in range(max(0, end - longest), end):
                 token = piece[start:end]
-                if token in ranks and fits(last[start - 1] if start else b"", token):
-                    last.append(token)
-                    break
+                if token in ranks:
+                    left = last[start - 1] if start else b""
+                    fit = known((left, token))
+                    if fit or fit is None and fits(left, token):
+                        last.append(token)
+                        break
             else:
                 raise ValueError(f"the vocabulary has no token for byte {piece[end - 1]}")
         return last
@@ -131,7 +134,7 @@ class PrefixWordCache(WordCache):
 
     def __init__(self, encoder: PrefixEncoder):
         pieces = regex.compile(SPLIT_PATTERN)
-        super().__init__(lambda text: [i for piece in pieces.findall(text) for i in encoder.encode(piece.encode())])
+        super().__init__(lambda text: [i for piece in pieces.findall(text) for i in encoder.encode(piece.encode())], 1_000_000)
         self.encoder = encoder
 
     def ids(self, text: str) -> bytes:

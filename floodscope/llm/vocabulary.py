@@ -44,12 +44,12 @@ class WordCache(dict):
     Texts with other runs of spaces are encoded whole.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], most: int = CACHED_WORDS):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.most:
             self.clear()
         ids = self[word] = self.ids(" " + word)
         return ids
