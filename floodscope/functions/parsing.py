@@ -21,10 +21,10 @@ WHITESPACE_CHARS = (
 
 # Decimal text: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A day, optionally followed by a space or T and HH:mm or HH:mm:ss.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -108,14 +108,15 @@ def parse_day(c: str | Column) -> Column:
 def parse_iso_date(c: str | Column) -> Column:
     """Strict ``yyyy-MM-dd`` text as a date; other text gives NULL."""
     s = _col(c).cast("string")
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), s.try_cast("date"))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), s.try_cast("date"))
 
 
 def parse_iso_instant(c: str | Column) -> Column:
-    """ISO 8601 timestamp text (offset honoured) as a UTC timestamp."""
+    """ISO 8601 timestamp text with an offset as a UTC timestamp; without one it
+    names no instant and gives NULL."""
     s = _col(c).cast("string")
     return F.when(
-        s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"), s.try_cast("timestamp")
+        s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}[0-9:.]*(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"), s.try_cast("timestamp")
     )
 
 

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = dt.datetime(1970, 1, 1)
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -19,9 +18,14 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _epoch() -> Column:
+    # As SQL text: a Python datetime would pass through the machine's time zone.
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
 def ntz_as_utc(c: str | Column) -> Column:
     """Read a TIMESTAMP_NTZ wall-clock value as a UTC instant."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _c(c))
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), _c(c))
     return F.timestamp_micros(micros)
 
 
@@ -45,6 +49,14 @@ def instant_literal(value: dt.datetime | str) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def fetch_instant(rows: DataFrame, instant: Column) -> Column | None:
+    """The value of ``instant`` in the first row, as a literal; None where it is null.
+
+    It travels as microseconds, which no machine's time zone can shift."""
+    row = rows.select(F.unix_micros(instant)).first()
+    return None if row is None or row[0] is None else F.timestamp_micros(F.lit(row[0]))
+
+
 def as_instant(value: dt.datetime | str | Column) -> Column:
     return value if isinstance(value, Column) else instant_literal(value)
 
@@ -61,7 +73,7 @@ def as_date(value: dt.date | str | Column | None) -> Column | None:
 
 def utc_wallclock(c: str | Column) -> Column:
     """An instant as its UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(c)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(c)), _epoch())
 
 
 def iso_utc_text(c: str | Column) -> Column:

@@ -86,12 +86,14 @@ def _typed(df: DataFrame, profile: str) -> DataFrame:
     return stage1.withColumns({f"_typed_{k}": v for k, v in typed.items()})
 
 
-def filter_once(df: DataFrame, cond) -> DataFrame:
+def filter_once(df: DataFrame, cond, parsed: list[str]) -> DataFrame:
     """Filter without letting the optimizer push the condition below the
-    parsing projection (which would parse every value twice): the rows
-    pass through a one-element ``inline``, which predicates cannot cross."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.select(F.inline(F.array(row))).where(cond)
+    parsing projection (which would parse every value twice): the ``parsed``
+    columns pass through a one-element ``inline``, which predicates cannot
+    cross.  The others stay outside, so unused ones are never read."""
+    row = F.struct(*[F.col(c) for c in parsed])
+    others = [F.col(c) for c in df.columns if c not in parsed]
+    return df.select(*others, F.inline(F.array(row))).where(cond).select(*df.columns)
 
 
 def required_for(profile: str) -> tuple[str, ...]:
@@ -114,7 +116,7 @@ def clean_observations(df: DataFrame, profile: str = SNAPSHOT) -> DataFrame:
     cond = None
     for c in required_for(profile):
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return filter_once(out, cond)
+    return filter_once(out, cond, [c for c in df.columns if c in names])
 
 
 def parsed_checks(df: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def quarantine_rejected(df: DataFrame, profile: str = SNAPSHOT) -> DataFrame:
     for flag, _ in reasons:
         rejected = F.col(flag) if rejected is None else rejected | F.col(flag)
     reason = F.concat_ws("; ", *[F.when(F.col(flag), F.lit(text)) for flag, text in reasons])
-    return filter_once(checks, rejected).select(*df.columns, reason.alias("reason"))
+    return filter_once(checks, rejected, [c for c in checks.columns if c not in df.columns]).select(*df.columns, reason.alias("reason"))
 
 
 DEDUP_ORDER = (

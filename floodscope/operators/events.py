@@ -42,14 +42,14 @@ from floodscope.schema import (
     LON_BOUNDS,
     TOP_RISK_COUNT,
 )
-from floodscope.sources.tables import bounded_broadcast, centroid_lookup
+from floodscope.sources.tables import centroid_lookup
 
 NORMALISED = ("rainfall_mm", "water_level_m", "humidity_percent", "temperature_c")
 
 
 def mapped_events(clean_event: DataFrame, centroids: DataFrame) -> DataFrame:
     """Event-profile rows whose province has a centroid, with lon/lat_center."""
-    lookup = bounded_broadcast(centroid_lookup(centroids, prefix="_c_")).withColumnsRenamed(
+    lookup = centroid_lookup(centroids, prefix="_c_").withColumnsRenamed(
         {"_c_lon": "lon_center", "_c_lat": "lat_center"}
     )
     return clean_event.join(lookup, "province", "inner").select(*clean_event.columns, "lon_center", "lat_center")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from floodscope.functions.parsing import parse_timestamp, strip_outer
 from floodscope.operators.clean import EVENT, SNAPSHOT, parsed_checks, required_for
-from floodscope.sources.tables import bounded_broadcast
 
 _BAD = ("bad_date", "bad_province", "bad_rainfall", "bad_water_level", "bad_temperature", "bad_humidity", "bad_flag")
 _RULE = {
@@ -36,7 +35,7 @@ def _kept(profile: str):
 def data_quality_by_file(raw: DataFrame, centroids: DataFrame) -> DataFrame:
     """Per source_file: lines, failures per cleaning rule, unknown provinces
     and lines kept by each cleaning profile."""
-    names = bounded_broadcast(centroids.select(F.col("province").alias("clean_province"), F.lit(True).alias("_mapped")))
+    names = centroids.select(F.col("province").alias("clean_province"), F.lit(True).alias("_mapped"))
     checks = parsed_checks(raw).join(names, "clean_province", "left")
     unknown = F.col("clean_province").isNotNull() & F.col("_mapped").isNull()
     return checks.groupBy("source_file").agg(
@@ -92,9 +91,9 @@ def unknown_provinces(clean: DataFrame, centroids: DataFrame) -> DataFrame:
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),
     )
-    unknown = per_name.join(bounded_broadcast(centroids.select("province")), "province", "left_anti")
+    unknown = per_name.join(centroids.select("province"), "province", "left_anti")
     lower = centroids.groupBy(F.lower("province").alias("_lower")).agg(F.min("province").alias("case_match"))
-    return unknown.withColumn("_lower", F.lower("province")).join(bounded_broadcast(lower), "_lower", "left").select(
+    return unknown.withColumn("_lower", F.lower("province")).join(lower, "_lower", "left").select(
         "province", "rows", "first_day", "last_day", "case_match"
     )
 
@@ -108,10 +107,10 @@ def province_variants(raw: DataFrame, centroids: DataFrame) -> DataFrame:
     )
     names = centroids.select(F.col("province"), F.lower("province").alias("_key"))
     exact = centroids.select(F.col("province").alias("raw_value"))
-    candidates = per_value.join(bounded_broadcast(exact), "raw_value", "left_anti").withColumn(
+    candidates = per_value.join(exact, "raw_value", "left_anti").withColumn(
         "_key", F.lower(strip_outer("raw_value"))
     )
-    matched = candidates.join(bounded_broadcast(names), "_key", "inner")
+    matched = candidates.join(names, "_key", "inner")
     return matched.select(
         "raw_value", "province", "rows", (strip_outer("raw_value") == F.col("province")).alias("kept")
     )

@@ -30,7 +30,7 @@ from floodscope.schema import (
     PROVINCE_WEIGHTS,
     SNAPSHOT_COLUMNS,
 )
-from floodscope.sources.tables import bounded_broadcast, centroid_lookup
+from floodscope.sources.tables import centroid_lookup
 
 _SUMMED = ("rainfall_mm", "water_level_m", "temperature_c", "humidity_percent")
 
@@ -95,7 +95,7 @@ def score_snapshot(
     kept = minmax_columns(kept, norm_cols, keys=run_keys, empty_is_zero=False)
     score = weighted_sum(PROVINCE_WEIGHTS, {c: f"{c}_n" for c in norm_cols})
     kept = kept.withColumn("risk_score", clip01(score))
-    located = kept.join(bounded_broadcast(centroid_lookup(centroids)), "province", "inner")
+    located = kept.join(centroid_lookup(centroids), "province", "inner")
     source = F.lit(source_dataset) if isinstance(source_dataset, str) or source_dataset is None else source_dataset
     out = located.withColumns(
         {

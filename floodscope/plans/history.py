@@ -19,7 +19,7 @@ from floodscope.plans import sqlparts as _sql
 from floodscope.schema import CURRENT_RISK_REQUIRED, DEFAULT_LOOKBACK_DAYS, SNAPSHOT_COLUMNS
 from floodscope.session import run_folder
 from floodscope.sources import geojson as gj
-from floodscope.sources.tables import read_table
+from floodscope.sources.tables import path_exists, read_table
 
 
 def _as_of(spark, data_dir, as_of):
@@ -142,12 +142,19 @@ def geojson_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_geojson_into_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge file-only snapshots into the history and store the result as
-    the new history table (a new folder, so readers of the old one are
-    never disturbed); returns the stored table."""
-    merged = hist.merge_into_history(inputs.history(spark, data_dir), gj.scan_snapshots(_files(spark, data_dir)))
+    """Merge file-only snapshots into the history table and return it.
+
+    A ``target`` that exists is the history: it gains the rows that it lacks
+    and loses none, so rows appended between two merges stay.  A new one
+    starts from the folder's history table."""
     path = target or f"{run_folder(spark, 'history_merged')}"
-    merged.write.mode("overwrite").parquet(path)
+    files = gj.scan_snapshots(_files(spark, data_dir))
+    if path_exists(spark, path):
+        present = spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+        lacking = hist.merge_into_history(present.limit(0), files).exceptAll(present.distinct())
+        lacking.write.mode("append").parquet(path)
+    else:
+        hist.merge_into_history(inputs.history(spark, data_dir), files).write.parquet(path)
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
 
 

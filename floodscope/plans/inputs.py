@@ -2,8 +2,8 @@
 
 A data folder holds one Parquet table per name (``observations.parquet``,
 ``centroids.parquet``, ...).  Derived inputs that several jobs reuse, such
-as the scored readings, are materialised once per session in the work
-folder, which also cuts their lineage.
+as the scored readings, are materialised once per session and version of
+the tables in the work folder, which also cuts their lineage.
 """
 
 from __future__ import annotations
@@ -18,22 +18,26 @@ from floodscope.operators.clean import EVENT, SNAPSHOT, clean_observations, requ
 from floodscope.operators.events import SCORED_COLUMNS, mapped_events, score_events
 from floodscope.operators.snapshot import daily_stats
 from floodscope.schema import DEFAULT_SEED
-from floodscope.session import run_folder
-from floodscope.sources.tables import path_exists, read_table
+from floodscope.session import run_folder, table_path
+from floodscope.sources.tables import hadoop_fs, path_exists, read_table
 
 _MATERIALISED: dict[tuple, str] = {}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a table that arrives in fewer splits than the session has cores
-    (one large file, say) one partition per core, so parsing runs in
-    parallel.  Tables already split at least that finely pass unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def table_version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """Path, size and modification time of every file of some tables."""
+    versions = []
+    for name in names:
+        fs, path = hadoop_fs(spark, table_path(data_dir, name))
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            versions.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(versions))
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(require_columns(read_table(spark, data_dir, "observations")))
+    return require_columns(read_table(spark, data_dir, "observations"))
 
 
 def centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def clean(spark: SparkSession, data_dir: str, profile: str = SNAPSHOT) -> DataFr
 
 def daily(spark: SparkSession, data_dir: str, keys=("province", "date")) -> DataFrame:
     """Per (keys) partial aggregates of snapshot-profile rows, stored once
-    per session: every snapshot variant is a small computation over it.
+    per session and version of the feed: every snapshot variant is a small computation over it.
 
     Its size grows with provinces x days (x files), not with readings.
     """
@@ -59,7 +63,7 @@ def daily(spark: SparkSession, data_dir: str, keys=("province", "date")) -> Data
     def build() -> DataFrame:
         return daily_stats(clean(spark, data_dir, SNAPSHOT), keys)
 
-    return materialise(spark, ("daily", data_dir, keys), "daily_stats", build)
+    return materialise(spark, ("daily", table_version(spark, data_dir, "observations"), keys), "daily_stats", build)
 
 
 def feed_as_of(spark: SparkSession, data_dir: str) -> Column:
@@ -70,7 +74,7 @@ def feed_as_of(spark: SparkSession, data_dir: str) -> Column:
         obs = read_table(spark, data_dir, "observations")
         return obs.select(ntz_as_utc(F.max("ingested_at")).alias("as_of"))
 
-    return materialise(spark, ("as_of", data_dir), "feed_as_of", build).select(F.max("as_of")).scalar()
+    return materialise(spark, ("as_of", table_version(spark, data_dir, "observations")), "feed_as_of", build).select(F.max("as_of")).scalar()
 
 
 def history_as_of(spark: SparkSession, data_dir: str) -> Column:
@@ -101,14 +105,10 @@ def materialise(spark: SparkSession, key: tuple, name: str, build, partition_by:
 def scored(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Scored readings of the folder, stored partitioned by event_date so a
     day's drill-down reads only that day's files."""
-    mapped = []
 
     def build() -> DataFrame:
-        # The bounds and the scoring both read the mapped rows: keep them.
-        mapped.append(mapped_events(clean(spark, data_dir, EVENT), centroids(spark, data_dir)).persist())
-        return score_events(mapped[0], seed)
-
-    df = materialise(spark, ("scored", data_dir, seed), "scored_events", build, partition_by="event_date")
-    for m in mapped:
-        m.unpersist()
-    return df.select(*SCORED_COLUMNS)
+        # Read twice: once narrowly for the bounds, once to score.
+        return score_events(mapped_events(clean(spark, data_dir, EVENT), centroids(spark, data_dir)), seed)
+
+    key = ("scored", table_version(spark, data_dir, "observations", "centroids"), seed)
+    return materialise(spark, key, "scored_events", build, partition_by="event_date").select(*SCORED_COLUMNS)

@@ -9,11 +9,14 @@ required, and the dataset is named after the feed table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from floodscope.functions.timeutil import fetch_instant
 from floodscope.operators import snapshot as snap
 from floodscope.plans import inputs
 from floodscope.plans import sqlparts as _sql
@@ -39,8 +42,8 @@ def _window(spark, data_dir, start, end, as_of, resolve: bool = True):
     if not resolve:
         return daily, window, as_of_col
     row = window.first()
-    when = spark.range(1).select(as_of_col.alias("t")).first()["t"]
-    return daily, (row["effective_start"], row["effective_end"]), inputs.as_instant(when) if when else as_of_col
+    when = fetch_instant(spark.range(1), as_of_col)
+    return daily, (row["effective_start"], row["effective_end"]), as_of_col if when is None else when
 
 
 def window_or_latest(
@@ -160,7 +163,7 @@ def publish(
 
     require_columns(observations)
     if as_of is None:
-        as_of = observations.select(inputs.ntz_as_utc(F.max("ingested_at"))).first()[0]
+        as_of = fetch_instant(observations.agg(F.max("ingested_at").alias("newest")), inputs.ntz_as_utc("newest"))
     as_of_col = inputs.as_instant(as_of)
     lo, hi = snap.requested_window(start, end, as_of_col)
     daily = snap.daily_stats(clean_observations(observations)).persist()
@@ -247,9 +250,9 @@ def backfill(
     to the history and record a status per request in a ledger.
 
     All pending requests are computed in one pass over the feed.  A rerun
-    skips requests the ledger lists; a request whose run (detected_at,
-    source_dataset) is already in the history but not in the ledger (a stop
-    between the two writes) is recorded without appending again.  Returns
+    skips requests that the ledger lists.  Those it has begun are noted in a
+    table beside it; of one begun but not listed (a stop between the writes),
+    the rows are appended unless the history already holds them all.  Returns
     the rows of all requests with request_id.
     """
     from floodscope.operators.clean import clean_observations, require_columns
@@ -261,32 +264,36 @@ def backfill(
             F.col("as_of").cast("timestamp").alias("as_of"), "source_dataset",
         ), daily).persist()
     rows = snap.request_snapshots(windows, daily, centroids).persist()
-    done = (
-        spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("request_id")
-        if path_exists(spark, ledger_path)
-        else spark.createDataFrame([], "request_id bigint")
-    )
+    started_path = f"{ledger_path.rstrip('/')}-started"
+
+    def listed(path: str) -> DataFrame:
+        known = path_exists(spark, path)
+        return spark.read.schema("request_id bigint").parquet(path) if known else spark.createDataFrame([], "request_id bigint")
+
+    done = listed(ledger_path)
     pending = windows.join(done, "request_id", "left_anti")
     ensure_history(spark, target)
-    runs_present = read_history(spark, target).select("detected_at", "source_dataset").distinct()
-    already = pending.join(
-        runs_present.withColumnRenamed("detected_at", "as_of"), ["as_of", "source_dataset"], "left_semi"
-    ).select("request_id")
-    to_append = (
-        rows.join(pending.select("request_id"), "request_id", "left_semi")
-        .join(already, "request_id", "left_anti")
-        .persist()
-    )
+    # An earlier run that started but never finished may have appended already.
+    begun = rows.join(listed(started_path).join(done, "request_id", "left_anti").distinct(), "request_id", "left_semi")
+    present = read_history(spark, target).select(*(F.col(c).alias(f"_{c}") for c in SNAPSHOT_COLUMNS))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SNAPSHOT_COLUMNS))
+    missing = begun.join(present, same, "left_anti").select("request_id")
+    already = begun.select("request_id").distinct().join(missing, "request_id", "left_anti")
+
+    # Stored first: what follows must not read the history that it appends to.
+    folder = run_folder(spark, "backfill_rows")
+    rows.join(pending.select("request_id"), "request_id", "left_semi").join(already, "request_id", "left_anti").write.parquet(f"{folder}/rows")
+    pending.select("request_id", "status").write.parquet(f"{folder}/requests")
+    to_append, pending = spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/requests")
+
+    pending.select("request_id").coalesce(1).write.mode("append").parquet(started_path)
     append_history(to_append.select(*SNAPSHOT_COLUMNS), target)
-    per_request = to_append.groupBy("request_id").agg(F.count(F.lit(1)).cast("long").alias("rows_appended"))
-    ledger = pending.join(per_request, "request_id", "left").select(
-        "request_id",
-        "status",
-        F.coalesce("rows_appended", F.lit(0)).cast("long").alias("rows_appended"),
-        F.current_timestamp().alias("finished_at"),
+    per_request = to_append.groupBy("request_id").agg(F.count(F.lit(1)).alias("appended"))
+    finished = pending.join(per_request, "request_id", "left").select(
+        "request_id", "status", F.coalesce("appended", F.lit(0)).cast("long").alias("rows_appended"), F.current_timestamp().alias("finished_at")
     )
-    ledger.coalesce(1).write.mode("append").parquet(ledger_path)
-    to_append.unpersist()
+    finished.coalesce(1).write.mode("append").parquet(ledger_path)
+    windows.unpersist()
     daily.unpersist()
     return rows.select("request_id", *SNAPSHOT_COLUMNS)
 

@@ -40,7 +40,7 @@ def work_dir(spark: SparkSession) -> str:
     A local session without the setting gets a fresh private folder, which
     also becomes its checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master

@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from floodscope.session import table_path
 
-# Dimension tables joined by broadcast must stay below this many rows;
-# larger ones fall back to a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -51,23 +47,6 @@ def centroid_lookup(centroids: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-_SMALL: dict[int, bool] = {}
-
-
-def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its row count.
-
-    The count (at most ``limit + 1`` rows read) is a cheap action on a small
-    table and is remembered per plan; a dimension that turns out large is
-    returned unmarked and Spark picks a shuffle join.
-    """
-    key = dim.semanticHash()
-    small = _SMALL.get(key)
-    if small is None:
-        small = _SMALL[key] = dim.limit(limit + 1).count() <= limit
-    return F.broadcast(dim) if small else dim
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem that owns ``path`` (works for any URI scheme)."""
     jvm = spark.sparkContext._jvm
