@@ -97,13 +97,13 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, decay: float = 0.01, s
     return weights, np.cumsum(np.r_[free[:1], np.exp(free[1:])])
 
 
-def marker_words(texts: DataFrame, limit: int = FEATURES) -> dict[bytes, int]:
-    """Words that the graded rows hold far more or less often than the others, best first.
+def marker_words(texts: DataFrame, limit: int = FEATURES) -> list[bytes]:
+    """Words and beginnings that toxic rows hold far more often than the others, best first.
 
     ``texts`` has ``text`` (bytes) and ``grade``.  Words are ranked by the
     likelihood ratio of the two rates; those that chance alone would bring forth
-    among so many words are left out.  The value is 1 for a word of graded rows
-    and -1 for a word of the others.
+    among so many words are left out.  Words typical of harmless rows don't count:
+    a text without them is no worse for it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +133,8 @@ def marker_words(texts: DataFrame, limit: int = FEATURES) -> dict[bytes, int]:
         F.when(part > 0, part * F.log(part / (rows * share))).otherwise(0.0) for part, share in ((bad, rate), (rows - bad, 1 - rate))
     )
     chance = 2 * np.log(max(counts.count(), 2)) + 2
-    kept = counts.withColumn("ratio", ratio).where(F.col("ratio") > chance).orderBy(F.desc("ratio"), "word").limit(limit)
-    return {bytes(row["word"]): 1 if row["bad"] > rate * row["rows"] else -1 for row in kept.collect()}
+    kept = counts.withColumn("ratio", ratio).where((F.col("ratio") > chance) & (bad > rows * rate)).orderBy(F.desc("ratio"), "word").limit(limit)
+    return [bytes(row["word"]) for row in kept.select("word").collect()]
 
 
 def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS, features: int = FEATURES) -> SeverityModel:
@@ -151,8 +151,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS,
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
     texts = stored(docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id"), "graded_texts")
-    markers = marker_words(texts, features)
-    names = list(markers)
+    names = marker_words(texts, features)
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         held = list(map(FeatureFinder(names), batch["text"].to_pylist()))
@@ -166,7 +165,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS,
     for i, row in enumerate(sample):
         held[i, row["held"]] = 1
     if grade.max() == 1:
-        grade += (grade == 1) & (held @ (np.array(list(markers.values())) > 0) >= 2)
+        stems = np.array([name[: BEGINNINGS[0]] for name in names])
+        grade += (grade == 1) & (sum(held[:, stems == stem].any(axis=1).astype(int) for stem in np.unique(stems)) >= 2)
     weights, thresholds = fit_ordinal(held, grade)
     return SeverityModel(tuple(names), weights, thresholds)
 
