@@ -77,7 +77,7 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, decay: float = 0.01, s
     free = np.r_[thresholds[:1], np.log(np.maximum(np.diff(thresholds), 1e-3))]
     weights = np.zeros(features.shape[1])
     speed_w, speed_t = np.zeros_like(weights), np.zeros_like(free)
-    rate = 4 / (1 + (features.sum(axis=1) ** 1).max(initial=0))
+    rate = 2 / (1 + np.linalg.norm(features, 2) ** 2 / rows)  # the steepest curvature bounds the step
     index = np.arange(rows)
     for _ in range(steps):
         thresholds = np.cumsum(np.r_[free[:1], np.exp(free[1:])])
@@ -92,7 +92,7 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, decay: float = 0.01, s
         pull = by_threshold[:, 1:-1].mean(axis=0)
         pull = np.cumsum(pull[::-1])[::-1] * np.r_[1.0, np.exp(free[1:])]
         speed_w = 0.9 * speed_w + rate * (features.T @ by_score / rows - decay * weights / np.sqrt(rows))
-        speed_t = 0.9 * speed_t + rate * pull
+        speed_t = 0.9 * speed_t + min(rate, 0.2) * pull
         weights, free = weights + speed_w, free + speed_t
     return weights, np.cumsum(np.r_[free[:1], np.exp(free[1:])])
 
