@@ -133,11 +133,12 @@ def drilldown(
 
 def event_drilldown(
     spark: SparkSession, data_dir: str, day=None, province: str | None = None, hours: Sequence[int] = (),
-    max_points: int = DEFAULT_MAX_POINTS, seed: int = DEFAULT_SEED,
+    max_points: int = DEFAULT_MAX_POINTS, seed: int = DEFAULT_SEED, output_dir: str | None = None,
 ) -> DataFrame:
-    """The drill-down's ranking table (the other frames via ``drilldown``)."""
+    """Store all tables of the drill-down in ``output_dir`` (default: a new run
+    folder), each under its name in ``Drilldown``, and return the ranking."""
     view = drilldown(inputs.scored(spark, data_dir, seed), day, province, hours, max_points, seed)
-    return view.ranking.select(*RANKING_COLUMNS)
+    return inputs.store_view(spark, view, output_dir or run_folder(spark, "drilldown")).select(*RANKING_COLUMNS)
 
 
 # ------------------------------------------------------------ precomputed

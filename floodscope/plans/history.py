@@ -6,6 +6,7 @@ history table, so the views show the state as of the latest run.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from floodscope.session import run_folder
 from floodscope.sources import geojson as gj
 from floodscope.sources.tables import path_exists, read_table
 
+logger = logging.getLogger(__name__)
+
 
 def _as_of(spark, data_dir, as_of):
     return inputs.resolve_as_of(as_of, inputs.history_as_of(spark, data_dir))
@@ -69,9 +72,13 @@ def _current(spark, data_dir, as_of, lookback_days):
     return current_risk_view(inputs.history(spark, data_dir), _as_of(spark, data_dir, as_of), lookback_days)
 
 
-def current_risk(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """The current-state ranking within the lookback (the view's other frames via current_risk_view)."""
-    return _current(spark, data_dir, as_of, lookback_days).ranking
+def current_risk(
+    spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS, output_dir: str | None = None
+) -> DataFrame:
+    """Store all tables of the current state in ``output_dir`` (default: a new run
+    folder), each under its name in ``CurrentRisk``, and return the ranking."""
+    view = _current(spark, data_dir, as_of, lookback_days)
+    return inputs.store_view(spark, view, output_dir or run_folder(spark, "current_risk"))
 
 
 def current_risk_kpis(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
@@ -132,8 +139,12 @@ def geojson_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_geojson_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows of the most recently modified snapshot file, if usable."""
-    return gj.newest_snapshot(_files(spark, data_dir))
+    """Snapshot rows of the most recently modified snapshot file.  Without a usable
+    one there are no rows, and a warning in the log says why."""
+    files = _files(spark, data_dir)
+    if problem := gj.newest_snapshot_problem(files):
+        logger.warning("No snapshot read: %s", problem)
+    return gj.newest_snapshot(files)
 
 
 def geojson_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ the tables in the work folder, which also cuts their lineage.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,3 +113,11 @@ def scored(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Data
 
     key = ("scored", table_version(spark, data_dir, "observations", "centroids"), seed)
     return materialise(spark, key, "scored_events", build, partition_by="event_date").select(*SCORED_COLUMNS)
+
+
+def store_view(spark: SparkSession, view, folder: str) -> DataFrame:
+    """Store each table of a view, a dataclass of DataFrames, in ``folder`` under its
+    field's name, and return the stored ranking.  The tables must not exist yet."""
+    for field in fields(view):
+        getattr(view, field.name).write.parquet(f"{folder}/{field.name}")
+    return spark.read.parquet(f"{folder}/ranking").orderBy("rank")

@@ -90,6 +90,10 @@ def test_geojson_validation_and_newest(spark, tmp_path):
     assert {r["path"] for r in rows} == {"a/flood_risk_1.geojson", "a/summary_x.json"}
     # The newest matching file is truncated: no rows, older files are not tried.
     assert gj.newest_snapshot(files).count() == 0
+    newest = gj.newest_snapshot_file(files).first()["path"]
+    assert gj.newest_snapshot_problem(files).startswith(f"{newest}: ")
+    assert gj.newest_snapshot_problem(files.where("path = 'a/flood_risk_1.geojson'")) is None
+    assert "no file" in gj.newest_snapshot_problem(files.where("path = 'a/summary_x.json'"))
 
 
 def test_load_snapshots_falls_back_in_order(spark, golden, tmp_path):
