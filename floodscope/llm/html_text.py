@@ -33,87 +33,83 @@ SIDE_WORDS = frozenset(
 # The same for the article itself.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[a-z]+")
-
-# Labelled blocks that the tree learns from: what the innermost telling element
-# around the block is (1 article, -1 beside it, 0 none); words and link density
-# (percent) of the block before, the block itself and the one after; and whether
-# the block is main text.  Of two equally good splits the tree takes the one on
-# the column further left.
-LABELLED_BLOCKS = """
--1 0 0 1 100 1 100 0
--1 1 100 1 100 1 100 0
--1 1 100 2 100 12 0 0
--1 2 100 9 0 14 0 0
--1 3 100 24 0 60 0 0
--1 40 0 16 0 0 0 0
--1 55 0 70 0 35 0 0
--1 80 0 9 10 3 0 0
--1 6 100 45 0 50 0 0
--1 12 0 6 50 8 0 0
--1 30 0 110 0 90 0 0
--1 0 0 250 0 8 0 0
-1 8 0 9 0 40 0 1
-1 0 0 1 0 2 0 1
-1 9 0 60 0 44 0 1
-1 60 0 1 0 75 0 1
-1 44 0 3 0 2 0 1
-1 3 0 2 100 30 0 1
-1 70 0 120 4 80 0 1
-1 120 0 18 30 25 0 1
-1 22 0 7 0 1 100 1
-1 90 0 300 0 0 0 1
-1 1 100 12 0 80 0 1
-1 15 0 5 100 40 0 1
-1 2 0 2 0 2 0 1
-1 2 0 1 0 13 0 1
-1 18 0 1 0 88 0 1
-1 5 100 1 0 1 100 1
-1 10 0 3 100 4 100 1
-1 3 100 4 100 3 100 1
-1 4 100 6 80 14 0 1
-1 1 0 1 0 3 100 1
-1 2 0 1 0 1 0 1
-1 2 0 2 0 0 0 1
-1 12 0 15 0 1 0 1
-1 70 0 17 0 1 0 1
-1 40 0 1 0 0 0 1
-0 0 0 4 100 3 100 0
-0 4 100 3 100 5 100 0
-0 5 100 8 80 6 90 0
-0 3 100 6 0 3 100 0
-0 4 100 5 0 0 0 0
-0 2 0 4 0 3 100 0
-0 50 0 10 60 8 70 0
-0 45 0 7 0 0 0 0
-0 3 100 9 0 4 100 0
-0 60 0 30 70 20 80 0
-0 4 100 9 0 45 0 1
-0 9 0 48 0 52 0 1
-0 48 0 35 2 60 0 1
-0 52 0 21 0 33 0 1
-0 33 0 90 10 7 0 1
-0 70 0 6 0 65 0 1
-0 64 0 4 0 38 0 1
-0 0 0 40 0 0 0 1
-0 0 0 120 5 30 0 1
-0 3 100 60 0 5 100 1
-0 28 0 26 12 31 0 1
-0 4 0 15 0 3 0 1
-0 15 0 3 0 14 0 1
-0 3 0 14 0 9 0 1
-0 14 0 9 0 4 0 1
-0 9 0 4 0 3 0 1
-0 5 0 15 0 16 10 1
-0 15 0 16 10 2 0 1
+MOSTLY_TEXT = 33  # percent of words in links
+TREE_DEPTH, LEAF_BLOCKS = 7, 5
+
+# Labelled pages that the tree learns from, one a line, as words of each block,
+# its link density in percent after a slash where it has links, and * where it is
+# main text.  Runs of blocks follow their level (see Block) and a colon.
+LABELLED_PAGES = """
+-2: 1/100 1/100 1/100 1/100 -2: 12 1: 9* 60* 44* 1* 75* 3* 30* -2: 10
+-2: 2/100 1/100 3/100 -2: 16 1: 7* 25* -2: 9 4/100
+-2: 1/100 1/100 1/100 -2: 9 1: 3* -2: 8
+-2: 1/100 2/100 1/100 -2: 16 1: 2* 2* -2: 12
+-2: 1/100 1/100 -2: 14 1: 4* 6* 1* -2: 16
+-2: 1/100 1/100 1/100 -2: 7 1: 1* 12* -2: 11
+-2: 1/100 1/100 2/100 10 1: 11* 14* -2: 15
+-2: 2/100 1/100 2/100 14 1: 9* 21* 8* -2: 7
+-2: 1/100 3/100 6 1: 13* 18* 11* -2: 20 3/100
+-2: 2/100 1/100 18 1: 5* 13* 30* -2: 12
+-2: 1/100 2/100 1: 8* 120/4* 2* 80/5* 5* 4* 6* 3* 90* 22* -2: 3 45 2/100 60 2/100 38 2/100 -2: 6
+-2: 2/100 2/100 28 1/100 1: 10* 70/8* 55* 40/10* -2: 2 9/100 8/100 11/100 -2: 5/40 3/100
+-2: 3/100 2/100 1: 12* 5/20 65* 48* 130/3* 18/30* 52* 2 2/100 1/100 1/100 -2: 4 110 1/100 85 1/100 -2: 12/30
+-2: 1/100 1/100 1: 6* 250* 300/2* 180* -2: 2 150 90 210 -2: 8
+-2: 1/100 1/100 1: 5* 40* 35* -2: 3 120 1/100 75 1/100 140 1/100 -2: 9
+-2: 2/100 1: 7* 33* 4/100* 61* 9/90* 27* 80* -2: 4/100 4/100 5/100
+-2: 2/100 2/100 1: 4/75 9* 88* 62* 3* 47/6* 3/100 5/100 4/100 6/100 -2: 7
+-2: 4 9* 85* 60* 44/5* 2* 71* -4: 2/100 2/100 8
+-4: 1/100 1/100 2/100 -2: 6* 48* 95/3* 130* 36* -4: 7 3/100
+-4: 2/100 3/100 1/100 -4: 22 1/100 -2: 8* 52* 64* 5* 77* 41* -4: 3 8/100 7/100 -4: 9
+-4: 1/100 2/100 -1: 5* 58* 3* 40* 1* 66* 12* -4: 30 1/100 -4: 6
+-4: 1/100 1/100 1/100 -1: 9* 24* 90* 6* -4: 11
+0: 3 -4: 2/100 2/100 -2: 7* 72* 38* 110/4* 55* -4: 12 2/100
+0: 5 2/100 -2: 8* 150* 60* 90* -4: 5
+-2: 1/100 1/100 1: 6* 210* 90* -2: 2 -1: 45 30 70 2/100 -1: 60 25 -2: 8
+-2: 2/100 1: 9* 70* 65* -1: 12 50 -1: 33 -2: 5/50
+0: 2/100 1/100 1/100 2/100 13 7* 66* 48* 90* 35* 6 2/100 3/100
+0: 1/100 1/100 1/100 1/100 10 9* 120* 41* 13* 42* 27* 95* 14* 70* 11
+0: 2/100 1/100 2/100 15 6* 45* 30* 58* 9
+0: 3/100 2/100 3/100 24 1/100 8* 55* 80/5* 44* 32* 6/100 8/100 7/100 5/100 9
+0: 18 1/100 2/100 2/100 1/100 10* 38* 76* 52/8* 29* 7/100 9/100 8/100 4 3/100 2/100
+0: 30 2/100 2/100 1/100 2/100 5* 47* 63* 39* 4* 85* 50* 2 10/100 9/100 12/100 6/50
+0: 35 1/100 1/100 3/100 7* 61* 43* 70* 21* 3/100 2/100 2/100 14/20
+0: 6* 75* 52* 110* 33*
+0: 9* 40* 58* 26*
+0: 120* 85/4* 60* 45*
+0: 300*
+0: 45*
+0: 4* 28* 19* 37* 22*
+0: 1/100 2/100 2/100 6* 44* 5* 14* 3* 9* 4* 15* 52* 36*
+0: 2/100 2/100 1/100 8* 50/6* 4* 12* 11* 16* 10* 60* 25* 7/100 6/100 8/100
+0: 2/100 3/100 1/100 9* 65* 31* 12* 48* 15* 56* 8 2/100 2/100 1/100
+0: 1/100 1/100 2/100 12 1/100 7* 90* 17* 70* 22* 110* 10 2/100
+0: 2/100 2/100 6/100 8/100 7/100 9/100 5/100 10/100 3/100 2/100
+0: 1/100 1/100 3 12/100 14/90 9/100 11/100 4 8/100 7/100 6
+0: 2/100 2/100 4 3/100 15/60 3/100 18/50 3/100 16/60 5
+0: 1/100 2/100 2/100 8* 28/20* 57/15* 74/12* 35/25* 60/10* 3 2/100 3/100 45/80 7
+0: 2/100 50/90 40/85 7* 66* 82* 39* 48/75 30/90 8
+0: 2/100 1/100 9* 71* 20* 49* 28* 8/100 9/100 6/100 11
+0: 3/100 1/100 5* 130* 24* 68* 31* 5/100 6/100 7/100 4
+0: 6/100 7/100 20 3/100 4/100 11* 54* 46* 92* 37* 12/100 10/100 22 1/100 6
+0: 3/100 1: 10/100 8/100 0: 8* 150* 90* 75* 1: 3/100 14/40 3/100 12/40
+0: 2/100 2/100 14 1: 8* 95* 60* 44* 0: 17 1/100 24 9
+0: 2/100 30 1: 6* 140* 3* 80* 12* 0: 40 3/100 35 8
 """
 
 
 @dataclass
 class Block:
+    """``linked`` is the link density in percent.
+
+    ``level`` falls by two with each element around the block that is named as
+    something beside the article, from 0, and is odd inside an element that is
+    named as an article: 1, or less within one that is beside it.
+    """
+
     text: str
     words: int
     linked: float
-    place: int
+    level: int
 
 
 class BlockReader(HTMLParser):
@@ -126,15 +122,15 @@ class BlockReader(HTMLParser):
         self.links = 0
         self.pieces: list[str] = []
         self.linked: list[str] = []
-        self.place = 0
+        self.level = 0
 
     def close_block(self) -> None:
         words = "".join(self.pieces).split()
         if words:
             linked = len("".join(self.linked).split())
-            self.blocks.append(Block(" ".join(words), len(words), 100 * min(linked / len(words), 1), self.place))
+            self.blocks.append(Block(" ".join(words), len(words), 100 * min(linked / len(words), 1), self.level))
         self.pieces, self.linked = [], []
-        self.place = self.open[-1][1]
+        self.level = self.open[-1][1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -143,21 +139,21 @@ class BlockReader(HTMLParser):
             self.pieces.append("\n")
         if tag in VOID_TAGS:
             return
-        _, place, silent = self.open[-1]
+        _, level, silent = self.open[-1]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         told = set(NAME_WORD.findall(names)) if names and tag in BLOCK_TAGS and tag not in ("html", "body") else set()
         named = told & SIDE_WORDS
-        if place == 1 or tag in ARTICLE_TAGS:
+        if level == 1 or tag in ARTICLE_TAGS:
             named -= {"header"}
-        if named or (tag in SIDE_TAGS and not (tag == "header" and place == 1)):
-            place = -1
-        elif tag in ARTICLE_TAGS or (place == 0 and told & ARTICLE_WORDS):
-            place = 1
+        if named or (tag in SIDE_TAGS and not (tag == "header" and level == 1)):
+            level = -2
+        elif tag in ARTICLE_TAGS or (level == 0 and told & ARTICLE_WORDS):
+            level = 1
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
-        self.open.append((tag, place, silent or hidden or tag in SILENT_TAGS))
+        self.open.append((tag, level, silent or hidden or tag in SILENT_TAGS))
         self.links += tag == "a"
         if tag in BLOCK_TAGS:
-            self.place = place
+            self.level = level
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -171,7 +167,7 @@ class BlockReader(HTMLParser):
                 del self.open[depth:]
                 break
         if tag in BLOCK_TAGS:
-            self.place = self.open[-1][1]
+            self.level = self.open[-1][1]
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
@@ -188,11 +184,19 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """A block's place, then words and link density of the block before, the block and the one after."""
-    own = np.array([(block.words, block.linked) for block in blocks], dtype=float).reshape(-1, 2)
-    around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    return np.hstack([np.array([[block.place] for block in blocks], dtype=float).reshape(-1, 1), around[:-2], own, around[2:]])
+def block_features(blocks: np.ndarray) -> np.ndarray:
+    """What the tree tests, from the level, words and link density of a page's blocks.
+
+    Whether the innermost telling element is an article (1), beside it (-1) or
+    there is none (0); how many words the page has at higher levels outside of
+    links; and words and link density of the block before, the block and the one
+    after.
+    """
+    level, words, linked = blocks.T
+    named = np.where(level % 2 == 1, 1, np.sign(level))
+    above = (level[:, None] < level) @ np.where(linked <= MOSTLY_TEXT, words, 0)
+    around = np.vstack([np.zeros((1, 2)), blocks[:, 1:], np.zeros((1, 2))])
+    return np.column_stack([named, above, around[:-2], around[1:-1], around[2:]])
 
 
 @dataclass
@@ -214,8 +218,8 @@ class Split:
         return result
 
 
-def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Split:
-    """Split where the two sides are purest (Gini index), down to pure leaves or ``depth``."""
+def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = TREE_DEPTH) -> Split:
+    """Split where the two sides are purest (Gini index), down to pure or small leaves or ``depth``."""
     node = Split(labels.mean())
     if depth == 0 or node.share in (0, 1):
         return node
@@ -224,6 +228,8 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Split:
         values = np.unique(rows[:, feature])
         for limit in (values[1:] + values[:-1]) / 2:
             below = rows[:, feature] <= limit
+            if min(below.sum(), (~below).sum()) < LEAF_BLOCKS:
+                continue
             impurity = sum(part.sum() * (1 - part.mean()) for part in (labels[below], labels[~below]))
             if impurity < best - 1e-9:
                 best, node.feature, node.limit = impurity, feature, limit
@@ -233,15 +239,43 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Split:
     return node
 
 
-def content_tree(labelled: str = LABELLED_BLOCKS) -> Split:
-    """The decision tree learnt from a table of labelled blocks."""
-    rows = np.array([line.split() for line in labelled.strip().splitlines()], dtype=float)
-    return grow_tree(rows[:, :-1], rows[:, -1])
+def labelled_blocks(pages: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of all blocks of some labelled pages.
+
+    Each page counts twice, as it is and as it would be without telling elements.
+    """
+    rows, labels = [], []
+    for page in pages.strip().splitlines():
+        level, blocks = 0, []
+        for item in page.split():
+            if item.endswith(":"):
+                level = int(item[:-1])
+                continue
+            words, _, linked = item.rstrip("*").partition("/")
+            blocks.append((level, int(words), int(linked or 0)))
+            labels.append(item.endswith("*"))
+        rows.append(block_features(np.array(blocks, dtype=float)))
+        rows.append(block_features(np.array(blocks, dtype=float) * (0, 1, 1)))
+        labels += labels[-len(blocks) :]
+    return np.vstack(rows), np.array(labels, dtype=float)
+
+
+def content_tree(pages: str = LABELLED_PAGES) -> Split:
+    """The decision tree learnt from labelled pages.
+
+    Its first test is whether a block's innermost telling element is an article,
+    as blocks there can be short; words and links decide on either side.
+    """
+    rows, labels = labelled_blocks(pages)
+    named = rows[:, 0] > 0
+    return Split(labels.mean(), 0, 0.5, grow_tree(rows[~named], labels[~named]), grow_tree(rows[named], labels[named]))
 
 
 def main_text(html: str | None, tree: Split) -> str:
     blocks = read_blocks(html or "")
-    keep = tree.predict(block_features(blocks))
+    if not blocks:
+        return ""
+    keep = tree.predict(block_features(np.array([(block.level, block.words, block.linked) for block in blocks], dtype=float)))
     return "\n\n".join(block.text for block, kept in zip(blocks, keep, strict=True) if kept)
 
 

@@ -247,6 +247,23 @@ def test_page_text(spark):
     assert texts[1] == (article, len(article)) and texts[2] == ("", 0) and 3 in texts
 
 
+def _paragraphs(*sizes):
+    return "".join(f"<p>{' '.join(f'w{size}x{i}' for i in range(size))}</p>" for size in sizes)
+
+
+MENU = "<ul>" + "<li><a href=/>Part of the site</a></li>" * 5 + "</ul>"
+STORY = "<h1>The river rises again</h1>" + _paragraphs(60, 35, 80, 28)
+
+
+@pytest.mark.parametrize(
+    "page", ["{story}", "{menu}{story}{menu}", "{menu}<p>Buy our very good boots for wet days now</p>{story}<p>All rights of this site reserved</p>"]
+)
+def test_pages_without_telling_elements(page):
+    """Words and links alone tell the story from menus, adverts and notices."""
+    text = html_text.main_text(page.format(story=STORY, menu=MENU), html_text.content_tree())
+    assert text == "\n\n".join(block.text for block in html_text.read_blocks(STORY))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (exact_dedup.exact_copies(none), simhash.near_copies(none), packing.pack_documents(none), sharding.shard_documents(none), language_model.score_documents(none)):
