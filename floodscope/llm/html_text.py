@@ -36,6 +36,9 @@ NAME_WORD = re.compile(r"[a-z]+")
 MOSTLY_TEXT = 33  # percent of words in links
 TREE_DEPTH, LEAF_BLOCKS = 7, 5
 
+# Names led by these tell what an element has or lacks, not what it is.
+STATE_WORDS = frozenset("has with no without".split())
+
 # Labelled pages that the tree learns from, one a line, as words of each block,
 # its link density in percent after a slash where it has links, and * where it is
 # main text.  Runs of blocks follow their level (see Block) and a colon.
@@ -140,15 +143,17 @@ class BlockReader(HTMLParser):
         if tag in VOID_TAGS:
             return
         _, level, silent = self.open[-1]
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        told = set(NAME_WORD.findall(names)) if names and tag in BLOCK_TAGS and tag not in ("html", "body") else set()
-        named = told & SIDE_WORDS
-        if level == 1 or tag in ARTICLE_TAGS:
-            named -= {"header"}
-        if named or (tag in SIDE_TAGS and not (tag == "header" and level == 1)):
-            level = -2
-        elif tag in ARTICLE_TAGS or (level == 0 and told & ARTICLE_WORDS):
-            level = 1
+        side, article = tag in SIDE_TAGS, tag in ARTICLE_TAGS
+        if tag in BLOCK_TAGS and tag not in ("html", "body"):
+            for name in " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().split():
+                told = NAME_WORD.findall(name)
+                if told and told[0] not in STATE_WORDS:
+                    side |= not SIDE_WORDS.isdisjoint(told)
+                    article |= SIDE_WORDS.isdisjoint(told) and not ARTICLE_WORDS.isdisjoint(told)
+        if side and not article and not (tag == "header" and level & 1):
+            level = level // 2 * 2 - 2
+        elif article and not side:
+            level |= 1
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
         self.open.append((tag, level, silent or hidden or tag in SILENT_TAGS))
         self.links += tag == "a"

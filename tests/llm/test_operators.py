@@ -264,6 +264,20 @@ def test_pages_without_telling_elements(page):
     assert text == "\n\n".join(block.text for block in html_text.read_blocks(STORY))
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '{menu}<div class="content with-sidebar">{story}</div>', '<article class="post has-comments">{story}</article><div class="comments">{other}</div>',
+        "<form><nav>{menu}</nav>{story}<footer>Rights reserved</footer></form>", '{menu}<div class="layout sidebar-left">{story}</div>',
+        '<form>{menu}<div class="content">{story}</div><div class="cookie">{other}</div></form>',
+    ],
+)
+def test_side_words_around_the_story(page):
+    """An element with the name of something beside the article may still hold it."""
+    text = html_text.main_text(page.format(story=STORY, menu=MENU, other=_paragraphs(40)), html_text.content_tree())
+    assert text == "\n\n".join(block.text for block in html_text.read_blocks(STORY))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (exact_dedup.exact_copies(none), simhash.near_copies(none), packing.pack_documents(none), sharding.shard_documents(none), language_model.score_documents(none)):
