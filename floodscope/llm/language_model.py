@@ -18,7 +18,8 @@ from floodscope.llm.vocabulary import fast_encoder, load_ranks, rank_file
 FOLDS, TEST_FOLD = 7, 2
 LANGUAGES = 7
 FREQUENT_WORDS = 150_000
-PIECE_BYTES = 8
+USUAL_BYTES = 8  # nearly all pieces are no longer
+ROOT = 1
 SMOOTHING = 0.1
 CONCENTRATION = 5000.0
 END = b""
@@ -27,9 +28,9 @@ CELLS_AT_ONCE = 1 << 18
 
 
 @lru_cache(maxsize=2)
-def short_pieces(path: str) -> dict[bytes, int]:
-    """The vocabulary's pieces of up to eight bytes that a lower-case word can hold."""
-    return {p: rank for p, rank in load_ranks(path).items() if len(p) <= PIECE_BYTES and p == p.lower() and p.split() == [p]}
+def word_pieces(path: str) -> dict[bytes, int]:
+    """The vocabulary's pieces that a lower-case word can hold."""
+    return {p: rank for p, rank in load_ranks(path).items() if p == p.lower() and p.split() == [p]}
 
 
 @dataclass(frozen=True)
@@ -46,48 +47,79 @@ class Lattice:
         lengths = np.array([len(word) for word in words])
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            step = max(1, CELLS_AT_ONCE // (PIECE_BYTES * (int(length) + 1)))
+            step = max(1, CELLS_AT_ONCE // (USUAL_BYTES * (int(length) + 1)))
             for part in (rows[i : i + step] for i in range(0, len(rows), step)):
                 text = np.frombuffer(b"".join([words[i] for i in part]), np.uint8).reshape(len(part), length)
-                result[part] = self.forward(self.arcs(text)) + self.ends
+                result[part] = self.forward(*self.arcs(text)) + self.ends
         return result
 
-    def arcs(self, text: np.ndarray) -> np.ndarray:
-        """The piece that ends at each byte, for each piece length; the last row of ``scores`` where none does."""
+    def arcs(self, text: np.ndarray) -> tuple[np.ndarray, dict[int, list[tuple[int, np.ndarray, np.ndarray]]]]:
+        """The pieces that end at each byte of some words.
+
+        First an array with the piece of each usual length, or the last row of
+        ``scores`` where there is none.  Then, for the bytes where longer pieces
+        end, each length with the words and their pieces.
+        """
         rows, length = text.shape
-        found = np.full((length, rows, PIECE_BYTES), len(self.scores) - 1)
-        key = np.zeros((rows, length + 1), dtype=np.uint64)
-        for size, (keys, numbers) in enumerate(piece_keys(self.path), 1):
-            if size > length:
-                break
-            key = (key[:, : length - size + 1] << np.uint64(8)) | text[:, size - 1 :]
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            found[size - 1 :, :, size - 1] = np.where(keys[at] == key, numbers[at], len(self.scores) - 1).T
-        return found
-
-    def forward(self, arcs: np.ndarray) -> np.ndarray:
+        steps, numbers = piece_tree(self.path)
+        found = np.full((length, rows, USUAL_BYTES), len(self.scores) - 1)
+        node = np.full((rows, length + 1), ROOT, dtype=np.int32)
+        for size in range(1, min(USUAL_BYTES, length) + 1):
+            node = steps[node[:, : length - size + 1], text[:, size - 1 :]]
+            found[size - 1 :, :, size - 1] = numbers[node].T
+        longer: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+        row, start = np.nonzero(node) if length > USUAL_BYTES else (np.zeros(0, dtype=int),) * 2
+        node, size = node[row, start], USUAL_BYTES
+        while len(row):
+            size += 1
+            inside = start + size <= length
+            row, start, node = row[inside], start[inside], node[inside]
+            node = steps[node, text[row, start + size - 1]]
+            row, start, node = row[node > 0], start[node > 0], node[node > 0]
+            whole = numbers[node] < len(self.scores) - 1
+            ends = start + size - 1
+            for end in np.unique(ends[whole]).tolist():
+                here = whole & (ends == end)
+                longer.setdefault(end, []).append((size, row[here], numbers[node[here]]))
+        return found, longer
+
+    def forward(self, arcs: np.ndarray, longer: dict[int, list[tuple[int, np.ndarray, np.ndarray]]]) -> np.ndarray:
         """Forward recursion in log space over all byte positions."""
         length, rows, _ = arcs.shape
-        total = np.full((length + PIECE_BYTES, rows, len(self.ends)), -np.inf)
-        total[PIECE_BYTES - 1] = 0
+        total = np.full((length + USUAL_BYTES, rows, len(self.ends)), -np.inf)
+        total[USUAL_BYTES - 1] = 0
         for end in range(length):
             # Piece lengths 1, 2, ... start one, two, ... bytes before.
-            before = total[end : end + PIECE_BYTES][::-1]
+            before = total[end : end + USUAL_BYTES][::-1]
             paths = before + self.scores[arcs[end].T]
             top = paths.max(axis=0)
-            total[end + PIECE_BYTES] = top + np.log(np.exp(paths - top).sum(axis=0))
+            now = top + np.log(np.exp(paths - top).sum(axis=0))
+            for size, row, piece in longer.get(end, ()):
+                now[row] = np.logaddexp(now[row], total[end + USUAL_BYTES - size, row] + self.scores[piece])
+            total[end + USUAL_BYTES] = now
         return total[-1]
 
 
 @lru_cache(maxsize=2)
-def piece_keys(path: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each piece length, the pieces' bytes as sorted numbers, and their rows in the scores."""
-    tables = []
-    numbered = [(piece, number) for number, piece in enumerate(short_pieces(path))]
-    for size in range(1, PIECE_BYTES + 1):
-        keys = sorted((int.from_bytes(piece), number) for piece, number in numbered if len(piece) == size)
-        tables.append((np.array([k for k, _ in keys], dtype=np.uint64), np.array([n for _, n in keys])))
-    return tables
+def piece_tree(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces as a tree of their bytes: the node that each byte leads to from each
+    node, and each node's piece as a row of the scores.
+
+    The tree starts at ``ROOT``; node 0 is where no piece goes on.  Nodes that end
+    no piece have the row after the last piece.
+    """
+    pieces = word_pieces(path)
+    places = {b"": ROOT}
+    for piece in pieces:
+        for size in range(1, len(piece) + 1):
+            places.setdefault(piece[:size], ROOT + len(places))
+    steps = np.zeros((ROOT + len(places), 256), dtype=np.int32)
+    for beginning, place in places.items():
+        if beginning:
+            steps[places[beginning[:-1]], beginning[-1]] = place
+    numbers = np.full(ROOT + len(places), len(pieces))
+    numbers[[places[piece] for piece in pieces]] = np.arange(len(pieces))
+    return steps, numbers
 
 
 def _held_out() -> Column:
@@ -141,7 +173,7 @@ def fit_lattice(words: DataFrame, languages: int, ranks: str) -> Lattice:
 
     # At most one row for each piece of the vocabulary and language reaches the driver.
     sums = words.mapInArrow(split, "piece bigint, place bigint, n bigint").groupBy("piece", "place").agg(F.sum("n").alias("n"))
-    pieces = short_pieces(ranks)
+    pieces = word_pieces(ranks)
     numbers = {rank: number for number, rank in enumerate(pieces.values())}
     counts = np.zeros((len(pieces), languages))
     for row in sums.collect():

@@ -166,16 +166,18 @@ def test_likelihood(docs):
 
 
 def test_spelling_probabilities_sum_over_all_segmentations():
-    pieces = language_model.short_pieces(rank_file())
+    pieces = language_model.word_pieces(rank_file())
     lattice = language_model.Lattice(rank_file(), np.log(np.r_[np.random.default_rng(2).uniform(0.1, 1, len(pieces)), 1e-300])[:, None], np.zeros(1))
 
+    number = {p: i for i, p in enumerate(pieces)}
+
     def paths(word):
-        number = {p: i for i, p in enumerate(pieces)}
         return 1.0 if not word else sum(
             np.exp(lattice.scores[number[word[:n]], 0]) * paths(word[n:]) for n in range(1, len(word) + 1) if word[:n] in number
         )
 
-    for word in (b"a", b"there", "größe".encode()):
+    long = min((p for p in pieces if len(p) > 8), key=lambda piece: (len(piece), piece))
+    for word in (b"a", b"there", "größe".encode(), long, b"a" + long):
         assert np.isclose(lattice.spell([word])[0, 0], np.log(paths(word)))
 
 
