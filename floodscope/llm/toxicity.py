@@ -19,7 +19,6 @@ WORD = re.compile(rb"[a-z\x80-\xff]+(?:'[a-z\x80-\xff]+)*")
 BEGINNINGS = (4, 5, 6)  # bytes
 CACHED_WORDS = 300_000
 TRAINING_ROWS = 20_000
-FEATURES = 256
 REJECT_FROM = 0.5
 
 
@@ -65,7 +64,33 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -500, 500)))
 
 
-def fit_ordinal(features: np.ndarray, grades: np.ndarray, decay: float = 0.01, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Held:
+    """Which features some texts hold, as pairs of a text's and a feature's number."""
+
+    text: np.ndarray
+    feature: np.ndarray
+    texts: int
+    features: int
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its features' weights."""
+        return np.bincount(self.text, weights[self.feature], self.texts)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of its texts' values."""
+        return np.bincount(self.feature, values[self.text], self.features)
+
+    def curvature(self, steps: int = 100) -> float:
+        """The largest eigenvalue of the features' products, by repeated multiplication."""
+        direction, size = np.ones(self.features), 0.0
+        for _ in range(steps):
+            direction = self.sums(self.scores(direction / max(np.linalg.norm(direction), 1e-300)))
+            size = float(np.linalg.norm(direction))
+        return size
+
+
+def fit_ordinal(held: Held, grades: np.ndarray, decay: float = 0.01, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds of a cumulative-link model.
 
     Maximises the likelihood of ``grades`` 0..K less a penalty on the weights, by
@@ -75,13 +100,13 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, decay: float = 0.01, s
     shares = np.array([(grades > k).mean() for k in range(top)]).clip(1e-6, 1 - 1e-6)
     thresholds = np.log(1 / shares - 1)
     free = np.r_[thresholds[:1], np.log(np.maximum(np.diff(thresholds), 1e-3))]
-    weights = np.zeros(features.shape[1])
+    weights = np.zeros(held.features)
     speed_w, speed_t = np.zeros_like(weights), np.zeros_like(free)
-    rate = 2 / (1 + np.linalg.norm(features, 2) ** 2 / rows)  # the steepest curvature bounds the step
+    rate = 2 / (1 + held.curvature() / rows)  # the steepest curvature bounds the step
     index = np.arange(rows)
     for _ in range(steps):
         thresholds = np.cumsum(np.r_[free[:1], np.exp(free[1:])])
-        score = features @ weights
+        score = held.scores(weights)
         above = np.c_[np.ones(rows), 1 / (1 + np.exp(thresholds - score[:, None])), np.zeros(rows)]
         slope = above * (1 - above)
         chance = np.maximum(above[index, grades] - above[index, grades + 1], 1e-12)
@@ -91,13 +116,13 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, decay: float = 0.01, s
         by_threshold[index, grades + 1] += slope[index, grades + 1] / chance
         pull = by_threshold[:, 1:-1].mean(axis=0)
         pull = np.cumsum(pull[::-1])[::-1] * np.r_[1.0, np.exp(free[1:])]
-        speed_w = 0.9 * speed_w + rate * (features.T @ by_score / rows - decay * weights / np.sqrt(rows))
+        speed_w = 0.9 * speed_w + rate * (held.sums(by_score) / rows - decay * weights / np.sqrt(rows))
         speed_t = 0.9 * speed_t + min(rate, 0.2) * pull
         weights, free = weights + speed_w, free + speed_t
     return weights, np.cumsum(np.r_[free[:1], np.exp(free[1:])])
 
 
-def marker_words(texts: DataFrame, limit: int = FEATURES) -> list[bytes]:
+def marker_words(texts: DataFrame) -> list[bytes]:
     """Words and beginnings that toxic rows hold far more often than the others, best first.
 
     ``texts`` has ``text`` (bytes) and ``grade``.  Words are ranked by the
@@ -133,12 +158,12 @@ def marker_words(texts: DataFrame, limit: int = FEATURES) -> list[bytes]:
         F.when(part > 0, part * F.log(part / (rows * share))).otherwise(0.0) for part, share in ((bad, rate), (rows - bad, 1 - rate))
     )
     chance = 2 * np.log(max(counts.count(), 2)) + 2
-    kept = counts.withColumn("ratio", ratio).where((F.col("ratio") > chance) & (bad > rows * rate)).orderBy(F.desc("ratio"), "word").limit(limit)
+    kept = counts.withColumn("ratio", ratio).where((F.col("ratio") > chance) & (bad > rows * rate)).orderBy(F.desc("ratio"), "word")
     return [bytes(row["word"]) for row in kept.select("word").collect()]
 
 
-def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS, features: int = FEATURES) -> SeverityModel:
-    """Fit on at most ``rows`` graded documents and ``features`` words.
+def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS) -> SeverityModel:
+    """Fit on at most ``rows`` graded documents, with every word typical of the toxic ones.
 
     ``grades`` has ``doc_id`` and ``toxic``, 0 for harmless.  Where it tells no
     more than harmless or toxic, toxic documents with two or more of the words
@@ -151,7 +176,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS,
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
     texts = stored(docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id"), "graded_texts")
-    names = marker_words(texts, features)
+    names = marker_words(texts)
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         held = list(map(FeatureFinder(names), batch["text"].to_pylist()))
@@ -161,12 +186,11 @@ def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS,
     grade = np.array([row["grade"] for row in sample], dtype=int)
     if not names or not grade.any():
         return SeverityModel((), np.zeros(0), np.array([np.inf]))
-    held = np.zeros((len(sample), len(names)))
-    for i, row in enumerate(sample):
-        held[i, row["held"]] = 1
+    of_text = [row["held"] for row in sample]
+    held = Held(np.repeat(np.arange(len(sample)), [len(found) for found in of_text]), np.array([*chain.from_iterable(of_text)], dtype=int), len(sample), len(names))
     if grade.max() == 1:
-        stems = np.array([name[: BEGINNINGS[0]] for name in names])
-        grade += (grade == 1) & (sum(held[:, stems == stem].any(axis=1).astype(int) for stem in np.unique(stems)) >= 2)
+        stems = [name[: BEGINNINGS[0]] for name in names]
+        grade += (grade == 1) & np.array([len({stems[i] for i in found}) >= 2 for found in of_text])
     weights, thresholds = fit_ordinal(held, grade)
     return SeverityModel(tuple(names), weights, thresholds)
 

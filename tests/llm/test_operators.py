@@ -157,6 +157,16 @@ def test_severity_on_held_out_rows(spark, docs):
     assert toxicity.without_toxic(docs, grades.limit(0)).count() == len(TEXTS)
 
 
+def test_every_toxic_word_counts(spark):
+    """Also of a large vocabulary, here of made-up words."""
+    letters = np.random.default_rng(4).choice(list("abcdefghijklmnopqrstuvwxyz"), (150, 9))
+    rude = ["".join(word) for word in letters]
+    rows = [(i, f"this text says {rude[i // 2 % 150] if i % 2 else 'hello'} to all") for i in range(6300)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = toxicity.fit_severity(table, table.where("doc_id < 6000").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    assert all(r["toxic"] == r["doc_id"] % 2 for r in toxicity.severity(table.where("doc_id >= 6000"), model).collect())
+
+
 def test_likelihood(docs):
     rows = language_model.score_documents(docs).collect()
     assert len(rows) == len(TEXTS) and all(r["score"] < 0 for r in rows)
