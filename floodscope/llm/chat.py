@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
 from itertools import chain, combinations
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,29 +101,51 @@ def _fingerprints() -> dict[str, Layout]:
 LAYOUT_BY_FINGERPRINT = _fingerprints()
 
 
+def _filled(field: str, schema: T.StructType) -> Column:
+    column = field.partition(".")[0]
+    full = F.size(column) > 0 if isinstance(schema[column].dataType, T.ArrayType) else F.col(column).cast("string") != ""
+    return F.coalesce(full, F.lit(False))
+
+
+def _layout_number(layouts: list[Layout], schema: T.StructType) -> Column:
+    """Which layout a row has: the first with all its fields filled, else the first with any."""
+    filled = [[_filled(field, schema) for field in layout.must] for layout in layouts]
+    whole = [F.when(reduce(and_, fields), number) for number, fields in enumerate(filled)]
+    part = [F.when(reduce(or_, fields), number) for number, fields in enumerate(filled)]
+    return F.coalesce(*whole, *part, F.lit(0))
+
+
 def canonical_turns(chats: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     """Conversations of any known layout as ``conv_id`` and ``turns``, an array of
     (``role``, ``text``).
 
     The fields that a layout knows are hashed, and the hash selects the layout;
-    other columns are ignored.  Layouts with more specific fields come first.
-    Null roles and texts count as empty, and a null ``conv_id`` is a conversation
-    of its own.  Turns with one number are ordered by role and text.  An unknown
-    layout raises ``ValueError``.
+    other columns are ignored.  Where a table has the fields of several layouts,
+    each row takes the one whose fields it fills; of several, the first, as
+    layouts with more specific fields come first.  Null roles and texts count as
+    empty, and a null ``conv_id`` is a conversation of its own.  Turns with one
+    number are ordered by role and text.  An unknown layout raises ``ValueError``.
     """
     paths = field_paths(chats.schema)
-    for layout in LAYOUTS:
-        present = paths & {*layout.must, *layout.may}
-        if LAYOUT_BY_FINGERPRINT.get(fingerprint(present)) is layout:
-            break
-    else:
+    present = {layout.name: paths & {*layout.must, *layout.may} for layout in LAYOUTS}
+    layouts = [layout for layout in LAYOUTS if LAYOUT_BY_FINGERPRINT.get(fingerprint(present[layout.name])) is layout]
+    if not layouts:
         raise ValueError(f"no chat layout has the fields {sorted(paths)}")
-    turns = layout.turns(present).alias("turns")
-    if not layout.by:
-        return chats.select(conv_id, turns)
-    rows = chats.select(conv_id, F.struct(*layout.by, turns[0].alias("turn_text")).alias("row"))
-    ordered = rows.groupBy(conv_id).agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    return ordered.select(conv_id, F.col("rows.turn_text").alias("turns"))
+    turns = [layout.turns(present[layout.name]) for layout in layouts]
+    number = _layout_number(layouts, chats.schema) if len(layouts) > 1 else F.lit(0)
+    parts = []
+    single = [i for i, layout in enumerate(layouts) if not layout.by]
+    if single:
+        rows = chats.where(number.isin(single)) if len(single) < len(layouts) else chats
+        chosen = F.coalesce(*(F.when(number == i, turns[i]) for i in single)) if len(layouts) > 1 else turns[0]
+        parts.append(rows.select(conv_id, chosen.alias("turns")))
+    for i, layout in enumerate(layouts):
+        if layout.by:
+            rows = chats.where(number == i) if len(layouts) > 1 else chats
+            rows = rows.select(conv_id, F.struct(*layout.by, turns[i][0].alias("turn_text")).alias("row"))
+            ordered = rows.groupBy(conv_id).agg(F.sort_array(F.collect_list("row")).alias("rows"))
+            parts.append(ordered.select(conv_id, F.col("rows.turn_text").alias("turns")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def escape(text: Column) -> Column:

@@ -246,6 +246,21 @@ def test_layouts_give_the_same_turns(spark, layout, value):
     assert [tuple(t) for t in row["turns"]] == [("user", "a"), ("assistant", "b")]
 
 
+def test_each_row_has_its_own_layout(spark):
+    """Made-up chats of four layouts in one table."""
+    schema = (
+        "conv_id bigint, messages array<struct<role: string, content: string>>, instruction string, output string,"
+        " prompt string, completion string, response string, turn int, role string, text string"
+    )
+    none = [None] * 9
+    rows = [
+        (1, [("user", "a"), ("assistant", "b")], *none[1:]), (2, None, "a", "b", *none[3:]), (3, [], None, None, "a", "", "b", *none[6:]),
+        (4, *none[:6], 1, "assistant", "b"), (4, *none[:6], 0, "user", "a"),
+    ]
+    found = {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in chat.canonical_turns(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {i: [("user", "a"), ("assistant", "b")] for i in (1, 2, 3, 4)}
+
+
 PAGE = """<html><head><title>T</title><style>p {}</style></head><body><nav><a href=/>Home</a></nav>
 <div id="cookie-notice">We use cookies.</div><div class="content"><h1>A title</h1><p>First &amp; best <b>words</b>
 of it.</p><p>Short.</p></div><div class="comments"><p>A reader says this is a very good text.</p></div>
