@@ -87,7 +87,7 @@ def holds(bits: np.ndarray, bucket: np.ndarray) -> np.ndarray:
     return (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def sampled_buckets(words: Words, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+def sampled_buckets(words: Words, keys: np.ndarray, share: float) -> Iterator[pa.RecordBatch]:
     """How often each filter bucket is hit by the phrases that start at sampled words.
 
     Each word is drawn on its own, so that a phrase which one text repeats all the
@@ -95,7 +95,7 @@ def sampled_buckets(words: Words, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     """
     place = np.arange(len(words.row)) - np.searchsorted(words.row, np.arange(len(keys)))[words.row]
     place = (keys.view(np.uint64)[words.row] + place.astype(np.uint64)) * MIX
-    at = np.flatnonzero((place ^ place >> np.uint64(32)) * MIX < np.uint64(SAMPLE_SHARE * 2**64))
+    at = np.flatnonzero((place ^ place >> np.uint64(32)) * MIX < np.uint64(share * 2**64))
     phrase, found = words.lang_hash[at], [np.zeros(0, np.int32)]
     for size in range(LONGEST):
         inside = words.piece[np.minimum(at + size, len(words.piece) - 1)] == words.piece[at]
@@ -179,7 +179,7 @@ def with_buckets(bits: np.ndarray, rows: DataFrame) -> np.ndarray:
     return bits
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample_share: float = SAMPLE_SHARE) -> DataFrame:
     """Every phrase of up to ``LONGEST`` words with at least ``min_count`` occurrences in
     its language: ``lang``, ``phrase``, ``words`` and its exact ``count``.  The empty
     phrase counts all words of the language.
@@ -198,8 +198,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
         counts = rows.groupBy("lang", "phrase", "words", "bucket", "proposed").agg(F.sum("count").alias("count"))
         return stored(counts.where((F.col("count") >= min_count) | (F.col("words") == 0)), "phrase_counts"), shared
 
-    sample = map_words(docs, sampled_buckets, "bucket int, count bigint").groupBy("bucket").agg(F.sum("count").alias("count"))
-    least = max(1, int(min_count * SAMPLE_SHARE * SAMPLE_CAUTION))
+    sample = map_words(docs, lambda words, keys: sampled_buckets(words, keys, sample_share), "bucket int, count bigint")
+    sample = sample.groupBy("bucket").agg(F.sum("count").alias("count"))
+    least = max(1, int(min_count * sample_share * SAMPLE_CAUTION))
     bits = with_buckets(np.zeros(2**FILTER_BITS // 8, np.uint8), sample.where(F.col("count") >= least))
     found, shared = count(bits, None)
     phrases = found
@@ -218,7 +219,13 @@ def _score(a: Column, n: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", F.lit(1000).cast("decimal(38,0)") * a * n, left * right)
 
 
-def collocations(docs: DataFrame, min_count: int = MIN_COUNT, covered_percent: int = COVERED_PERCENT, best: int = BEST) -> DataFrame:
+def collocations(
+    docs: DataFrame,
+    min_count: int = MIN_COUNT,
+    covered_percent: int = COVERED_PERCENT,
+    best: int = BEST,
+    sample_share: float = SAMPLE_SHARE,
+) -> DataFrame:
     """The ``best`` phrases of each language whose words belong together.
 
     A to Z count as lower case.  Texts fall into pieces at ``. , ; : ! ?`` and line
@@ -232,7 +239,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, covered_percent: i
     Null texts count as empty, a null ``lang`` as ``und``.  Repeated rows count each.
     An empty table gives no rows, other columns are ignored.
     """
-    known = frequent_phrases(docs, min_count)
+    known = frequent_phrases(docs, min_count, sample_share)
     phrases = known.where("words > 1").withColumnRenamed("count", "a")
 
     # The two parts of each cut look up their counts.  Single words are asked for most,

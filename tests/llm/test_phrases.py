@@ -53,11 +53,10 @@ def made_up_rows():
 def test_equals_plain_counting(spark, monkeypatch, min_count, covered, best, share):
     """With a small sample hardly anything is proposed, so that further passes must find it."""
     passes = []
-    monkeypatch.setattr(phrases, "SAMPLE_SHARE", share)
     monkeypatch.setattr(phrases, "with_buckets", lambda bits, rows, own=phrases.with_buckets: passes.append(1) or own(bits, rows))
     rows = made_up_rows()
     docs = spark.createDataFrame([(*row, "p", "k", "c") for row in rows], COLUMNS)
-    found = phrases.collocations(docs.repartition(3), min_count, covered, best).collect()
+    found = phrases.collocations(docs.repartition(3), min_count, covered, best, share).collect()
     assert sorted(map(tuple, found)) == plainly(rows, min_count, covered, best)
     assert (len(passes) > 1) == (share < 0.5)
 
