@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 from floodscope.llm.frames import map_batches, table, text_bytes
 
 WORD_FILE = "word_bpe_49k.json"
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 200_000
+WORDS_AT_ONCE = 50_000
+LATIN_END = "\u0250"
 SHIFT = 20
 GAP = (1 << SHIFT) - 1  # stands between two words
 GONE = GAP - 1  # a symbol that its left neighbour has taken in
@@ -124,13 +126,14 @@ class WordTokenizer:
         self.cut = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.bytes_of = {ord(c): b for b, c in enumerate(byte_characters())}
         self.chunks: dict[str, bytes] = {}
-        names = {**model["vocab"], **{token["content"]: token["id"] for token in rules["added_tokens"]}}
-        self.tokens = pa.array([f"{name} ".encode() for name in sorted(names, key=names.get)], pa.large_binary())
 
     def words(self, text: str) -> list[bytes]:
         """The words of a text without special tokens, in normal form, as UTF-8."""
+        lower = text.lower()
+        if lower.isalpha() and max(lower) < LATIN_END:  # one word, in normal form already
+            return [lower.encode()]
         if text.isascii():
-            return [word.encode() for word in self.pattern.findall(text.lower())]
+            return [word.encode() for word in self.pattern.findall(lower)]
         parts = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return [part.translate(self.bytes_of).encode("latin-1") for part, _ in parts]
 
@@ -150,13 +153,15 @@ class WordTokenizer:
         """
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
-        split = [text.split(" ") for text in texts]
-        new = {chunk: self.parts(chunk) for chunk in {c for chunks in split for c in chunks} - self.chunks.keys()}
+        new = {chunk: self.parts(chunk) for chunk in {c for text in texts for c in text.split(" ")} - self.chunks.keys()}
         words = list({part for parts in new.values() for part in parts if isinstance(part, bytes)})
-        ids = dict(zip(words, self.index.encode(words), strict=True)) | self.special
+        ids = dict(self.special)
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            ids.update(zip(some, self.index.encode(some), strict=True))
         for chunk, parts in new.items():
             self.chunks[chunk] = b"".join([ids[part] for part in parts])
-        return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
+        return [b"".join(map(self.chunks.__getitem__, text.split(" "))) for text in texts]
 
 
 @lru_cache(maxsize=2)
@@ -164,6 +169,15 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+@lru_cache(maxsize=2)
+def token_table(path: str) -> pa.Array:
+    """Each token as text with a space behind it, by id."""
+    with open(path, encoding="utf-8") as file:
+        rules = json.load(file)
+    names = {**rules["model"]["vocab"], **{token["content"]: token["id"] for token in rules["added_tokens"]}}
+    return pa.array([f"{name} ".encode() for name in sorted(names, key=names.get)], pa.large_binary())
+
+
 def encode_words(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Token ids of each whole text: ``doc_id`` and ``ids``, packed as little-endian
     32-bit integers (``numpy.frombuffer(ids, "<u4")``).
@@ -190,7 +204,7 @@ def decode_words(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = batch["ids"].to_pylist()
-        tokens = word_tokenizer(path).tokens.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        tokens = token_table(path).take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
         _, ends, data = tokens.buffers()  # all tokens of the batch, a space behind each
         ends = np.frombuffer(ends, "<i8")[np.cumsum([0, *(len(row) // 4 for row in ids)])].tolist()
         data = memoryview(data or b"")
