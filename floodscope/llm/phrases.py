@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ SAMPLE_SHARE = 1 / 8
 SAMPLE_CAUTION = 0.25  # share of the expected count that proposes a phrase
 FILTER_BITS = 27
 BITMAP_BITS = 32_768  # of one value of Spark's bitmap_construct_agg
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 4_000_000
 COPIES_OF_WORDS = 16
 
 LETTER, SPACE, BREAK = range(3)
@@ -35,7 +36,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-COUNT_SCHEMA = "lang string, phrase string, words int, bucket int, proposed boolean, count bigint"
+COUNT_SCHEMA = "phrase string, border bigint, count bigint"
 
 
 class Words:
@@ -108,46 +109,47 @@ def sampled_buckets(words: Words, keys: np.ndarray, share: float) -> Iterator[pa
 
 
 def border_counts(words: Words, proposed: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Exact counts of all phrases whose first and last words but one are ``proposed``:
-    proposed phrases and their negative border.  What was counted with the filter
-    ``before`` is left out.  A phrase of no words stands for all words of a language."""
-    total = np.bincount(words.lang, minlength=len(words.langs))
+    """Counts of all phrases whose first and last words but one are ``proposed``.
+
+    Those that are proposed themselves come as text behind their language and a tab.
+    The others, the negative border, are many and nearly all rare, so their hash
+    stands for them.  What was counted with the filter ``before`` is left out.  A
+    language with no phrase behind it counts all its words.
+    """
+
+    def rows(phrases: pa.Array, border: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        phrases = pa.concat_arrays([phrases.cast(pa.string()), pa.nulls(len(border), pa.string())])
+        border = pa.concat_arrays([pa.nulls(len(phrases) - len(border), pa.int64()), pa.array(border.view(np.int64))])
+        return pa.RecordBatch.from_arrays([phrases, border, pa.array(counts, pa.int64())], names=["phrase", "border", "count"])
+
+    size = len(words.id)
     if before is None:
-        size = len(total)
-        columns = [words.langs, pa.array([""] * size), pa.array([0] * size, pa.int32()), pa.array([0] * size, pa.int32()), pa.array([True] * size)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(total)], names=["lang", "phrase", "words", "bucket", "proposed", "count"])
-    places, ids, phrase = np.arange(len(words.id)), np.zeros(len(words.id), np.int64), words.lang_hash.copy()
-    counted = np.full(len(words.id), before is not None)
-    for size in range(1, LONGEST + 1):
-        last = places + size - 1
+        totals = np.bincount(words.lang, minlength=len(words.langs))
+        yield rows(pc.binary_join_element_wise(words.langs, "", "\t"), np.zeros(0, np.uint64), totals)
+    places, ids, phrase = np.arange(size), np.zeros(size, np.int64), words.lang_hash.copy()
+    counted = np.full(size, before is not None)
+    for length in range(1, LONGEST + 1):
+        last = places + length - 1
         ids[places], distinct = pd.factorize(ids[places] * words.ids + words.id[last])
         phrase[places] = (phrase[places] ^ words.hash[last]) * MIX
         example = np.zeros(len(distinct), np.int64)
         example[ids[places]] = places
-        bucket = buckets(phrase[example])
-        member = holds(proposed, bucket)
-        new = np.flatnonzero(~counted[example])
-        yield pa.RecordBatch.from_arrays(
-            [
-                words.langs.take(pa.array(words.lang[example[new]])),
-                words.phrases(example[new], size),
-                pa.array(np.full(len(new), size, np.int32)),
-                pa.array(bucket[new]),
-                pa.array(member[new]),
-                pa.array(np.bincount(ids[places], minlength=len(distinct))[new]),
-            ],
-            names=["lang", "phrase", "words", "bucket", "proposed", "count"],
-        )
-        inside = np.zeros(len(words.id) + 1, bool)
-        inside[places] = member[ids[places]]
-        if before is not None:
-            was = np.zeros(len(inside), bool)
-            was[places] = holds(before, bucket)[ids[places]]
+        counts = np.bincount(ids[places], minlength=len(distinct))
+        member = holds(proposed, buckets(phrase[example]))
+        was = member if before is None else holds(before, buckets(phrase[example]))
+        text = np.flatnonzero(member & ~(counted[example] & was))
+        border = np.flatnonzero(~member & ~counted[example])
+        langs = words.langs.take(pa.array(words.lang[example[text]]))
+        phrases = pc.binary_join_element_wise(langs, words.phrases(example[text], length), "\t")
+        yield rows(phrases, phrase[example[border]], np.concatenate([counts[text], counts[border]]))
+
+        inside, known = np.zeros(size + 1, bool), np.zeros(size + 1, bool)
+        inside[places], known[places] = member[ids[places]], was[ids[places]]
         places = np.flatnonzero(inside[:-1] & inside[1:])
-        if size == 1:
+        if length == 1:
             places = places[words.piece[places] == words.piece[places + 1]]
         if before is not None:
-            counted[places] = was[places] & was[places + 1]
+            counted[places] = known[places] & known[places + 1]
 
 
 def map_words(docs: DataFrame, function, schema: str) -> DataFrame:
@@ -184,33 +186,41 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample_share:
     its language: ``lang``, ``phrase``, ``words`` and its exact ``count``.  The empty
     phrase counts all words of the language.
 
-    The phrases at a sample of all words are proposed.  One pass over all texts counts these and
-    their negative border: phrases not proposed whose parts are.  If some of the border
-    turn out frequent, they are added and a further pass counts the border that they
-    open, until none is missed.  Proposals are kept as a filter of fixed size.  A phrase
-    that it takes in by mistake costs a count; no frequent phrase is lost.
+    The phrases at a sample of all words are proposed.  One pass over all texts counts
+    these and their negative border: phrases not proposed whose parts are.  If some of
+    the border turn out frequent, they are proposed too, and a further pass counts them
+    and the border that they open, until none is missed.  Proposals are kept as a filter
+    of fixed size.  A phrase that it takes in by mistake costs a count; no frequent
+    phrase is lost.
     """
     spark = docs.sparkSession
 
     def count(proposed: np.ndarray, before: Broadcast | None) -> tuple[DataFrame, Broadcast]:
         shared = spark.sparkContext.broadcast(proposed)
         rows = map_words(docs, lambda words, _: border_counts(words, shared.value, before and before.value), COUNT_SCHEMA)
-        counts = rows.groupBy("lang", "phrase", "words", "bucket", "proposed").agg(F.sum("count").alias("count"))
-        return stored(counts.where((F.col("count") >= min_count) | (F.col("words") == 0)), "phrase_counts"), shared
+        counts = rows.groupBy("phrase", "border").agg(F.sum("count").alias("count"))
+        return stored(counts.where((F.col("count") >= min_count) | F.endswith("phrase", F.lit("\t"))), "phrase_counts"), shared
 
     sample = map_words(docs, lambda words, keys: sampled_buckets(words, keys, sample_share), "bucket int, count bigint")
     sample = sample.groupBy("bucket").agg(F.sum("count").alias("count"))
     least = max(1, int(min_count * sample_share * SAMPLE_CAUTION))
-    bits = with_buckets(np.zeros(2**FILTER_BITS // 8, np.uint8), sample.where(F.col("count") >= least))
-    found, shared = count(bits, None)
-    phrases = found
+    bits, shared = with_buckets(np.zeros(2**FILTER_BITS // 8, np.uint8), sample.where(F.col("count") >= least)), None
+    passes = []
     while True:
-        missed = found.where(~F.col("proposed") & (F.col("words") < LONGEST))
+        found, shared = count(bits, shared)
+        passes.append(found.where("phrase is not null"))
+        missed = found.where("phrase is null").select(F.shiftrightunsigned("border", 64 - FILTER_BITS).cast("int").alias("bucket"))
         if missed.isEmpty():
-            return phrases.select("lang", "phrase", "words", "count")
+            break
         bits = with_buckets(bits, missed)
-        found, shared = count(bits, shared)
-        phrases = phrases.unionByName(found)
+    phrase = F.substring_index("phrase", "\t", -1)
+    spaces = F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit("")))
+    return reduce(DataFrame.unionByName, passes).select(
+        F.expr("left(phrase, length(phrase) - length(substring_index(phrase, '\t', -1)) - 1)").alias("lang"),
+        phrase.alias("phrase"),
+        F.when(phrase == "", 0).otherwise(spaces + 1).alias("words"),
+        "count",
+    )
 
 
 def _score(a: Column, n: Column, left: Column, right: Column) -> Column:
