@@ -24,6 +24,7 @@ BEST = 2000
 SAMPLE_SHARE = 1 / 8
 SAMPLE_CAUTION = 0.25  # share of the expected count that proposes a phrase
 FILTER_BITS = 27
+BORDER_BITS = 40  # of the hash that stands for a phrase of the border
 BITMAP_BITS = 32_768  # of one value of Spark's bitmap_construct_agg
 CHUNK_BYTES = 4_000_000
 COPIES_OF_WORDS = 16
@@ -113,7 +114,7 @@ def border_counts(words: Words, proposed: np.ndarray, before: np.ndarray | None)
 
     Those that are proposed themselves come as text behind their language and a tab.
     The others, the negative border, are many and nearly all rare, so their hash
-    stands for them.  What was counted with the filter ``before`` is left out.  A
+    stands for them; two that share one are at worst proposed needlessly.  What was counted with the filter ``before`` is left out.  A
     language with no phrase behind it counts all its words.
     """
 
@@ -141,7 +142,7 @@ def border_counts(words: Words, proposed: np.ndarray, before: np.ndarray | None)
         border = np.flatnonzero(~member & ~counted[example])
         langs = words.langs.take(pa.array(words.lang[example[text]]))
         phrases = pc.binary_join_element_wise(langs, words.phrases(example[text], length), "\t")
-        yield rows(phrases, phrase[example[border]], np.concatenate([counts[text], counts[border]]))
+        yield rows(phrases, phrase[example[border]] >> np.uint64(64 - BORDER_BITS), np.concatenate([counts[text], counts[border]]))
 
         inside, known = np.zeros(size + 1, bool), np.zeros(size + 1, bool)
         inside[places], known[places] = member[ids[places]], was[ids[places]]
@@ -209,7 +210,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample_share:
     while True:
         found, shared = count(bits, shared)
         passes.append(found.where("phrase is not null"))
-        missed = found.where("phrase is null").select(F.shiftrightunsigned("border", 64 - FILTER_BITS).cast("int").alias("bucket"))
+        missed = found.where("phrase is null").select(F.shiftright("border", BORDER_BITS - FILTER_BITS).cast("int").alias("bucket"))
         if missed.isEmpty():
             break
         bits = with_buckets(bits, missed)
