@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodscope.functions.parsing import parse_timestamp, strip_outer
-from floodscope.operators.clean import EVENT, SNAPSHOT, parsed_checks, required_for
+from floodscope.operators.clean import EVENT, SNAPSHOT, parsed_checks, require_columns, required_for
+from floodscope.schema import OBSERVATION_REQUIRED
 
 _BAD = ("bad_date", "bad_province", "bad_rainfall", "bad_water_level", "bad_temperature", "bad_humidity", "bad_flag")
 _RULE = {
@@ -114,3 +115,25 @@ def province_variants(raw: DataFrame, centroids: DataFrame) -> DataFrame:
     return matched.select(
         "raw_value", "province", "rows", (strip_outer("raw_value") == F.col("province")).alias("kept")
     )
+
+
+COPIES_AT_ONCE = 10_000
+
+
+def identified_lines(raw: DataFrame) -> DataFrame:
+    """The seven feed columns of each line with an ``obs_id`` for feeds that carry none.
+
+    The id is a digest of the seven values and a running number among identical
+    lines, so it doesn't depend on how lines are ordered or split into files.
+    Identical lines are counted, which Spark combines before the shuffle, and then
+    written out again from their count: no task has to sort or number them.
+    """
+    lines = require_columns(raw).select(*OBSERVATION_REQUIRED)
+    counted = lines.groupBy(*OBSERVATION_REQUIRED).agg(F.count(F.lit(1)).alias("_copies"))
+    block = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE))).alias("_first")
+    blocks = counted.select(*OBSERVATION_REQUIRED, "_copies", block)
+    last = F.least("_copies", F.col("_first") + COPIES_AT_ONCE)
+    number = F.explode(F.sequence(F.col("_first") + 1, last)).alias("_number")
+    digest = F.sha2(F.to_json(F.struct(*OBSERVATION_REQUIRED), {"ignoreNullFields": "false"}), 256)
+    rows = blocks.select(*OBSERVATION_REQUIRED, digest.alias("_digest"), "_copies", "_first", number)
+    return rows.select(F.concat_ws("-", "_digest", "_number").alias("obs_id"), *OBSERVATION_REQUIRED)

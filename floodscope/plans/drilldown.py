@@ -167,14 +167,12 @@ def hourly_selection_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_markers_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Markers for every scored reading, written partitioned by event_date;
-    returns the stored table."""
+    """Markers for every scored reading, written partitioned by event_date to
+    ``output_dir``, which must not exist yet; returns the stored table."""
     scored = inputs.scored(spark, data_dir)
     markers = ev.event_markers(scored, extra=["obs_id", "event_date"])
     path = output_dir or run_folder(spark, "event_markers")
-    markers.hint("rebalance", "event_date").sortWithinPartitions("event_date", "province").write.mode(
-        "overwrite"
-    ).partitionBy("event_date").parquet(path)
+    inputs.write_parts(markers, path, "event_date")
     cols = ["obs_id", "event_date", *ev.MARKER_COLUMNS]
     return spark.read.parquet(path).select(*cols)
 

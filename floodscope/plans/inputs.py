@@ -87,18 +87,21 @@ def resolve_as_of(value: dt.datetime | str | Column | None, default: Column) ->
     return default if value is None else as_instant(value)
 
 
+def write_parts(df: DataFrame, path: str, partition_by: str) -> None:
+    """Write ``df`` to a new folder with one sub-folder per value of a column; large
+    values are spread over several tasks and small ones share one."""
+    df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, "province").write.partitionBy(partition_by).parquet(path)
+
+
 def materialise(spark: SparkSession, key: tuple, name: str, build, partition_by: str | None = None) -> DataFrame:
     """Write ``build()`` once per session under the work folder and read it back."""
     path = _MATERIALISED.get(key)
     if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
         path = run_folder(spark, name)
-        df = build()
-        writer = df.hint("rebalance", partition_by) if partition_by else df
         if partition_by:
-            writer = writer.sortWithinPartitions(partition_by, "province")
-            writer.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+            write_parts(build(), path, partition_by)
         else:
-            writer.write.mode("overwrite").parquet(path)
+            build().write.parquet(path)
         _MATERIALISED[key] = path
     return spark.read.parquet(path)
 

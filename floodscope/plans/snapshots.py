@@ -23,7 +23,7 @@ from floodscope.plans import sqlparts as _sql
 from floodscope.schema import DEFAULT_MIN_SAMPLES, SNAPSHOT_COLUMNS
 from floodscope.session import run_folder
 from floodscope.sources.geojson import write_snapshot_file
-from floodscope.sources.history import HistoryTarget, append_history, ensure_history, read_history
+from floodscope.sources.history import NEW_HISTORY, HistoryTarget, append_history, ensure_history, read_history
 from floodscope.sources.tables import path_exists, read_table
 
 DEFAULT_DATASET = "observations.parquet"
@@ -196,15 +196,16 @@ def publish_snapshot(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    target: HistoryTarget | None = None,
+    target: HistoryTarget | None = NEW_HISTORY,
     strict: bool = False,
     **params,
 ) -> DataFrame:
-    """Publish the folder's scheduled run.  Without explicit sinks the file
-    and a new history table go to a fresh folder under the work folder."""
+    """Publish the folder's scheduled run.  By default the file and a new history
+    table go to a new folder under the work folder; a ``target`` of None disables
+    the history, which a strict run does not allow."""
     folder = run_folder(spark, "publish")
     output_dir = output_dir or f"{folder}/output"
-    target = target or HistoryTarget(path=f"{folder}/history")
+    target = target and target.within(folder)
     return publish(
         spark, inputs.observations(spark, data_dir), inputs.centroids(spark, data_dir), output_dir, target, strict=strict, **params
     )
@@ -223,13 +224,14 @@ def write_geojson_snapshot(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def append_snapshot_history(
-    spark: SparkSession, data_dir: str, target: HistoryTarget | None = None, **params
+    spark: SparkSession, data_dir: str, target: HistoryTarget | None = NEW_HISTORY, **params
 ) -> DataFrame:
     """Append the scheduled run's snapshot to a history table, creating it
-    when absent; one row with rows_inserted."""
-    target = target or HistoryTarget(path=f"{run_folder(spark, 'history')}/flood_risk_events")
-    snapshot = risk_snapshot(spark, data_dir, **params)
-    n = append_history(snapshot, target)
+    when absent; one row with rows_inserted.  By default that is a new table.
+    Without a target nothing is computed or opened and no row inserted."""
+    n = 0
+    if target is not None:
+        n = append_history(risk_snapshot(spark, data_dir, **params), target.within(run_folder(spark, "history")))
     return spark.createDataFrame([(n,)], "rows_inserted bigint")
 
 
@@ -288,7 +290,9 @@ def backfill(
 
     pending.select("request_id").coalesce(1).write.mode("append").parquet(started_path)
     append_history(to_append.select(*SNAPSHOT_COLUMNS), target)
-    per_request = to_append.groupBy("request_id").agg(F.count(F.lit(1)).alias("appended"))
+    # Also those of a request that an earlier run appended but did not list.
+    present = rows.join(pending.select("request_id"), "request_id", "left_semi")
+    per_request = present.groupBy("request_id").agg(F.count(F.lit(1)).alias("appended"))
     finished = pending.join(per_request, "request_id", "left").select(
         "request_id", "status", F.coalesce("appended", F.lit(0)).cast("long").alias("rows_appended"), F.current_timestamp().alias("finished_at")
     )
@@ -298,11 +302,13 @@ def backfill(
     return rows.select("request_id", *SNAPSHOT_COLUMNS)
 
 
-def backfill_snapshots(spark: SparkSession, data_dir: str, target: HistoryTarget | None = None, ledger_path: str | None = None) -> DataFrame:
-    """Backfill the folder's run requests into a history table.  Without an
-    explicit target a new table and ledger go under the work folder."""
+def backfill_snapshots(
+    spark: SparkSession, data_dir: str, target: HistoryTarget = NEW_HISTORY, ledger_path: str | None = None
+) -> DataFrame:
+    """Backfill the folder's run requests into a history table.  By default a
+    new table and ledger go under the work folder."""
     folder = run_folder(spark, "backfill")
-    target = target or HistoryTarget(path=f"{folder}/history")
+    target = target.within(folder)
     ledger_path = ledger_path or f"{folder}/ledger"
     return backfill(
         spark,

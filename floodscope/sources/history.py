@@ -28,17 +28,20 @@ _SQL_TYPES = {
 @dataclass(frozen=True)
 class HistoryTarget:
     """Where snapshots are appended: exactly one of ``path``, ``table`` (with
-    ``jdbc_url`` for a JDBC table)."""
+    ``jdbc_url`` for a JDBC table).  Jobs take None for no target, and
+    ``NEW_HISTORY`` for a new Parquet table in the run's own folder."""
 
     path: str | None = None
     table: str | None = None
     jdbc_url: str | None = None
     jdbc_properties: dict = field(default_factory=dict)
 
-    def describe(self) -> str:
-        if self.path:
-            return self.path
-        return f"{self.jdbc_url}#{self.table}" if self.jdbc_url else str(self.table)
+    def within(self, folder: str) -> HistoryTarget:
+        """This target, or a table in ``folder`` if it names none."""
+        return self if self.path or self.table else HistoryTarget(path=f"{folder}/history")
+
+
+NEW_HISTORY = HistoryTarget()
 
 
 def snapshot_ddl() -> str:
