@@ -341,16 +341,30 @@ def sample_key(seed: int = DEFAULT_SEED) -> Column:
 
 SAMPLE_ORDER = ("obs_id", "ingested_at", "source_file", "date")
 
+BUCKETS_PER_HALVING = 4
+LAST_BUCKET = 255
+
+
+def sample_bucket(key: Column) -> Column:
+    """The bucket of a hash in [0, 1): higher numbers hold smaller hashes, and each
+    bucket is about a sixth as wide as all that lies below its upper edge."""
+    return F.least(F.coalesce(F.floor(-BUCKETS_PER_HALVING * F.log2(key)), F.lit(LAST_BUCKET)), F.lit(LAST_BUCKET)).cast("int")
+
 
 def sample_events(selected: DataFrame, max_points: int = DEFAULT_MAX_POINTS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(max_points, rows) rows, drawn by a keyed hash order.
 
-    The draw depends only on the data and the seed, never on partitioning.
-    Spark plans ``orderBy(...).limit(n)`` as a top-n per task followed by a
-    merge of at most n rows per task.
+    The draw depends only on the data and the seed, never on partitioning.  Counts per
+    hash bucket show in which one the cap is reached, so that hardly more than
+    ``max_points`` rows are left to be sorted in one place, however many there are.
     """
-    order = [sample_key(seed)] + [F.col(c) for c in SAMPLE_ORDER if c in selected.columns]
-    return selected.orderBy(*order).limit(int(max_points))
+    rows = selected.withColumn("_u", sample_key(seed)).withColumn("_bucket", sample_bucket(F.col("_u")))
+    counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"))
+    nearer = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = counts.withColumn("_taken", F.coalesce(F.sum("n").over(nearer), F.lit(0))).where(F.col("_taken") < int(max_points))
+    near = rows.where(F.col("_bucket") >= needed.select(F.min("_bucket")).scalar())
+    order = ["_u", *(c for c in SAMPLE_ORDER if c in selected.columns)]
+    return near.orderBy(*order).limit(int(max_points)).drop("_u", "_bucket")
 
 
 # ---------------------------------------------------------------- markers

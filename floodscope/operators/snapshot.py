@@ -256,6 +256,16 @@ def per_file_snapshots(
     return score_snapshot(stats, centroids, ["source_file"], min_samples, as_of, F.col("source_file"))
 
 
+def requested_bounds(requests: DataFrame) -> DataFrame:
+    """Adds the window that each run request asks for; a null bound means the default
+    eight-day window of as_of's UTC date."""
+    start, end = default_window(F.col("as_of"))
+    both = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    return requests.withColumns(
+        {"requested_start": F.when(both, F.col("start_date")).otherwise(start), "requested_end": F.when(both, F.col("end_date")).otherwise(end)}
+    )
+
+
 def request_windows(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Effective window of every run request.
 
@@ -264,14 +274,7 @@ def request_windows(requests: DataFrame, daily: DataFrame) -> DataFrame:
     date.  Adds requested/effective bounds, ``rows``, ``fallback`` and
     ``status`` (``reversed`` requests get no effective window).
     """
-    d_start, d_end = default_window(F.col("as_of"))
-    both = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-    req = requests.withColumns(
-        {
-            "requested_start": F.when(both, F.col("start_date")).otherwise(d_start),
-            "requested_end": F.when(both, F.col("end_date")).otherwise(d_end),
-        }
-    ).withColumn("reversed", F.col("requested_start") > F.col("requested_end"))
+    req = requested_bounds(requests).withColumn("reversed", F.col("requested_start") > F.col("requested_end"))
     totals = daily.groupBy("date").agg(F.sum("n").alias("n"))
     latest = totals.select(F.max("date")).scalar()
     valid = req.where(~F.col("reversed"))
@@ -315,3 +318,52 @@ def request_snapshots(windows: DataFrame, daily: DataFrame, centroids: DataFrame
         F.col("as_of").cast("timestamp"),
         F.col("source_dataset"),
     )
+
+
+def arrival_step(arrived: Column, times: Sequence[str]) -> Column:
+    """How many of the sorted ``times``, ISO texts in UTC, lie before an arrival.
+
+    Written as nested comparisons that halve the list, so it stays in generated code."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(arrived <= as_instant(times[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(times))
+
+
+def snapshots_as_known(requests: DataFrame, steps: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Snapshot rows of every run request over only the lines it could know, keyed by
+    request_id.
+
+    ``steps`` holds daily partial sums per ``step``, as from ``arrival_step``; a request
+    knows those up to its own ``step``.  Each request finds its own latest data when its
+    window is empty, and normalises only its own provinces.
+    """
+    asked = requested_bounds(requests).where("requested_start <= requested_end")
+    newest = requests.select(F.max("step")).scalar()
+    known = steps.where(F.col("step") <= newest).withColumn("step", F.explode(F.sequence("step", newest)))
+    rows = known.join(asked, "step")
+    every = Window.partitionBy("request_id")
+    asked_for = F.col("date").between(F.col("requested_start"), F.col("requested_end"))
+    rows = rows.withColumns({"_asked": asked_for, "_any": F.max(asked_for).over(every), "_latest": F.max("date").over(every)})
+    recent = F.col("date") >= F.date_sub("_latest", FALLBACK_WINDOW_DAYS - 1)
+    inside = rows.where(F.when(F.col("_any"), F.col("_asked")).otherwise(recent))
+    stats = stats_from_daily(inside, ["request_id", "province"]).join(requests.select("request_id", "min_samples", "as_of", "source_dataset"), "request_id")
+    return score_snapshot(stats, centroids, ["request_id"], F.col("min_samples"), F.col("as_of"), F.col("source_dataset"))
+
+
+def restated_snapshots(requests: DataFrame, steps: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Every run request's scores as they stood at its ``as_of`` beside those over all
+    lines known now, both added up from the same daily ``steps``."""
+    then = snapshots_as_known(requests, steps, centroids)
+    now = request_snapshots(request_windows(requests, steps), steps, centroids)
+    figures = {"sample_count": "samples", "flood_rate": "flood_rate", "risk_score": "risk_score"}
+    versions = [
+        rows.select("request_id", "province", *(F.col(column).alias(f"{name}_{version}") for column, name in figures.items()))
+        for version, rows in (("then", then), ("now", now))
+    ]
+    columns = (f"{name}_{version}" for name in figures.values() for version in ("then", "now"))
+    return versions[0].join(versions[1], ["request_id", "province"], "full").select("request_id", "province", *columns)

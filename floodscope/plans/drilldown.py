@@ -8,11 +8,13 @@ provinces, all hours, 15,000 plotted points, seed 42.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floodscope.operators import events as ev
 from floodscope.operators import requests as rq
@@ -111,15 +113,20 @@ class Drilldown:
 
 def drilldown(
     scored: DataFrame, day=None, province: str | None = None, hours: Sequence[int] = (),
-    max_points: int = DEFAULT_MAX_POINTS, seed: int = DEFAULT_SEED,
+    max_points: int = DEFAULT_MAX_POINTS, seed: int = DEFAULT_SEED, keep: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> Drilldown:
     """The whole view: ranking, facets, counts, KPIs, labels and the capped
     marker layer with its centre.  Summaries use the full selection; only
-    the markers use the sample."""
-    d = ev.selection_day(scored, day)
+    the markers use the sample.
+
+    ``keep`` stores a table under a name and returns it as read back.  With it, the
+    summary and the markers, from which most other tables derive, are computed once.
+    """
+    keep = keep or (lambda df, name: df)
+    d = F.lit(scored.agg(F.max("event_date")).first()[0]).cast("date") if day is None else ev.selection_day(scored, day)
     selected = scored.where(ev.selection_filter(scored, d, province, hours))
-    summary = ev.selection_summary(selected, d)
-    markers = ev.event_markers(ev.sample_events(selected, max_points, seed))
+    summary = keep(ev.selection_summary(selected, d), "summary")
+    markers = keep(ev.event_markers(ev.sample_events(selected, max_points, seed)), "markers")
     return Drilldown(
         ranking=ev.rank_rows(summary),
         facets=ev.event_facets(scored),
@@ -137,8 +144,55 @@ def event_drilldown(
 ) -> DataFrame:
     """Store all tables of the drill-down in ``output_dir`` (default: a new run
     folder), each under its name in ``Drilldown``, and return the ranking."""
-    view = drilldown(inputs.scored(spark, data_dir, seed), day, province, hours, max_points, seed)
-    return inputs.store_view(spark, view, output_dir or run_folder(spark, "drilldown")).select(*RANKING_COLUMNS)
+    folder = output_dir or run_folder(spark, "drilldown")
+    view = drilldown(inputs.scored(spark, data_dir, seed), day, province, hours, max_points, seed, inputs.keep_in(spark, folder))
+    return inputs.store_view(spark, view, folder).select(*RANKING_COLUMNS)
+
+
+SIDE_TABLE_SCHEMA = (
+    "side_table string, position int, name string, value double, province string, risk_score double, risk_label string, "
+    "flood_label string, rainfall_mm double, water_level_m double, event_time_label string, lon double, lat double, "
+    "radius_m int, alpha int, border int, r int, g int, b int"
+)
+
+
+def side_tables(view: Drilldown) -> DataFrame:
+    """All that a drill-down page shows beside its ranking, as one table.
+
+    ``side_table`` names the kind of row: ``day``, ``province`` and ``hour`` are the
+    filter choices in order, ``count`` and ``kpi`` the figures by name, ``label`` the
+    labelled provinces by rank, ``marker`` the plotted readings and ``centre`` their
+    mean position.  Columns that a kind doesn't have are null.
+    """
+    choices = [
+        view.facets.select(F.lit(kind).alias("side_table"), F.posexplode(column).alias("position", "name")).withColumn("position", F.col("position") + 1)
+        for kind, column in (("day", "days"), ("province", "provinces"), ("hour", "hours"))
+    ]
+    figures = [
+        table.select(F.lit(kind).alias("side_table"), F.inline(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in table.columns))))
+        for kind, table in (("count", view.counts), ("kpi", view.kpis))
+    ]
+    labels = view.top_risk.select(
+        F.lit("label").alias("side_table"), F.col("rank").alias("position"), F.col("label").alias("name"), F.col("risk_score").alias("value"),
+        "lon", "lat", "r", "g", "b",
+    )
+    markers = view.markers.select(F.lit("marker").alias("side_table"), "*")
+    centre = view.center.select(F.lit("centre").alias("side_table"), "lon", "lat")
+    kinds = {field.name: field.dataType for field in T.StructType.fromDDL(SIDE_TABLE_SCHEMA)}
+    parts = [
+        part.select(*(F.col(name).cast(kind).alias(name) if name in part.columns else F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()))
+        for part in (*choices, *figures, labels, markers, centre)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def event_drilldown_side_tables(
+    spark: SparkSession, data_dir: str, day=None, province: str | None = None, hours: Sequence[int] = (),
+    max_points: int = DEFAULT_MAX_POINTS, seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Everything that a drill-down page shows beside its ranking, in one result."""
+    keep = inputs.keep_in(spark, run_folder(spark, "side_tables"))
+    return side_tables(drilldown(inputs.scored(spark, data_dir, seed), day, province, hours, max_points, seed, keep))
 
 
 # ------------------------------------------------------------ precomputed
@@ -321,3 +375,21 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, province, risk_score, {_sql.ri
   CASE WHEN risk_score IS NOT NULL THEN province || ' (' || {_sql.risk_label('risk_score')} || ')' END AS label,
   lon, lat, {_RGB['r']} AS r, {_RGB['g']} AS g, {_RGB['b']} AS b
 FROM r WHERE rank <= 5"""
+_FIGURES = " ".join(
+    f"UNION ALL SELECT '{kind}', NULL, '{name}', {name}::DOUBLE FROM {kind}s"
+    for kind, names in (("count", ("rows_on_day", "rows_selected", "rows_shown")), ("kpi", ("provinces", "average_risk", "high_risk")))
+    for name in names
+)
+EVENT_DRILLDOWN_SIDE_TABLES_SQL = f"""WITH facets AS ({EVENT_FACETS_SQL}), counts AS ({SELECTION_COUNTS_SQL}), kpis AS ({SELECTION_KPIS_SQL}),
+labels AS ({TOP_RISK_SQL}), markers AS ({EVENT_MARKERS_SQL}),
+named AS (
+  SELECT 'day' AS side_table, unnest(range(1, len(days) + 1)) AS position, strftime(unnest(days), '%Y-%m-%d') AS name, NULL::DOUBLE AS value FROM facets
+  UNION ALL SELECT 'province', unnest(range(1, len(provinces) + 1)), unnest(provinces), NULL FROM facets
+  UNION ALL SELECT 'hour', unnest(range(1, len(hours) + 1)), CAST(unnest(hours) AS VARCHAR), NULL FROM facets
+  {_FIGURES}),
+rows AS (
+  SELECT * FROM named
+  UNION ALL BY NAME SELECT 'label' AS side_table, rank AS position, label AS name, risk_score AS value, lon, lat, r, g, b FROM labels
+  UNION ALL BY NAME SELECT 'marker' AS side_table, * FROM markers
+  UNION ALL BY NAME SELECT 'centre' AS side_table, avg(lon) AS lon, avg(lat) AS lat FROM markers)
+SELECT {", ".join(column.split(" ")[0] for column in SIDE_TABLE_SCHEMA.split(", "))} FROM rows"""

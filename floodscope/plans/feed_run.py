@@ -66,5 +66,7 @@ def run_csv_feed(
     mapped = mapped_events(clean_observations(lines, EVENT), centroids)
     inputs.write_parts(score_events(mapped, seed), f"{folder}/scored", "event_date")
     scored = spark.read.parquet(f"{folder}/scored")
-    ranking = inputs.store_view(spark, drilldown(scored, seed=seed, **(selection or {})), f"{folder}/drilldown")
-    return FeedRun(scored.withColumnRenamed("obs_id", "row_id").select(*FEED_SCORED_COLUMNS), summary, ranking, f"{folder}/drilldown")
+    view_dir = f"{folder}/drilldown"
+    view = drilldown(scored, seed=seed, keep=inputs.keep_in(spark, view_dir), **(selection or {}))
+    ranking = inputs.store_view(spark, view, view_dir)
+    return FeedRun(scored.withColumnRenamed("obs_id", "row_id").select(*FEED_SCORED_COLUMNS), summary, ranking, view_dir)

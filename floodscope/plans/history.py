@@ -7,6 +7,7 @@ history table, so the views show the state as of the latest run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +53,19 @@ class CurrentRisk:
     center: DataFrame
 
 
-def current_risk_view(history: DataFrame, as_of, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> CurrentRisk:
+def current_risk_view(
+    history: DataFrame, as_of, lookback_days: int = DEFAULT_LOOKBACK_DAYS, keep: Callable[[DataFrame, str], DataFrame] | None = None
+) -> CurrentRisk:
     """Validate, take each province's latest row within the lookback, rank,
-    and derive the headline figures and the map layer."""
+    and derive the headline figures and the map layer.
+
+    With ``keep``, which stores a table under a name and returns it as read back,
+    the history is read once for all of them."""
     missing = missing_columns(history, CURRENT_RISK_REQUIRED)
     if missing:
         raise MissingColumnsError(missing, "snapshot history")
-    latest = hist.latest_per_province(hist.within_lookback(history, as_of, lookback_days))
+    keep = keep or (lambda df, name: df)
+    latest = keep(hist.latest_per_province(hist.within_lookback(history, as_of, lookback_days)), "latest")
     markers = hist.province_markers(latest)
     return CurrentRisk(
         ranking=hist.rank_provinces(latest),
@@ -68,8 +75,8 @@ def current_risk_view(history: DataFrame, as_of, lookback_days: int = DEFAULT_LO
     )
 
 
-def _current(spark, data_dir, as_of, lookback_days):
-    return current_risk_view(inputs.history(spark, data_dir), _as_of(spark, data_dir, as_of), lookback_days)
+def _current(spark, data_dir, as_of, lookback_days, keep=None):
+    return current_risk_view(inputs.history(spark, data_dir), _as_of(spark, data_dir, as_of), lookback_days, keep)
 
 
 def current_risk(
@@ -77,8 +84,9 @@ def current_risk(
 ) -> DataFrame:
     """Store all tables of the current state in ``output_dir`` (default: a new run
     folder), each under its name in ``CurrentRisk``, and return the ranking."""
-    view = _current(spark, data_dir, as_of, lookback_days)
-    return inputs.store_view(spark, view, output_dir or run_folder(spark, "current_risk"))
+    folder = output_dir or run_folder(spark, "current_risk")
+    view = _current(spark, data_dir, as_of, lookback_days, inputs.keep_in(spark, folder))
+    return inputs.store_view(spark, view, folder)
 
 
 def current_risk_kpis(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:

@@ -9,6 +9,7 @@ the tables in the work folder, which also cuts their lineage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,9 +119,22 @@ def scored(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Data
     return materialise(spark, key, "scored_events", build, partition_by="event_date").select(*SCORED_COLUMNS)
 
 
+def keep_in(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that stores a table in ``folder`` under a name and reads it back, so
+    that what is derived from it doesn't compute it again."""
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    return keep
+
+
 def store_view(spark: SparkSession, view, folder: str) -> DataFrame:
     """Store each table of a view, a dataclass of DataFrames, in ``folder`` under its
-    field's name, and return the stored ranking.  The tables must not exist yet."""
+    field's name, and return the stored ranking.  Tables that the view has stored there
+    already are left as they are."""
     for field in fields(view):
-        getattr(view, field.name).write.parquet(f"{folder}/{field.name}")
+        if not path_exists(spark, f"{folder}/{field.name}"):
+            getattr(view, field.name).write.parquet(f"{folder}/{field.name}")
     return spark.read.parquet(f"{folder}/ranking").orderBy("rank")

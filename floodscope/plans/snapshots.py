@@ -9,6 +9,7 @@ required, and the dataset is named after the feed table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from floodscope.functions.timeutil import fetch_instant
+from floodscope.functions.timeutil import fetch_instant, iso_utc_text, ntz_as_utc
 from floodscope.operators import snapshot as snap
 from floodscope.plans import inputs
 from floodscope.plans import sqlparts as _sql
+from floodscope.plans.history import current_risk_view
 from floodscope.schema import DEFAULT_MIN_SAMPLES, SNAPSHOT_COLUMNS
 from floodscope.session import run_folder
 from floodscope.sources.geojson import write_snapshot_file
@@ -320,6 +322,40 @@ def backfill_snapshots(
     )
 
 
+def restated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested run as it stood at run time beside the same run over the feed as it is now.
+
+    One pass over the readings sums them per province, day and the number of run
+    times before their arrival; both versions are added up from these sums.
+    """
+    requests = read_table(spark, data_dir, "run_requests").withColumn("as_of", F.col("as_of").cast("timestamp"))
+    times = sorted(row[0] for row in requests.select(iso_utc_text("as_of")).distinct().collect())
+
+    def steps() -> DataFrame:
+        lines = inputs.clean(spark, data_dir).withColumn("step", snap.arrival_step(ntz_as_utc("ingested_at"), times))
+        return snap.daily_stats(lines, ("step", "province", "date"))
+
+    key = ("steps", inputs.table_version(spark, data_dir, "observations", "run_requests"))
+    stored = inputs.materialise(spark, key, "daily_steps", steps)
+    requests = requests.withColumn("step", snap.arrival_step(F.col("as_of"), times))
+    return snap.restated_snapshots(requests, stored, inputs.centroids(spark, data_dir))
+
+
+def publish_and_monitor(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append the snapshots of all run requests to a history table of the session's
+    catalog, read it back by name and rank the provinces by their current risk.
+
+    ``table`` (``namespace.name``) is created when absent, by default under a new name.
+    Every call appends all runs again, which leaves the ranking as it is.
+    """
+    target = HistoryTarget(table=table or f"floodscope.risk_history_{uuid.uuid4().hex[:12]}")
+    requests = read_table(spark, data_dir, "run_requests")
+    ledger = f"{run_folder(spark, 'publish_and_monitor')}/ledger"
+    backfill(spark, inputs.observations(spark, data_dir), inputs.centroids(spark, data_dir), requests, target, ledger)
+    newest = fetch_instant(requests.agg(F.max("as_of").alias("as_of")), F.col("as_of"))
+    return current_risk_view(read_history(spark, target), newest).ranking
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 # The scheduled run over a folder: as_of is the newest arrival (taken as
 # UTC), the requested window the eight days ending on its date, 300 samples.
@@ -441,3 +477,27 @@ pstats0 AS ({_stats_from("members", ["request_id"])}),
 pstats AS (SELECT p.*, e.min_samples AS _min, e.as_of AS _as_of, e.source_dataset AS _src FROM pstats0 p JOIN eff e USING (request_id)),
 {_score_sql("pstats", ["request_id"], "_min", "n._as_of", "n._src")}"""
 APPEND_SNAPSHOT_HISTORY_SQL = f"""WITH snap AS ({RISK_SNAPSHOT_SQL}) SELECT count(*) AS rows_inserted FROM snap"""
+
+# Each version of a request: the daily figures of the lines it knows, its own window and fallback.
+_RESTATED = f"""{_sql.CLEAN_SNAPSHOT},
+asked AS (
+  SELECT request_id, min_samples, as_of,
+    CASE WHEN start_date IS NOT NULL AND end_date IS NOT NULL THEN start_date ELSE CAST(timezone('UTC', as_of) AS DATE) - 7 END AS rs,
+    CASE WHEN start_date IS NOT NULL AND end_date IS NOT NULL THEN end_date ELSE CAST(timezone('UTC', as_of) AS DATE) END AS re
+  FROM run_requests),
+known AS (
+  SELECT v.version, a.*, c.* FROM asked a CROSS JOIN (VALUES ('then'), ('now')) v(version)
+  JOIN clean c ON rs <= re AND (v.version = 'now' OR c.ingested_at <= timezone('UTC', a.as_of))),
+spans AS (
+  SELECT version, request_id, max(date) AS latest, count(*) FILTER (WHERE date BETWEEN rs AND re) AS n_in FROM known GROUP BY ALL),
+rstats AS (
+  SELECT k.version, k.request_id, k.province, any_value(k.min_samples) AS _min, count(*) AS sample_count, sum(is_flood)::BIGINT AS flood_events,
+    avg(rainfall_mm) AS rainfall_mm_mean, avg(water_level_m) AS water_level_m_mean, avg(temperature_c) AS temperature_c_mean,
+    avg(humidity_percent) AS humidity_percent_mean, min(date) AS event_start, max(date) AS event_end
+  FROM known k JOIN spans s USING (version, request_id)
+  WHERE CASE WHEN n_in > 0 THEN date BETWEEN rs AND re ELSE date >= latest - 6 END GROUP BY k.version, k.request_id, k.province)"""
+RESTATED_SNAPSHOTS_SQL = f"""WITH scores AS (
+  WITH {_RESTATED}, {_score_sql("rstats", ["version", "request_id"], "_min", "NULL", "NULL")})
+SELECT request_id, province, t.sample_count AS samples_then, n.sample_count AS samples_now, t.flood_rate AS flood_rate_then,
+  n.flood_rate AS flood_rate_now, t.risk_score AS risk_score_then, n.risk_score AS risk_score_now
+FROM (SELECT * FROM scores WHERE version = 'then') t FULL JOIN (SELECT * FROM scores WHERE version = 'now') n USING (request_id, province)"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from floodscope.plans import drilldown, history, reports, snapshots
+from floodscope.plans import drilldown, history, outlook, reports, snapshots
 
 CASES = [
     (reports.clean_snapshot_observations, reports.CLEAN_SNAPSHOT_OBSERVATIONS_SQL),
@@ -19,8 +19,12 @@ CASES = [
     (snapshots.window_or_latest, snapshots.WINDOW_OR_LATEST_SQL),
     (snapshots.province_stats, snapshots.PROVINCE_STATS_SQL),
     (snapshots.monthly_risk_snapshots, snapshots.MONTHLY_RISK_SNAPSHOTS_SQL),
+    (snapshots.restated_snapshots, snapshots.RESTATED_SNAPSHOTS_SQL),
+    (outlook.water_level_lead_lag, outlook.WATER_LEVEL_LEAD_LAG_SQL),
+    (outlook.risk_ranking_backtest, outlook.RISK_RANKING_BACKTEST_SQL),
     (drilldown.scored_events, drilldown.SCORED_EVENTS_SQL),
     (drilldown.event_drilldown, drilldown.EVENT_DRILLDOWN_SQL),
+    (drilldown.event_drilldown_side_tables, drilldown.EVENT_DRILLDOWN_SIDE_TABLES_SQL),
     (drilldown.request_counts, drilldown.REQUEST_COUNTS_SQL),
     (drilldown.request_top_risk, drilldown.REQUEST_TOP_RISK_SQL),
     (history.current_risk, history.CURRENT_RISK_SQL),
