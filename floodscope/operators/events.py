@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from floodscope.functions.randomness import clamp, keyed_normal_pair, keyed_uniform
@@ -84,27 +84,19 @@ def normalization_bounds(mapped: DataFrame) -> DataFrame:
     return out.withColumn("degenerate", degenerate)
 
 
-def score_events(mapped: DataFrame, seed: int = DEFAULT_SEED, bounds: DataFrame | None = None) -> DataFrame:
+def score_events(mapped: DataFrame, seed: int = DEFAULT_SEED, bounds: Row | None = None) -> DataFrame:
     """Event risk score, jittered map position and time parts for each row.
 
-    Measures are normalised over ``mapped`` itself, or over the population
-    described by ``bounds`` (one row of ``<measure>_min``/``<measure>_max``
-    columns) when it is given, as a stream does for rows already stored.
+    Measures are normalised over ``mapped`` itself, or with ``bounds``, a row of
+    ``wide_bounds``.  Given that, scoring is a projection without any aggregate, so
+    readings can be stored as parsed and scored whenever they are read: a new extreme
+    changes the bounds and no stored row.
     """
     if bounds is None:
         scored = minmax_columns(mapped, NORMALISED, empty_is_zero=True)
     else:
-        scored = mapped.withColumns(
-            {
-                f"{m}_n": scaled(
-                    F.col(m),
-                    bounds.select(f"{m}_min").scalar(),
-                    bounds.select(f"{m}_max").scalar(),
-                    empty_is_zero=True,
-                )
-                for m in NORMALISED
-            }
-        )
+        edges = {m: (F.lit(bounds[f"{m}_min"]).cast("double"), F.lit(bounds[f"{m}_max"]).cast("double")) for m in NORMALISED}
+        scored = mapped.withColumns({f"{m}_n": scaled(F.col(m), low, high, empty_is_zero=True) for m, (low, high) in edges.items()})
     weights = dict(EVENT_WEIGHTS)
     names = {m: f"{m}_n" for m in NORMALISED}
     zx, zy = keyed_normal_pair("obs_id", seed)
@@ -113,14 +105,14 @@ def score_events(mapped: DataFrame, seed: int = DEFAULT_SEED, bounds: DataFrame
             "lon": clamp(F.col("lon_center") + F.lit(JITTER_SIGMA_LON) * zx, *LON_BOUNDS),
             "lat": clamp(F.col("lat_center") + F.lit(JITTER_SIGMA_LAT) * zy, *LAT_BOUNDS),
             "event_risk_score": clip01(weighted_sum(weights, names)),
-            "event_date": F.to_date("date"),
+            # A stored day stays as it is, so that filters on it select files.
+            "event_date": F.col("event_date") if "event_date" in mapped.columns else F.to_date("date"),
             "event_hour": F.hour("date"),
             "event_time_label": F.date_format("date", "yyyy-MM-dd HH:mm"),
         }
     )
-    return out.select(
-        *mapped.columns, "lon", "lat", "event_risk_score", "event_date", "event_hour", "event_time_label"
-    )
+    given = [c for c in mapped.columns if c != "event_date"]
+    return out.select(*given, "lon", "lat", "event_risk_score", "event_date", "event_hour", "event_time_label")
 
 
 SCORED_COLUMNS = (

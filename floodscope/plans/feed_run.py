@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from floodscope.functions.parsing import parse_timestamp
 from floodscope.functions.timeutil import fetch_instant, ntz_as_utc
 from floodscope.operators.clean import EVENT, clean_observations
-from floodscope.operators.events import SCORED_COLUMNS, mapped_events, score_events
+from floodscope.operators.events import SCORED_COLUMNS, mapped_events
 from floodscope.operators.feed import identified_lines
 from floodscope.plans import inputs
 from floodscope.plans.drilldown import drilldown
@@ -64,8 +64,7 @@ def run_csv_feed(
     summary = publish(spark, lines, centroids, output_dir or f"{folder}/output", target, as_of=as_of, **options)
 
     mapped = mapped_events(clean_observations(lines, EVENT), centroids)
-    inputs.write_parts(score_events(mapped, seed), f"{folder}/scored", "event_date")
-    scored = spark.read.parquet(f"{folder}/scored")
+    scored = inputs.scored_on_read(mapped, f"{folder}/mapped", seed)
     view_dir = f"{folder}/drilldown"
     view = drilldown(scored, seed=seed, keep=inputs.keep_in(spark, view_dir), **(selection or {}))
     ranking = inputs.store_view(spark, view, view_dir)

@@ -161,7 +161,7 @@ def geojson_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_geojson_into_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge file-only snapshots into the history table and return it.
+    """Merge file-only snapshots into the history table and return it, one copy of each row.
 
     A ``target`` that exists is the history: it gains the rows that it lacks
     and loses none, so rows appended between two merges stay.  A new one
@@ -174,7 +174,7 @@ def merge_geojson_into_history(spark: SparkSession, data_dir: str, target: str |
         lacking.write.mode("append").parquet(path)
     else:
         hist.merge_into_history(inputs.history(spark, data_dir), files).write.parquet(path)
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS).distinct()
 
 
 def export_history_geojson_per_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from floodscope.functions.timeutil import as_instant, ntz_as_utc
 from floodscope.operators.clean import EVENT, SNAPSHOT, clean_observations, require_columns
-from floodscope.operators.events import SCORED_COLUMNS, mapped_events, score_events
+from floodscope.operators.events import SCORED_COLUMNS, mapped_events, score_events, wide_bounds
 from floodscope.operators.snapshot import daily_stats
 from floodscope.schema import DEFAULT_SEED
 from floodscope.session import run_folder, table_path
@@ -107,16 +107,29 @@ def materialise(spark: SparkSession, key: tuple, name: str, build, partition_by:
     return spark.read.parquet(path)
 
 
+def scored_on_read(mapped: DataFrame, path: str, seed: int) -> DataFrame:
+    """Store mapped readings in ``path``, one folder per day, and return them scored
+    against their own extremes."""
+    write_parts(mapped.withColumn("event_date", F.to_date("date")), path, "event_date")
+    stored = mapped.sparkSession.read.parquet(path)
+    return score_events(stored, seed, wide_bounds(stored).first())
+
+
 def scored(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Scored readings of the folder, stored partitioned by event_date so a
-    day's drill-down reads only that day's files."""
+    """Scored readings of the folder.
+
+    The feed is parsed once per version of the tables and stored by event_date, so a
+    day's drill-down reads only that day's files.  Scores are computed on read, from
+    stored extremes.
+    """
+    version = table_version(spark, data_dir, "observations", "centroids")
 
     def build() -> DataFrame:
-        # Read twice: once narrowly for the bounds, once to score.
-        return score_events(mapped_events(clean(spark, data_dir, EVENT), centroids(spark, data_dir)), seed)
+        return mapped_events(clean(spark, data_dir, EVENT), centroids(spark, data_dir)).withColumn("event_date", F.to_date("date"))
 
-    key = ("scored", table_version(spark, data_dir, "observations", "centroids"), seed)
-    return materialise(spark, key, "scored_events", build, partition_by="event_date").select(*SCORED_COLUMNS)
+    stored = materialise(spark, ("mapped", version), "mapped_events", build, partition_by="event_date")
+    bounds = materialise(spark, ("bounds", version), "event_bounds", lambda: wide_bounds(stored))
+    return score_events(stored, seed, bounds.first()).select(*SCORED_COLUMNS)
 
 
 def keep_in(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floodscope.operators import clean as cl
@@ -31,10 +33,11 @@ def clean_event_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rejected raw lines with a reason, written to a quarantine table."""
+    """Rejected raw lines with a reason, written to a folder of their own below
+    ``output_dir`` (default: a new run folder), beside those of earlier runs."""
     rejected = cl.quarantine_rejected(inputs.observations(spark, data_dir), SNAPSHOT)
-    path = output_dir or run_folder(spark, "quarantine")
-    rejected.write.mode("overwrite").parquet(path)
+    path = f"{output_dir or run_folder(spark, 'quarantine')}/{uuid.uuid4().hex[:12]}"
+    rejected.write.parquet(path)
     return spark.read.parquet(path)
 
 

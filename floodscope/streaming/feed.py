@@ -227,43 +227,24 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def stream_scored_events(spark: SparkSession, data_dir: str, root: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep event scores over everything received.  A batch whose minima or
-    maxima move the bounds rescores the stored rows; otherwise only the new
-    rows are scored."""
+    """Keep event scores over everything received.
+
+    Each batch adds its parsed readings and their extremes.  Scores are computed on
+    read from the extremes of all batches, so one that moves them revises every
+    score and rewrites nothing."""
     path, schema, stream = _source(spark, data_dir, "observations")
     centroids = read_table(spark, data_dir, "centroids")
     paths = StreamPaths(root or run_folder(spark, "stream_scored"))
-    base_out, bounds_out, scored_out = paths.output("base"), paths.output("bounds"), paths.output("scored")
+    mapped_out, bounds_out = paths.output("mapped"), paths.output("bounds")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mapped = ev.mapped_events(clean_observations(batch, EVENT), centroids).persist()
-        _write_batch(mapped, base_out, batch_id)
-        _write_batch(ev.wide_bounds(mapped), bounds_out, batch_id)
-        every = spark.read.parquet(bounds_out)
-        before = every.where(F.col("batch_id") < batch_id)
-        agg = {c: (F.min(c) if c.endswith("_min") else F.max(c)) for c in every.columns if c != "batch_id"}
-        now = every.agg(*[f.alias(c) for c, f in agg.items()]).first()
-        was = before.agg(*[f.alias(c) for c, f in agg.items()]).first()
-        bounds_df = spark.createDataFrame([now.asDict()], every.drop("batch_id").schema)
-        if was is None or was.asDict() != now.asDict():
-            everything = spark.read.parquet(base_out).where(F.col("batch_id") <= batch_id)
-            staged = f"{scored_out}_v{batch_id}"
-            ev.score_events(everything, seed, bounds_df).write.mode("overwrite").partitionBy("batch_id").parquet(staged)
-            _swap(spark, staged, scored_out)
-        else:
-            _write_batch(ev.score_events(mapped, seed, bounds_df), scored_out, batch_id)
-        mapped.unpersist()
+        _write_batch(ev.mapped_events(clean_observations(batch, EVENT), centroids), mapped_out, batch_id)
+        _write_batch(ev.wide_bounds(spark.read.parquet(f"{mapped_out}/batch_id={batch_id}")), bounds_out, batch_id)
 
     _run(stream, handle, paths)
-    return read_batches(spark, scored_out).select(*ev.SCORED_COLUMNS)
-
-
-def _swap(spark: SparkSession, staged: str, target: str) -> None:
-    from floodscope.sources.tables import move_path, remove_own_folder
-
-    if path_exists(spark, target):
-        remove_own_folder(spark, target)
-    move_path(spark, staged, target, replace=False)
+    every = read_batches(spark, bounds_out)
+    extremes = every.agg(*((F.min if c.endswith("_min") else F.max)(c).alias(c) for c in every.columns)).first()
+    return ev.score_events(read_batches(spark, mapped_out), seed, extremes).select(*ev.SCORED_COLUMNS)
 
 
 # ------------------------------------------------------------ current risk

@@ -124,3 +124,22 @@ def test_nothing_may_follow_a_geojson_document(spark):
     good = '{"type": "FeatureCollection", "features": []}'
     rows = spark.createDataFrame([(0, good), (1, good + "}"), (2, good + good)], "n int, content string")
     assert [r["parses"] for r in parse_files(rows).orderBy("n").collect()] == [True, False, False]
+
+
+def test_exports_leave_other_files_alone(spark, data_root, tmp_path):
+    kept = tmp_path / "flood_risk_2024-01-01_2024-01-08.geojson"
+    kept.write_text("made up")
+    folder = f"{data_root}/sf0.001"
+    runs = [history.export_history_geojson_per_run(spark, folder, str(tmp_path)).count() for _ in range(2)]
+    rejected = [reports.quarantine_rejected_readings(spark, folder, str(tmp_path)).count() for _ in range(2)]
+    assert kept.read_text() == "made up" and runs[0] == runs[1] and rejected[0] == rejected[1] > 0
+    files = [path for path in tmp_path.glob("export-*/run=*/*") if path.name.startswith("part-")]
+    assert len(files) == 2 * runs[0]
+
+
+def test_merging_returns_one_copy_of_repeated_rows(spark, data_root):
+    folder, target = f"{data_root}/sf0.001", run_folder(spark, "repeated")
+    rows = spark.read.parquet(f"{folder}/snapshot_history.parquet").select(*SNAPSHOT_COLUMNS)
+    rows.unionByName(rows).write.parquet(target)
+    merged = history.merge_geojson_into_history(spark, folder, target)
+    assert merged.count() == merged.distinct().count() and rows.exceptAll(merged).distinct().join(merged, "province", "left_anti").isEmpty()

@@ -1,4 +1,6 @@
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -63,8 +65,8 @@ def test_scored_stream_rescores_when_bounds_move(spark, tmp_path):
     # Made-up second delivery with a new extreme rainfall, which moves every score.
     second = [(1000, "2024-01-02 05:00:00", "Nan", "999", "3", "25", "60", "0", "feed_2.csv", dt.datetime(2024, 1, 2, 23), None)]
     spark.createDataFrame(first, RAW_SCHEMA).coalesce(1).write.parquet(f"{data}/observations.parquet")
-    streams.stream_scored_events(spark, str(data), root=root)
-    before = {r["obs_id"]: r["event_risk_score"] for r in streams.read_batches(spark, f"{root}/scored").collect()}
+    before = {r["obs_id"]: r["event_risk_score"] for r in streams.stream_scored_events(spark, str(data), root=root).collect()}
+    stored = {file: os.stat(file).st_mtime_ns for file in glob.glob(f"{root}/*/batch_id=*/*.parquet")}
     spark.createDataFrame(second, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{data}/observations.parquet")
     # The appended part file is a new arrival for the restarted stream.
     out = streams.stream_scored_events(spark, str(data), root=root)
@@ -76,3 +78,5 @@ def test_scored_stream_rescores_when_bounds_move(spark, tmp_path):
     assert all(abs((after[k] or 0) - (want[k] or 0)) < 1e-12 for k in want)
     changed = [k for k in before if before[k] is not None and abs(before[k] - after[k]) > 1e-9]
     assert changed
+    # Every score was revised, and no stored file was written again.
+    assert stored and all(os.stat(file).st_mtime_ns == written for file, written in stored.items())
