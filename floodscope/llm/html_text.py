@@ -22,6 +22,21 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 SILENT_TAGS = frozenset(
     "script style noscript template head title svg math iframe object canvas audio video select button textarea".split()
 )
+# Elements whose end tag may be left out, with the start tags that end them then.
+ROW_GROUPS = frozenset("tbody tfoot thead".split())
+IMPLIED_ENDS = {
+    "p": BLOCK_TAGS - {"option"},
+    "li": {"li"},
+    "dt": {"dd", "dt"},
+    "dd": {"dd", "dt"},
+    "td": {"td", "th", "tr"} | ROW_GROUPS,
+    "th": {"td", "th", "tr"} | ROW_GROUPS,
+    "tr": {"tr"} | ROW_GROUPS,
+    "caption": {"tr"} | ROW_GROUPS,
+    "option": {"optgroup", "option"},
+    "optgroup": {"optgroup"},
+} | dict.fromkeys(ROW_GROUPS, ROW_GROUPS)
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 SIDE_TAGS = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "header"))
 # Words in a class, id or role that name something beside the article.
@@ -135,9 +150,15 @@ class BlockReader(HTMLParser):
         self.pieces, self.linked = [], []
         self.level = self.open[-1][1]
 
+    def imply_ends(self, tag: str) -> None:
+        """Close the elements that end where ``tag`` starts, even without an end tag."""
+        while (last := self.open[-1][0]) and (tag not in HEAD_TAGS if last == "head" else tag in IMPLIED_ENDS.get(last, ())):
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.close_block()
+        self.imply_ends(tag)
         if tag == "br":
             self.pieces.append("\n")
         if tag in VOID_TAGS:
@@ -175,6 +196,9 @@ class BlockReader(HTMLParser):
             self.level = self.open[-1][1]
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.imply_ends("")
+            self.level = self.open[-1][1]
         if not self.open[-1][2]:
             self.pieces.append(data)
             if self.links:
@@ -199,7 +223,9 @@ def block_features(blocks: np.ndarray) -> np.ndarray:
     """
     level, words, linked = blocks.T
     named = np.where(level % 2 == 1, 1, np.sign(level))
-    above = (level[:, None] < level) @ np.where(linked <= MOSTLY_TEXT, words, 0)
+    _, step = np.unique(level, return_inverse=True)
+    total = np.bincount(step, np.where(linked <= MOSTLY_TEXT, words, 0))
+    above = (total[::-1].cumsum()[::-1] - total)[step]
     around = np.vstack([np.zeros((1, 2)), blocks[:, 1:], np.zeros((1, 2))])
     return np.column_stack([named, above, around[:-2], around[1:-1], around[2:]])
 

@@ -305,6 +305,28 @@ def test_side_words_around_the_story(page):
     assert text == "\n\n".join(block.text for block in html_text.read_blocks(STORY))
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<title>x</title><p>{first}<p>{second}",
+        "<html><head><title>x</title><meta name=a><body><p>{first}<p>{second}",
+        "<head><title>x</title><p>{first}<p>{second}",
+        "<head><title>x</title><article><p class=x>{first}<p>{second}",
+        "<head><title>x</title>{first}<p>{second}",
+        "<body><nav><ul><li><a href=/>Home</a><li><a href=/>News</a></ul></nav><table><tr><td>{first}<tr><td>{second}</table>",
+        "<body><p class=advert><a href=/>Boots</a><p>{first}<p>{second}",
+    ],
+)
+def test_end_tags_that_may_be_left_out(page):
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    assert html_text.main_text(page.format(first=first, second=second), html_text.content_tree()) == f"{first}\n\n{second}"
+
+
+def test_very_many_blocks():
+    text = html_text.main_text("<article>" + "<p>one short line" * 100_000, html_text.content_tree())
+    assert text.count("one short line") == 100_000
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (exact_dedup.exact_copies(none), simhash.near_copies(none), packing.pack_documents(none), sharding.shard_documents(none), language_model.score_documents(none)):
