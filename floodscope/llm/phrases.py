@@ -140,6 +140,7 @@ def border_counts(words: Words, proposed: np.ndarray, before: np.ndarray | None)
         was = member if before is None else holds(before, buckets(phrase[example]))
         text = np.flatnonzero(member & ~(counted[example] & was))
         border = np.flatnonzero(~member & ~counted[example])
+        border = border[np.argsort(phrase[example[border]])]  # neighbours that share bytes shuffle smaller
         langs = words.langs.take(pa.array(words.lang[example[text]]))
         phrases = pc.binary_join_element_wise(langs, words.phrases(example[text], length), "\t")
         yield rows(phrases, phrase[example[border]] >> np.uint64(64 - BORDER_BITS), np.concatenate([counts[text], counts[border]]))
