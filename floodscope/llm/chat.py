@@ -199,7 +199,8 @@ def parse_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, as they were before formatting."""
     turns = F.split(formatted, TURN_END.replace("|", r"\|"))
     turns = F.slice(turns, F.lit(1), F.size(turns) - 1)
-    head = r"(?s)^<\|im_start\|>((?:[^\\\n]|\\.)*)\n(.*)$"
+    # The possessive repeats take a role of any length without recursion.
+    head = r"(?s)^<\|im_start\|>((?:[^\\\n]++|\\.)*+)\n(.*)$"
     return F.transform(
         turns,
         lambda turn: F.struct(
