@@ -165,10 +165,10 @@ def marker_words(texts: DataFrame) -> list[bytes]:
 def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS) -> SeverityModel:
     """Fit on at most ``rows`` graded documents, with every word typical of the toxic ones.
 
-    ``grades`` has ``doc_id`` and ``toxic``, 0 for harmless.  Where it tells no
-    more than harmless or toxic, toxic documents with two or more of the words
-    typical of them count as grade 2, the others as grade 1.  Rows without a
-    grade or id are passed over.  Without any toxic row, nothing is toxic.
+    ``grades`` has ``doc_id`` and ``toxic``, 0 for harmless and higher the worse a
+    text is.  The model has one threshold below each grade from 1 up, so with
+    grades 0 and 1 alone there is one.  Rows without a grade or id are passed
+    over.  Without any toxic row, nothing is toxic.
     """
     chosen = (
         grades.where("toxic is not null and doc_id is not null")
@@ -188,9 +188,6 @@ def fit_severity(docs: DataFrame, grades: DataFrame, rows: int = TRAINING_ROWS)
         return SeverityModel((), np.zeros(0), np.array([np.inf]))
     of_text = [row["held"] for row in sample]
     held = Held(np.repeat(np.arange(len(sample)), [len(found) for found in of_text]), np.array([*chain.from_iterable(of_text)], dtype=int), len(sample), len(names))
-    if grade.max() == 1:
-        stems = [name[: BEGINNINGS[0]] for name in names]
-        grade += (grade == 1) & np.array([len({stems[i] for i in found}) >= 2 for found in of_text])
     weights, thresholds = fit_ordinal(held, grade)
     return SeverityModel(tuple(names), weights, thresholds)
 
