@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from floodscope.llm.frames import stored, table
 
 SHARD_BYTES = 64 << 20
+SMALL_SHARD_BYTES = 1 << 20
 HASH_BITS = 128
 BITS_PER_STEP = 8
 
@@ -94,5 +95,8 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, at most 64 MB of text each."""
-    return shard_documents(table(spark, data_dir, "documents"))
+    """The shard of every document, at most 1 MB of text each.
+
+    Shards of this size can be drawn in random order and shuffled in memory.
+    """
+    return shard_documents(table(spark, data_dir, "documents"), SMALL_SHARD_BYTES)

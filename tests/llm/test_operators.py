@@ -167,6 +167,19 @@ def test_every_toxic_word_counts(spark):
     assert all(r["toxic"] == r["doc_id"] % 2 for r in toxicity.severity(table.where("doc_id >= 6000"), model).collect())
 
 
+def test_ordered_grades(spark):
+    """Four grades of made-up rudeness, told apart by one weight per word and three thresholds."""
+    rude = ["", "dolt", "oaf", "lout"]
+    rows = [(i, f"text {i} says {rude[i % 4]} to all {i * 7}", i % 4) for i in range(1200)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_severity(table, table.where("doc_id < 1000").select("doc_id", "toxic"))
+    assert len(model.thresholds) == 3 and (np.diff(model.thresholds) > 0).all()
+    found = toxicity.severity(table.where("doc_id >= 1000"), model).collect()
+    assert np.mean([r["severity"] == r["doc_id"] % 4 for r in found]) > 0.95
+    means = [np.mean([r["expected_severity"] for r in found if r["doc_id"] % 4 == grade]) for grade in range(4)]
+    assert means == sorted(means)
+
+
 def test_likelihood(docs):
     rows = language_model.score_documents(docs).collect()
     assert len(rows) == len(TEXTS) and all(r["score"] < 0 for r in rows)
@@ -234,6 +247,13 @@ def test_chats_round_trip(spark):
     assert row["loss_sha256"] == hashlib.sha256(learnt.encode()).hexdigest()
 
 
+def test_very_long_roles(spark):
+    role = "a\\\n" * 50_000
+    turns = spark.createDataFrame([(1, 0, role, "x" * 500_000)], "conv_id bigint, turn int, role string, text string")
+    said = f"{role}\n{'x' * 500_000}\n"
+    assert chat.formatted_chats(turns).first()["turns_sha256"] == hashlib.sha256(said.encode()).hexdigest()
+
+
 @pytest.mark.parametrize(
     "layout, value",
     [
