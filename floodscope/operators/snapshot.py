@@ -367,3 +367,47 @@ def restated_snapshots(requests: DataFrame, steps: DataFrame, centroids: DataFra
     ]
     columns = (f"{name}_{version}" for name in figures.values() for version in ("then", "now"))
     return versions[0].join(versions[1], ["request_id", "province"], "full").select("request_id", "province", *columns)
+
+
+HALF_DAY, SIX_HOURS = 43_200_000_000, 21_600_000_000  # microseconds
+
+
+def next_run_time(arrived: Column) -> Column:
+    """The first 06:00 or 18:00 UTC at or after an arrival, the times at which scheduled runs happen."""
+    halves = F.call_function("div", F.unix_micros(arrived) - SIX_HOURS + HALF_DAY - 1, F.lit(HALF_DAY))
+    return F.timestamp_micros(halves * HALF_DAY + SIX_HOURS)
+
+
+def scheduled_runs(arrival_days: DataFrame) -> DataFrame:
+    """The times (``run``) of all scheduled runs: for each ``day`` on which lines arrived, at
+    18:00 UTC and at 06:00 on the next day."""
+    midnight = F.unix_micros(utc_midnight("day"))
+    times = F.array(*(F.timestamp_micros(midnight + n * HALF_DAY + SIX_HOURS) for n in (1, 2)))
+    return arrival_days.select(F.explode(times).alias("run")).distinct()
+
+
+def scheduled_snapshots(
+    runs: DataFrame, slots: DataFrame, centroids: DataFrame, min_samples: int, source_dataset: str | None = None
+) -> DataFrame:
+    """Snapshot rows of every scheduled run over only the lines that it knows.
+
+    ``slots`` holds daily partial sums per ``slot``, the ``next_run_time`` of their
+    lines; a run knows the slots up to its own time.  Its window is the default one or,
+    if that holds no known reading, the last seven days known.  Each run normalises only
+    its own provinces, and ``detected_at`` is its time.
+    """
+    start, end = default_window(F.col("run"))
+    first = slots.groupBy("date").agg(F.min("slot").alias("first"))
+    asked = runs.select("run", F.explode(F.sequence(start, end)).alias("date"))
+    filled = asked.join(first, "date").where("first <= run").select("run", F.lit(True).alias("filled")).distinct()
+    # The newest day known at each run.  One row per day and run takes part, never a reading.
+    moments = first.select(F.col("first").alias("run"), "date").unionByName(runs.select("run", F.lit(None).cast("date").alias("date")))
+    latest = moments.withColumn("latest", F.max("date").over(Window.orderBy("run"))).where("date is null")
+    bounds = latest.join(filled, "run", "left").select(
+        "run",
+        F.when(F.col("filled"), start).otherwise(F.date_sub("latest", FALLBACK_WINDOW_DAYS - 1)).alias("start"),
+        F.when(F.col("filled"), end).otherwise(F.col("latest")).alias("end"),
+    )
+    spans = bounds.select("run", F.explode(F.sequence("start", "end")).alias("date"))
+    stats = stats_from_daily(spans.join(slots, "date").where("slot <= run"), ["run", "province"])
+    return score_snapshot(stats, centroids, ["run"], min_samples, F.col("run"), source_dataset).select(*SNAPSHOT_COLUMNS)

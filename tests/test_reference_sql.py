@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from floodscope.plans import drilldown, history, outlook, reports, snapshots
+from floodscope.plans import drilldown, history, outlook, reports, schedule, snapshots
 
 CASES = [
     (reports.clean_snapshot_observations, reports.CLEAN_SNAPSHOT_OBSERVATIONS_SQL),
@@ -20,6 +20,7 @@ CASES = [
     (snapshots.province_stats, snapshots.PROVINCE_STATS_SQL),
     (snapshots.monthly_risk_snapshots, snapshots.MONTHLY_RISK_SNAPSHOTS_SQL),
     (snapshots.restated_snapshots, snapshots.RESTATED_SNAPSHOTS_SQL),
+    (schedule.incremental_snapshots, schedule.INCREMENTAL_SNAPSHOTS_SQL),
     (outlook.water_level_lead_lag, outlook.WATER_LEVEL_LEAD_LAG_SQL),
     (outlook.risk_ranking_backtest, outlook.RISK_RANKING_BACKTEST_SQL),
     (drilldown.scored_events, drilldown.SCORED_EVENTS_SQL),
