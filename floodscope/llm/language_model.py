@@ -1,7 +1,8 @@
-"""Document likelihood under a subword lattice with word counts."""
+"""Document likelihood under a subword lattice whose weights and word counts the training texts give."""
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,19 +10,23 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodscope.llm.frames import map_batches, stored, table, text_bytes
-from floodscope.llm.vocabulary import fast_encoder, load_ranks, rank_file
+from floodscope.llm.vocabulary import load_ranks, rank_file
 
 FOLDS, TEST_FOLD = 7, 2
-LANGUAGES = 7
 FREQUENT_WORDS = 150_000
 USUAL_BYTES = 8  # nearly all pieces are no longer
+COUNTED_BYTES = 64  # word lengths from here on share one count
+LONGER = 0.01  # chance that such a word ends at its next byte
 ROOT = 1
+FIRST_RANK = 100.0
+PASSES = 3
 SMOOTHING = 0.1
-CONCENTRATION = 5000.0
+BORROWED = 0.05
+CONCENTRATION = 3000.0
 END = b""
 WORDS_AT_ONCE = 1_000_000
 CELLS_AT_ONCE = 1 << 18
@@ -33,36 +38,59 @@ def word_pieces(path: str) -> dict[bytes, int]:
     return {p: rank for p, rank in load_ranks(path).items() if p == p.lower() and p.split() == [p]}
 
 
+def same_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers and the bytes of words of one length, some at a time."""
+    lengths = np.array([len(word) for word in words], dtype=int)
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        rows = np.flatnonzero(lengths == length)
+        step = max(1, CELLS_AT_ONCE // (USUAL_BYTES * (length + 1)))
+        for part in (rows[i : i + step] for i in range(0, len(rows), step)):
+            yield part, np.frombuffer(b"".join([words[i] for i in part]), np.uint8).reshape(len(part), length)
+
+
 @dataclass(frozen=True)
 class Lattice:
-    """Log probabilities of pieces (rows) in each language (columns), and of a word's end."""
+    """Log probabilities of pieces: a row for each language, a column for each piece and one for no piece."""
 
     path: str
     scores: np.ndarray
-    ends: np.ndarray
-
-    def spell(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word in each language, summed over all segmentations."""
-        result = np.empty((len(words), len(self.ends)))
-        lengths = np.array([len(word) for word in words])
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            step = max(1, CELLS_AT_ONCE // (USUAL_BYTES * (int(length) + 1)))
-            for part in (rows[i : i + step] for i in range(0, len(rows), step)):
-                text = np.frombuffer(b"".join([words[i] for i in part]), np.uint8).reshape(len(part), length)
-                result[part] = self.forward(*self.arcs(text)) + self.ends
+
+    @classmethod
+    def weighted(cls, path: str, weights: np.ndarray) -> Lattice:
+        scores = np.log(weights / weights.sum(axis=1, keepdims=True))
+        return cls(path, np.hstack([scores, np.full((len(scores), 1), -np.inf)]))
+
+    def spell(self, words: list[bytes], places: np.ndarray) -> np.ndarray:
+        """Log probability of each word in its language, summed over all segmentations."""
+        result = np.zeros(len(words))
+        for part, text in same_length(words):
+            result[part] = self.forward(*self.arcs(text), places[part])[-1]
         return result
 
+    def count_pieces(self, words: list[bytes], places: np.ndarray, totals: np.ndarray) -> None:
+        """Add to ``totals``, shaped like the scores, how often each piece is expected in the words."""
+        for part, text in same_length(words):
+            found, longer = self.arcs(text)
+            place = places[part]
+            before, after = self.forward(found, longer, place), self.backward(found, longer, place)
+            whole = before[-1]
+            for end in range(len(found)):
+                chances = before[end : end + USUAL_BYTES][::-1] + self.scores[place, found[end].T] + after[end + 1] - whole
+                np.add.at(totals, (np.broadcast_to(place, chances.shape), found[end].T), np.exp(chances))
+                for size, row, piece in longer.get(end, ()):
+                    chances = before[end + USUAL_BYTES - size, row] + self.scores[place[row], piece] + after[end + 1, row] - whole[row]
+                    np.add.at(totals, (place[row], piece), np.exp(chances))
+
     def arcs(self, text: np.ndarray) -> tuple[np.ndarray, dict[int, list[tuple[int, np.ndarray, np.ndarray]]]]:
         """The pieces that end at each byte of some words.
 
-        First an array with the piece of each usual length, or the last row of
+        First an array with the piece of each usual length, or the last column of
         ``scores`` where there is none.  Then, for the bytes where longer pieces
         end, each length with the words and their pieces.
         """
         rows, length = text.shape
         steps, numbers = piece_tree(self.path)
-        found = np.full((length, rows, USUAL_BYTES), len(self.scores) - 1)
+        found = np.full((length, rows, USUAL_BYTES), self.scores.shape[1] - 1)
         node = np.full((rows, length + 1), ROOT, dtype=np.int32)
         for size in range(1, min(USUAL_BYTES, length) + 1):
             node = steps[node[:, : length - size + 1], text[:, size - 1 :]]
@@ -76,37 +104,66 @@ class Lattice:
             row, start, node = row[inside], start[inside], node[inside]
             node = steps[node, text[row, start + size - 1]]
             row, start, node = row[node > 0], start[node > 0], node[node > 0]
-            whole = numbers[node] < len(self.scores) - 1
+            whole = numbers[node] < self.scores.shape[1] - 1
             ends = start + size - 1
             for end in np.unique(ends[whole]).tolist():
                 here = whole & (ends == end)
                 longer.setdefault(end, []).append((size, row[here], numbers[node[here]]))
         return found, longer
 
-    def forward(self, arcs: np.ndarray, longer: dict[int, list[tuple[int, np.ndarray, np.ndarray]]]) -> np.ndarray:
-        """Forward recursion in log space over all byte positions."""
-        length, rows, _ = arcs.shape
-        total = np.full((length + USUAL_BYTES, rows, len(self.ends)), -np.inf)
+    def forward(self, found: np.ndarray, longer: dict, place: np.ndarray) -> np.ndarray:
+        """Forward recursion in log space over all byte positions.
+
+        The start of the words is in row ``USUAL_BYTES - 1``, each later position one row further.
+        """
+        length, rows, _ = found.shape
+        total = np.full((length + USUAL_BYTES, rows), -np.inf)
         total[USUAL_BYTES - 1] = 0
         for end in range(length):
             # Piece lengths 1, 2, ... start one, two, ... bytes before.
-            before = total[end : end + USUAL_BYTES][::-1]
-            paths = before + self.scores[arcs[end].T]
-            top = paths.max(axis=0)
-            now = top + np.log(np.exp(paths - top).sum(axis=0))
+            now = _log_sum(total[end : end + USUAL_BYTES][::-1] + self.scores[place, found[end].T])
             for size, row, piece in longer.get(end, ()):
-                now[row] = np.logaddexp(now[row], total[end + USUAL_BYTES - size, row] + self.scores[piece])
+                now[row] = np.logaddexp(now[row], total[end + USUAL_BYTES - size, row] + self.scores[place[row], piece])
             total[end + USUAL_BYTES] = now
-        return total[-1]
+        return total
+
+    def backward(self, found: np.ndarray, longer: dict, place: np.ndarray) -> np.ndarray:
+        """The same from each position, a row each, to the end of the words."""
+        length, rows, _ = found.shape
+        total = np.full((length + 1, rows), -np.inf)
+        total[length] = 0
+        for end in range(length - 1, -1, -1):
+            # All that follows ``end`` is known; hand it to where the pieces that end here start.
+            sizes = min(USUAL_BYTES, end + 1)
+            starts = total[end + 1 - sizes : end + 1][::-1]
+            np.logaddexp(starts, total[end + 1] + self.scores[place, found[end].T[:sizes]], out=starts)
+            for size, row, piece in longer.get(end, ()):
+                total[end + 1 - size, row] = np.logaddexp(total[end + 1 - size, row], total[end + 1, row] + self.scores[place[row], piece])
+        return total
+
+    def length_chances(self) -> np.ndarray:
+        """For each language, the log share of all strings of pieces that ever reach each number of bytes."""
+        sizes = np.array([len(piece) for piece in word_pieces(self.path)])
+        by_size = np.array([np.bincount(sizes, np.exp(row[:-1]), COUNTED_BYTES + 1)[: COUNTED_BYTES + 1] for row in self.scores])
+        reached = np.zeros_like(by_size)
+        reached[:, 0] = 1
+        for size in range(1, COUNTED_BYTES + 1):
+            reached[:, size] = (by_size[:, 1 : size + 1] * reached[:, size - 1 :: -1][:, :size]).sum(axis=1)
+        return np.log(reached)
+
+
+def _log_sum(paths: np.ndarray) -> np.ndarray:
+    top = paths.max(axis=0)
+    return top + np.log(np.exp(paths - top).sum(axis=0))
 
 
 @lru_cache(maxsize=2)
 def piece_tree(path: str) -> tuple[np.ndarray, np.ndarray]:
     """The pieces as a tree of their bytes: the node that each byte leads to from each
-    node, and each node's piece as a row of the scores.
+    node, and each node's piece as a column of the scores.
 
     The tree starts at ``ROOT``; node 0 is where no piece goes on.  Nodes that end
-    no piece have the row after the last piece.
+    no piece have the column after the last piece.
     """
     pieces = word_pieces(path)
     places = {b"": ROOT}
@@ -127,62 +184,69 @@ def _held_out() -> Column:
     return F.coalesce(fold == TEST_FOLD, F.lit(False))
 
 
-def count_words(docs: DataFrame, languages: list[str]) -> DataFrame:
-    """How often each word occurs in training texts: ``word`` and ``counts``, first over
-    all languages, then in each.  Words of held-out texts are listed too, with 0."""
-    places = {language: number for number, language in enumerate(languages, 1)}
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in the training texts: ``word``, ``place`` (the number of
+    its language), ``n`` there, ``known`` over all languages, and ``head``, true in one row
+    of each word.  Words of held-out texts are listed too, with 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, Counter] = {}
+        found: dict[tuple[int, bool], Counter] = {}
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for place, counter in found.items():
-                columns = [pa.array(counter.keys(), pa.binary()), pa.array([place] * len(counter), pa.int32()), pa.array(counter.values(), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["word", "place", "n"])
+            for (place, held_out), counter in found.items():
+                counts = pa.array([0] * len(counter) if held_out else counter.values(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(counter.keys(), pa.binary()), pa.array([place] * len(counter), pa.int32()), counts], names=["word", "place", "n"])
             found.clear()
 
         for batch in batches:
-            for text, held_out, language in zip(*(batch[c].to_pylist() for c in ("text", "held_out", "lang")), strict=True):
-                counter = found.setdefault(-1 if held_out else places.get(language, 0), Counter())
+            for text, held_out, place in zip(*(batch[c].to_pylist() for c in ("text", "held_out", "place")), strict=True):
+                counter = found.setdefault((place, held_out), Counter())
                 counter.update(text.lower().split())
                 counter[END] += 1
             if sum(map(len, found.values())) > WORDS_AT_ONCE:
                 yield from flush()
         yield from flush()
 
-    words = docs.select("text", "held_out", "lang").mapInArrow(count, "word binary, place int, n bigint")
-    by_place = [F.sum(F.when(F.col("place") == place, F.col("n")).otherwise(0)) for place in range(1, len(languages) + 1)]
-    total = F.sum(F.when(F.col("place") >= 0, F.col("n")).otherwise(0))
-    return words.groupBy("word").agg(F.array(total, *by_place).alias("counts"))
+    # Tasks have summed up their texts, so a word brings one row per task and language.
+    words = docs.select("text", "held_out", "place").mapInArrow(count, "word binary, place int, n bigint").repartition("word")
+    words = words.groupBy("word", "place").agg(F.sum("n").alias("n"))
+    of_word = Window.partitionBy("word")
+    return words.select("*", F.sum("n").over(of_word).alias("known"), (F.min("place").over(of_word) == F.col("place")).alias("head"))
 
 
 def fit_lattice(words: DataFrame, languages: int, ranks: str) -> Lattice:
-    """Piece probabilities from how the vocabulary splits the distinct training words."""
+    """Piece probabilities of each language, learnt from its distinct training words.
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = fast_encoder(ranks).encode
-        totals = np.zeros((max(load_ranks(ranks).values()) + 1, languages), dtype=np.int64)
-        for batch in batches:
-            seen = np.array(batch["counts"].to_pylist()).reshape(-1, languages) > 0
-            for word, places in zip(batch["word"].to_pylist(), seen, strict=True):
-                for piece in encoder(word.decode("utf-8", "replace")):
-                    totals[piece] += places
-        piece, place = np.nonzero(totals)
-        columns = [pa.array(piece), pa.array(place), pa.array(totals[piece, place])]
-        yield pa.RecordBatch.from_arrays(columns, names=["piece", "place", "n"])
-
-    # At most one row for each piece of the vocabulary and language reaches the driver.
-    sums = words.mapInArrow(split, "piece bigint, place bigint, n bigint").groupBy("piece", "place").agg(F.sum("n").alias("n"))
+    They start from the vocabulary's own order, in which frequent pieces come first.
+    Each pass over the words then counts the pieces expected in all their segmentations.
+    """
     pieces = word_pieces(ranks)
-    numbers = {rank: number for number, rank in enumerate(pieces.values())}
-    counts = np.zeros((len(pieces), languages))
-    for row in sums.collect():
-        if row["piece"] in numbers:
-            counts[numbers[row["piece"]], row["place"]] = row["n"]
-    types = np.array(words.select(*(F.count_if(F.col("counts")[i] > 0) for i in range(languages))).first(), dtype=float)
-    ends = (types + 1) / (types + counts.sum(axis=0) + 2)
-    scores = np.log((counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=0)) + np.log(1 - ends)
-    return Lattice(ranks, np.vstack([scores, np.full(languages, -np.inf)]), np.log(ends))
+    lattice = Lattice.weighted(ranks, np.tile(1 / (FIRST_RANK + np.array([*pieces.values()])), (languages, 1)))
+    for _ in range(PASSES):
+
+        def expect(batches: Iterator[pa.RecordBatch], lattice: Lattice = lattice) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(lattice.scores.shape)
+            for batch in batches:
+                lattice.count_pieces(batch["word"].to_pylist(), batch["place"].to_numpy(), totals)
+            place, piece = np.nonzero(totals[:, :-1])
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(piece), pa.array(totals[place, piece])], names=["place", "piece", "n"])
+
+        sums = words.where("n > 0").select("word", "place").mapInArrow(expect, "place bigint, piece bigint, n double")
+        # At most one row for each piece of the vocabulary and language reaches the driver.
+        sums = sums.groupBy("place", "piece").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.full((languages, len(pieces)), SMOOTHING)
+        counts[sums["place"].to_numpy(), sums["piece"].to_numpy()] += sums["n"].to_numpy()
+        lattice = Lattice.weighted(ranks, counts)
+    return lattice
+
+
+def word_lengths(words: DataFrame, languages: int) -> np.ndarray:
+    """For each language, the log share of its distinct training words with each number of bytes."""
+    size = F.least(F.octet_length("word"), F.lit(COUNTED_BYTES)).alias("size")
+    counts = np.full((languages, COUNTED_BYTES + 1), SMOOTHING)
+    for place, length, n in words.where("n > 0").groupBy("place", size).count().collect():
+        counts[place, length] += n
+    return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
 def repeated(chances: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -198,18 +262,18 @@ def repeated(chances: np.ndarray, times: np.ndarray) -> np.ndarray:
 
 
 def score_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
-    """Log probability of whole texts under a model of the training texts.
+    """Log probability of whole texts, given their language, under a model of the training texts.
 
-    Texts are words, with A-Z as lower case, and one end.  A word's probability
-    joins its training count with the lattice, which sums over every way to
-    spell it in the vocabulary's pieces, so unseen words have one as well.  Both
-    are kept for all texts and for each of the most frequent languages, and a
-    text's probability is the mean over these.  Within a text, each word makes
-    its own return likelier.
+    Texts are words, with A-Z as lower case, and one end.  The lattice gives any word
+    a probability: the sum over every way to spell it in the vocabulary's pieces, for
+    a word of its length.  Training counts raise that of words seen before, most of all
+    in the text's own language.  Within a text, each word makes its own return likelier.
+    Every value of ``lang`` has a model of its own, and so have texts without one.
 
     Of all documents, those with crc32(doc_id) mod 7 = 2 are held out, the
     others train.  The counts of all words stay distributed: the most frequent
-    ones, a fixed number, go to every task, and the rest are joined.
+    ones, a fixed number, go to every task, and the rest are joined.  Tasks also hold
+    the piece weights, 100 kB for each language.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10, add-one word counts) and
@@ -217,78 +281,81 @@ def score_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     ids train.  Repeated rows are scored each; an empty table gives no rows.
     """
     path = rank_file(ranks)
-    language = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    language = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    languages = {row["lang"]: number for number, row in enumerate(docs.select(language.alias("lang")).distinct().orderBy("lang").collect())}
+    numbers = F.from_json(F.lit(json.dumps(languages)), "map<string,int>")
     docs = docs.select(
-        F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), _held_out().alias("held_out"), language.alias("lang"), text_bytes().alias("text")
+        F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), _held_out().alias("held_out"), numbers[language].alias("place"), text_bytes().alias("text")
     )
-    common = docs.where("lang is not null and not held_out").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    languages = [row["lang"] for row in common.collect()]
-    places = len(languages) + 1
-    words = stored(count_words(docs, languages), "word_counts")
+    places = max(len(languages), 1)
+    words = stored(count_words(docs), "word_counts")
     lattice = fit_lattice(words, places, path)
-    sums = words.select(*(f(F.col("counts")[i]) for i in range(places) for f in (F.sum, lambda c: F.count_if(c > 0)))).first()
-    tokens, types = np.array([x or 0 for x in sums], dtype=float).reshape(-1, 2).T
+    lengths = word_lengths(words, places) - lattice.length_chances()
+    tokens, types = np.zeros(places), np.ones(places)
+    for place, n, distinct in words.groupBy("place").agg(F.sum("n"), F.count_if(F.col("n") > 0)).collect():
+        tokens[place], types[place] = n, max(distinct, 1)
+    all_tokens, all_types = int(tokens.sum()), words.where("head and known > 0").count()
 
     def spell(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = np.array(batch["counts"].to_pylist(), dtype=float).reshape(-1, places)
-        chances = (counts + np.maximum(types, 1) * np.exp(lattice.spell(batch["word"].to_pylist()))) / (tokens + np.maximum(types, 1))
-        flat = pa.array(np.maximum(CONCENTRATION * chances, 1e-300).ravel())
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, places), pa.int32()), flat)
-        return pa.RecordBatch.from_arrays([batch["word"], pa.array(counts[:, 0].astype(np.int64)), lists], names=["word", "known", "chances"])
-
-    words = stored(map_batches(words, spell, "word binary, known bigint, chances array<double>"), "word_chances")
-    frequent = words.orderBy(F.desc("known"), "word").limit(FREQUENT_WORDS).toArrow()
-    place_of = {word: i for i, word in enumerate(frequent["word"].to_pylist())}
-    chances = np.array(frequent["chances"].combine_chunks().flatten()).reshape(-1, places)
-    shared = docs.sparkSession.sparkContext.broadcast((place_of, frequent["known"].to_numpy(), chances))
-    floor = np.log10(tokens[0] + types[0] + 1)
+        texts, place, n, known = batch["word"].to_pylist(), *(batch[c].to_numpy() for c in ("place", "n", "known"))
+        size = np.array([len(word) for word in texts], dtype=int)
+        spelled = lattice.spell(texts, place) + lengths[place, np.minimum(size, COUNTED_BYTES)]
+        spelled += np.where(size < COUNTED_BYTES, 0, np.log(LONGER) + (size - COUNTED_BYTES) * np.log(1 - LONGER))
+        unseen = (1 - BORROWED) * np.exp(spelled) + BORROWED * known / max(all_tokens, 1)
+        chance = np.maximum(CONCENTRATION * (n + types[place] * unseen) / (tokens[place] + types[place]), 1e-300)
+        return pa.RecordBatch.from_arrays([batch["word"], batch["place"], batch["n"], batch["known"], pa.array(chance)], names=["word", "place", "n", "known", "chance"])
+
+    words = stored(map_batches(words.drop("head"), spell, "word binary, place int, n bigint, known bigint, chance double"), "word_chances")
+    frequent = words.orderBy(F.desc("n"), "place", "word").limit(FREQUENT_WORDS).toArrow()
+    place_of: list[dict[bytes, int]] = [{} for _ in range(places)]
+    for i, (word, place) in enumerate(zip(frequent["word"].to_pylist(), frequent["place"].to_pylist(), strict=True)):
+        place_of[place][word] = i
+    shared = docs.sparkSession.sparkContext.broadcast((place_of, frequent["known"].to_numpy(), frequent["chance"].to_numpy()))
+    floor = np.log10(all_tokens + all_types + 1)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         place_of, known, chances = shared.value
         rows, rare = [], []
-        for text in batch["text"].to_pylist():
+        for text, place in zip(batch["text"].to_pylist(), batch["place"].to_pylist(), strict=True):
             counter = Counter(text.lower().split())
             counter[END] += 1
-            at = np.array([place_of.get(word, -1) for word in counter])
+            find = place_of[place]
+            at = np.array([find.get(word, -1) for word in counter])
             times = np.fromiter(counter.values(), dtype=np.int64, count=len(counter))
             there = at >= 0
-            rare.append([{"word": word, "n": n} for (word, n), found in zip(counter.items(), there.tolist(), strict=True) if not found])
+            rare.append([{"word": word, "times": n} for (word, n), found in zip(counter.items(), there.tolist(), strict=True) if not found])
             at, n = at[there], times[there]
             base = float((n * (np.log10(known[at] + 1) - floor)).sum())
             total = int(times.sum())
-            logs = repeated(chances[at], n).sum(axis=0) - np.log(CONCENTRATION + np.arange(total)).sum()
-            rows.append((total, int(n[known[at] > 0].sum()), base, logs.tolist()))
+            rows.append((total, int(n[known[at] > 0].sum()), base, float(repeated(chances[at], n).sum() - np.log(CONCENTRATION + np.arange(total)).sum())))
         n_tokens, n_known, base, logs = zip(*rows, strict=True)
-        columns = [pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base), pa.array(logs, pa.list_(pa.float64()))]
-        rare = pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))
-        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], batch["held_out"], *columns, rare], names=names)
+        columns = [pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base), pa.array(logs)]
+        rare = pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))
+        return pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "row", "held_out", "place")), *columns, rare], names=names)
 
-    names = ["doc_id", "row", "held_out", "n_tokens", "n_known", "base", "logs", "rare"]
+    names = ["doc_id", "row", "held_out", "place", "n_tokens", "n_known", "base", "log", "rare"]
     schema = (
-        "doc_id bigint, row bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, logs array<double>,"
-        " rare array<struct<word: binary, n: bigint>>"
+        "doc_id bigint, row bigint, held_out boolean, place int, n_tokens bigint, n_known bigint, base double, log double,"
+        " rare array<struct<word: binary, times: bigint>>"
     )
-    scored = stored(map_batches(docs.drop("lang"), score, schema), "document_scores")
+    scored = stored(map_batches(docs, score, schema), "document_scores")
 
-    rest = scored.select("row", F.inline("rare")).join(words, "word")
-    again = lambda chance: F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("n") - 1), F.log(chance), lambda a, k: a + F.log(chance + k))
-    weight = lambda i: F.when(F.col("n") == 1, F.log(F.col("chances")[i])).otherwise(again(F.col("chances")[i]))
+    rest = scored.select("row", "place", F.inline("rare")).join(words, ["word", "place"])
+    times, chance = F.col("times"), F.col("chance")
+    again = F.aggregate(F.sequence(F.lit(1).cast("long"), times - 1), F.log(chance), lambda a, k: a + F.log(chance + k))
     rest = rest.groupBy("row").agg(
-        F.sum(F.when(F.col("known") > 0, F.col("n")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("n") * (F.log10(F.col("known") + 1) - F.lit(float(floor)))).alias("more_base"),
-        F.array(*(F.sum(weight(i)) for i in range(places))).alias("more_logs"),
+        F.sum(F.when(F.col("known") > 0, times).otherwise(0)).alias("more_known"),
+        F.sum(times * (F.log10(F.col("known") + 1) - F.lit(float(floor)))).alias("more_base"),
+        F.sum(F.when(times == 1, F.log(chance)).otherwise(again)).alias("more_log"),
     )
-    logs = F.when(F.col("more_logs").isNull(), F.col("logs")).otherwise(F.zip_with("logs", "more_logs", lambda a, b: a + b))
-    best = F.array_max("all_logs")
-    mean = best + F.log(F.aggregate("all_logs", F.lit(0.0), lambda total, x: total + F.exp(x - best)) / places)
-    return scored.join(rest, "row", "left").withColumn("all_logs", logs).select(
+    return scored.join(rest, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(int(tokens[0])).cast("long").alias("train_tokens"),
+        F.lit(all_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (mean / float(np.log(10))).alias("score"),
+        ((F.col("log") + F.coalesce("more_log", F.lit(0.0))) / float(np.log(10))).alias("score"),
     )
 
 

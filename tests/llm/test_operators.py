@@ -2,7 +2,8 @@
 
 import hashlib
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -188,20 +189,55 @@ def test_likelihood(docs):
     assert next(r for r in rows if r["doc_id"] == 11)["n_tokens"] == 2
 
 
-def test_spelling_probabilities_sum_over_all_segmentations():
-    pieces = language_model.word_pieces(rank_file())
-    lattice = language_model.Lattice(rank_file(), np.log(np.r_[np.random.default_rng(2).uniform(0.1, 1, len(pieces)), 1e-300])[:, None], np.zeros(1))
-
+def test_spelling_sums_over_all_segmentations():
+    """Probabilities and expected pieces of words, each in the second of two languages."""
+    pieces = list(language_model.word_pieces(rank_file()))
+    lattice = language_model.Lattice.weighted(rank_file(), np.random.default_rng(2).uniform(0.1, 1, (2, len(pieces))))
     number = {p: i for i, p in enumerate(pieces)}
 
     def paths(word):
-        return 1.0 if not word else sum(
-            np.exp(lattice.scores[number[word[:n]], 0]) * paths(word[n:]) for n in range(1, len(word) + 1) if word[:n] in number
-        )
+        if not word:
+            yield 1.0, ()
+        for n in range(1, len(word) + 1):
+            if word[:n] in number:
+                piece = number[word[:n]]
+                yield from ((np.exp(lattice.scores[1, piece]) * chance, (piece, *rest)) for chance, rest in paths(word[n:]))
 
     long = min((p for p in pieces if len(p) > 8), key=lambda piece: (len(piece), piece))
     for word in (b"a", b"there", "größe".encode(), long, b"a" + long):
-        assert np.isclose(lattice.spell([word])[0, 0], np.log(paths(word)))
+        every = list(paths(word))
+        whole = sum(chance for chance, _ in every)
+        assert np.isclose(lattice.spell([word], np.array([1]))[0], np.log(whole))
+        expected = defaultdict(float)
+        for chance, used in every:
+            for piece in used:
+                expected[piece] += chance / whole
+        totals = np.zeros(lattice.scores.shape)
+        lattice.count_pieces([word], np.array([1]), totals)
+        assert np.allclose(totals[1, list(expected)], list(expected.values())) and np.isclose(totals.sum(), sum(expected.values()))
+
+
+def test_likelihood_of_many_languages(spark, monkeypatch):
+    """Nine made-up languages with one and the same word order: each has counts of its own,
+    and the plain figures equal a direct count, wherever a word's count is looked up."""
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)
+    rows = [(i, f"L{i % 9}", " ".join(f"{'abcdefghi'[i % 9]}{chr(97 + (i * k) % 13)} Same" for k in range(1, 9))) for i in range(360)]
+    rows += [(1000 + n, f"L{n}", "aa ab ac ad") for n in (0, 8)]
+    found = {r["doc_id"]: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id bigint, lang string, text string")).collect()}
+    split = {i: [*text.lower().split(), ""] for i, _, text in rows}
+    counts = Counter(word for i, words in split.items() if zlib.crc32(str(i).encode()) % 7 != 2 for word in words)
+    total = sum(counts.values())
+    for i, words in split.items():
+        base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+        assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(words), sum(w in counts for w in words), total)
+        assert np.isclose(found[i]["base_score"], base)
+    assert found[1000]["score"] > found[1008]["score"] + 1
+
+
+def test_held_out_texts_score_better_than_by_word_counts(spark, data_root):
+    scores = language_model.score_documents(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")).where("held_out")
+    own, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
+    assert own > base
 
 
 def test_vector_matches(spark, monkeypatch):
