@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ SMOOTHING = 0.1
 BORROWED = 0.05
 CONCENTRATION = 3000.0
 END = b""
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 500_000
 CELLS_AT_ONCE = 1 << 18
 
 
@@ -315,22 +316,25 @@ def score_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         place_of, known, chances = shared.value
-        rows, rare = [], []
+        rows, rare, rare_times, ends = [], [], [np.zeros(0, np.int64)], [0]
         for text, place in zip(batch["text"].to_pylist(), batch["place"].to_pylist(), strict=True):
             counter = Counter(text.lower().split())
             counter[END] += 1
             find = place_of[place]
-            at = np.array([find.get(word, -1) for word in counter])
+            at = np.fromiter(map(find.get, counter, repeat(-1)), dtype=np.int64, count=len(counter))
             times = np.fromiter(counter.values(), dtype=np.int64, count=len(counter))
             there = at >= 0
-            rare.append([{"word": word, "times": n} for (word, n), found in zip(counter.items(), there.tolist(), strict=True) if not found])
+            rare.extend(compress(counter, (~there).tolist()))
+            rare_times.append(times[~there])
+            ends.append(len(rare))
             at, n = at[there], times[there]
             base = float((n * (np.log10(known[at] + 1) - floor)).sum())
             total = int(times.sum())
             rows.append((total, int(n[known[at] > 0].sum()), base, float(repeated(chances[at], n).sum() - np.log(CONCENTRATION + np.arange(total)).sum())))
         n_tokens, n_known, base, logs = zip(*rows, strict=True)
         columns = [pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base), pa.array(logs)]
-        rare = pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))
+        rare = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(np.concatenate(rare_times))], names=["word", "times"])
+        rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)
         return pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "row", "held_out", "place")), *columns, rare], names=names)
 
     names = ["doc_id", "row", "held_out", "place", "n_tokens", "n_known", "base", "log", "rare"]
