@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from floodscope.functions.parsing import parse_timestamp, strip_outer
 from floodscope.operators.clean import EVENT, SNAPSHOT, parsed_checks, require_columns, required_for
+from floodscope.operators.repeats import split_repeats
 from floodscope.schema import OBSERVATION_REQUIRED
 
 _BAD = ("bad_date", "bad_province", "bad_rainfall", "bad_water_level", "bad_temperature", "bad_humidity", "bad_flag")
@@ -55,10 +56,12 @@ def duplicate_readings(raw: DataFrame) -> DataFrame:
     """obs_ids delivered on two or more lines: copies, files, arrival span,
     exact copies and whether all copies agree on their values.
 
-    First level: one row per distinct full line (copies collapse map-side);
-    second level: per obs_id over those few rows.
+    Lines whose obs_id occurs once are left out before the shuffle.  First level: one
+    row per distinct full line (copies collapse map-side); second level: per obs_id over
+    those few rows.
     """
-    lines = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    _, repeated = split_repeats(raw, ["obs_id"])
+    lines = repeated.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     values = F.struct(*[F.col(c) for c in _VALUE_COLS])
     per_id = lines.groupBy("obs_id").agg(
         F.sum("_copies").cast("long").alias("copies"),

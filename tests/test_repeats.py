@@ -3,6 +3,7 @@
 import datetime as dt
 
 from floodscope.operators.clean import dedup_observations
+from floodscope.operators.feed import duplicate_readings
 from floodscope.operators.repeats import split_repeats
 from tests.conftest import RAW_SCHEMA
 
@@ -53,3 +54,10 @@ def test_readings_delivered_once_pass_without_a_shuffle(spark, tmp_path):
     first = dedup_observations(spark.read.parquet(str(tmp_path / "feed")))
     assert shuffled_rows(first) < 500
     assert {r["obs_id"]: r["source_file"] for r in first.collect()} == dict.fromkeys(range(2050), "a.csv")
+
+
+def test_duplicates_report_shuffles_repeated_readings_only(spark, tmp_path):
+    feed(spark).write.parquet(str(tmp_path / "feed"))
+    report = duplicate_readings(spark.read.parquet(str(tmp_path / "feed")))
+    assert shuffled_rows(report) < 500
+    assert {tuple(r)[:3] + (r["exact_copies"], r["same_values"]) for r in report.collect()} == {(i, 3, 2, 1, True) for i in range(2000, 2050)}
