@@ -5,7 +5,8 @@ import datetime as dt
 from floodscope.operators.clean import dedup_observations
 from floodscope.operators.feed import duplicate_readings
 from floodscope.operators.repeats import split_repeats
-from tests.conftest import RAW_SCHEMA
+from floodscope.plans import inputs
+from tests.conftest import GOLDEN_CENTROIDS, RAW_SCHEMA
 
 
 def feed(spark, singles=2000, repeated=50):
@@ -61,3 +62,12 @@ def test_duplicates_report_shuffles_repeated_readings_only(spark, tmp_path):
     report = duplicate_readings(spark.read.parquet(str(tmp_path / "feed")))
     assert shuffled_rows(report) < 500
     assert {tuple(r)[:3] + (r["exact_copies"], r["same_values"]) for r in report.collect()} == {(i, 3, 2, 1, True) for i in range(2000, 2050)}
+
+
+def test_scored_readings_are_stored_as_they_came(spark, tmp_path):
+    """Readings of 86 days in one file: a store by day would have a file for each."""
+    feed(spark).coalesce(1).write.parquet(str(tmp_path / "observations.parquet"))
+    spark.createDataFrame(GOLDEN_CENTROIDS, "province string, lon double, lat double").write.parquet(str(tmp_path / "centroids.parquet"))
+    scored = inputs.scored(spark, str(tmp_path))
+    assert scored.count() == 2150
+    assert len(scored.inputFiles()) == 1
