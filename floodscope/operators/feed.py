@@ -7,7 +7,7 @@ aggregate first on the finer key so the coarser level sees few rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodscope.functions.parsing import parse_timestamp, strip_outer
@@ -123,20 +123,30 @@ def province_variants(raw: DataFrame, centroids: DataFrame) -> DataFrame:
 COPIES_AT_ONCE = 10_000
 
 
-def identified_lines(raw: DataFrame) -> DataFrame:
-    """The seven feed columns of each line with an ``obs_id`` for feeds that carry none.
+def numbered_lines(raw: DataFrame) -> DataFrame:
+    """The seven feed columns of each line and ``line_number``, a running number among
+    identical lines.
 
-    The id is a digest of the seven values and a running number among identical
-    lines, so it doesn't depend on how lines are ordered or split into files.
-    Identical lines are counted, which Spark combines before the shuffle, and then
-    written out again from their count: no task has to sort or number them.
+    Lines that occur once pass through without a shuffle.  The others are counted, which
+    Spark combines before the shuffle, and then written out again from their count: no
+    task has to sort or number them.
     """
-    lines = require_columns(raw).select(*OBSERVATION_REQUIRED)
-    counted = lines.groupBy(*OBSERVATION_REQUIRED).agg(F.count(F.lit(1)).alias("_copies"))
+    once, repeated = split_repeats(require_columns(raw).select(*OBSERVATION_REQUIRED), OBSERVATION_REQUIRED)
+    counted = repeated.groupBy(*OBSERVATION_REQUIRED).agg(F.count(F.lit(1)).alias("_copies"))
     block = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE))).alias("_first")
     blocks = counted.select(*OBSERVATION_REQUIRED, "_copies", block)
     last = F.least("_copies", F.col("_first") + COPIES_AT_ONCE)
-    number = F.explode(F.sequence(F.col("_first") + 1, last)).alias("_number")
-    digest = F.sha2(F.to_json(F.struct(*OBSERVATION_REQUIRED), {"ignoreNullFields": "false"}), 256)
-    rows = blocks.select(*OBSERVATION_REQUIRED, digest.alias("_digest"), "_copies", "_first", number)
-    return rows.select(F.concat_ws("-", "_digest", "_number").alias("obs_id"), *OBSERVATION_REQUIRED)
+    number = F.explode(F.sequence(F.col("_first") + 1, last)).alias("line_number")
+    return once.withColumn("line_number", F.lit(1).cast("long")).unionByName(blocks.select(*OBSERVATION_REQUIRED, number))
+
+
+def line_id(line: Column) -> Column:
+    """An id for a line of a feed that carries none: a digest of its seven values, the
+    fields of ``line``, and its ``line_number``.  It doesn't depend on how lines are
+    ordered or split into files."""
+    return F.concat_ws("-", F.sha2(F.to_json(line, {"ignoreNullFields": "false"}), 256), "line_number")
+
+
+def identified_lines(raw: DataFrame) -> DataFrame:
+    """The seven feed columns of each line with its ``line_id`` as ``obs_id``."""
+    return numbered_lines(raw).select(line_id(F.struct(*OBSERVATION_REQUIRED)).alias("obs_id"), *OBSERVATION_REQUIRED)

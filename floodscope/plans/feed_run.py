@@ -11,11 +11,11 @@ from floodscope.functions.parsing import parse_timestamp
 from floodscope.functions.timeutil import fetch_instant, ntz_as_utc
 from floodscope.operators.clean import EVENT, clean_observations
 from floodscope.operators.events import SCORED_COLUMNS, mapped_events
-from floodscope.operators.feed import identified_lines
+from floodscope.operators.feed import line_id, numbered_lines
 from floodscope.plans import inputs
 from floodscope.plans.drilldown import drilldown
 from floodscope.plans.snapshots import publish
-from floodscope.schema import DEFAULT_SEED
+from floodscope.schema import DEFAULT_SEED, OBSERVATION_REQUIRED
 from floodscope.session import run_folder
 from floodscope.sources.history import NEW_HISTORY, HistoryTarget
 from floodscope.sources.tables import scan_observations_csv
@@ -55,16 +55,20 @@ def run_csv_feed(
     ``drilldown``.
     """
     folder = run_folder(spark, "feed_run")
-    identified_lines(scan_observations_csv(spark, path)).write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines")
+    numbered_lines(scan_observations_csv(spark, path)).write.parquet(f"{folder}/lines")
+    numbered = spark.read.parquet(f"{folder}/lines")
+    lines = numbered.select(*OBSERVATION_REQUIRED)
     if as_of is None:
         as_of = fetch_instant(lines.agg(F.max(parse_timestamp("date")).alias("latest")), ntz_as_utc("latest"))
     options = {"source_dataset": path.rstrip("/").rsplit("/", 1)[-1], **(snapshot or {})}
     target = target and target.within(folder)
     summary = publish(spark, lines, centroids, output_dir or f"{folder}/output", target, as_of=as_of, **options)
 
-    mapped = mapped_events(clean_observations(lines, EVENT), centroids)
-    scored = inputs.scored_on_read(mapped, f"{folder}/mapped", seed)
+    # The text of each line is stored beside its values: it takes a fraction of the
+    # room of the id, which is derived from it where it is read.
+    texts = numbered.withColumn("line", F.struct(*OBSERVATION_REQUIRED))
+    mapped = mapped_events(clean_observations(texts, EVENT), centroids)
+    scored = inputs.scored_on_read(mapped, f"{folder}/mapped", seed, line_id(F.col("line"))).drop("line", "line_number")
     view_dir = f"{folder}/drilldown"
     view = drilldown(scored, seed=seed, keep=inputs.keep_in(spark, view_dir), **(selection or {}))
     ranking = inputs.store_view(spark, view, view_dir)

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from floodscope.operators.clean import dedup_observations
-from floodscope.operators.feed import duplicate_readings
+from floodscope.operators.feed import duplicate_readings, numbered_lines
 from floodscope.operators.repeats import split_repeats
 from floodscope.plans import inputs
 from tests.conftest import GOLDEN_CENTROIDS, RAW_SCHEMA
@@ -64,6 +64,14 @@ def test_duplicates_report_shuffles_repeated_readings_only(spark, tmp_path):
     assert {tuple(r)[:3] + (r["exact_copies"], r["same_values"]) for r in report.collect()} == {(i, 3, 2, 1, True) for i in range(2000, 2050)}
 
 
+def test_lines_that_occur_once_are_numbered_without_a_shuffle(spark, tmp_path):
+    feed(spark).write.parquet(str(tmp_path / "feed"))
+    numbered = numbered_lines(spark.read.parquet(str(tmp_path / "feed")))
+    assert shuffled_rows(numbered) < 500
+    assert sorted(r["line_number"] for r in numbered.where("rainfall_mm = '2049'").collect()) == [1, 2, 3]
+    assert numbered.count() == 2150
+
+
 def test_scored_readings_are_stored_as_they_came(spark, tmp_path):
     """Readings of 86 days in one file: a store by day would have a file for each."""
     feed(spark).coalesce(1).write.parquet(str(tmp_path / "observations.parquet"))
