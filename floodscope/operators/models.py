@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from floodscope.schema import EVENT_WEIGHTS, PROVINCE_WEIGHTS
 
 HOLDOUT_MODULUS = 5
+LEAST_BINS = 32
 MEASURES = ("rainfall_mm", "water_level_m", "temperature_c", "humidity_percent")
 
 
@@ -44,19 +45,26 @@ def _features(df: DataFrame) -> DataFrame:
 
 def flood_probability(scored: DataFrame, max_iter: int = 60, max_depth: int = 5, seed: int = 42) -> DataFrame:
     """Held-out rows with ``flood_probability`` from a model trained on the
-    other rows (obs_id, flood_probability)."""
+    other rows (obs_id, flood_probability).
+
+    Province and month are categorical features, which a tree splits into two groups of
+    values.  A column for every value would multiply the work of each pass over the
+    readings, of which boosting makes several hundred.
+    """
     train, test = split_holdout(scored)
+    columns = _features(train)
+    indexer = StringIndexer(inputCols=["province", "month"], outputCols=["province_ix", "month_ix"], handleInvalid="keep").fit(columns)
+    values = max(len(labels) for labels in indexer.labelsArray) + 1  # one for values that training lacks
     stages = [
-        StringIndexer(inputCols=["province", "month"], outputCols=["province_ix", "month_ix"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["province_ix", "month_ix"], outputCols=["province_oh", "month_oh"], handleInvalid="keep"),
+        indexer,
         VectorAssembler(
             inputCols=["rainfall_mm", "water_level_m", "temperature_filled", "temperature_missing", "humidity_percent",
-                       "province_oh", "month_oh"],
+                       "province_ix", "month_ix"],
             outputCol="features",
         ),
-        GBTClassifier(maxIter=max_iter, maxDepth=max_depth, seed=seed, stepSize=0.1),
+        GBTClassifier(maxIter=max_iter, maxDepth=max_depth, maxBins=max(LEAST_BINS, values), seed=seed, stepSize=0.1),
     ]
-    model = Pipeline(stages=stages).fit(_features(train))
+    model = Pipeline(stages=stages).fit(columns)
     scored_test = model.transform(_features(test))
     return scored_test.select("obs_id", vector_to_array("probability")[1].alias("flood_probability"))
 
