@@ -1,28 +1,25 @@
-"""Learned flood models on Spark MLlib.
+"""Learned flood models.
 
-``flood_probability`` trains a gradient-boosted tree classifier on the
+``flood_probability`` trains gradient-boosted trees on the
 measures, the province and the month, holding out readings whose obs_id is
 divisible by five.  ``fit_weights`` refits the hand-set weights of the two
-risk formulas by logistic regression on the same normalised terms the
-formulas use.  Training runs distributed in MLlib; features are built with
-DataFrame expressions, so nothing is collected to the driver but the
-fitted coefficients.
+risk formulas by logistic regression (MLlib) on the same normalised terms the
+formulas use.  Training runs distributed; nothing is collected to the driver
+but sums per bin and the fitted coefficients.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodscope.operators import boosting
 from floodscope.schema import EVENT_WEIGHTS, PROVINCE_WEIGHTS
 
 HOLDOUT_MODULUS = 5
-LEAST_BINS = 32
 MEASURES = ("rainfall_mm", "water_level_m", "temperature_c", "humidity_percent")
 
 
@@ -32,41 +29,17 @@ def split_holdout(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~test), rows.where(test)
 
 
-def _features(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "label": F.col("is_flood").cast("double"),
-            "month": F.month("date").cast("string"),
-            "temperature_missing": F.col("temperature_c").isNull().cast("double"),
-            "temperature_filled": F.coalesce(F.col("temperature_c"), F.lit(0.0)),
-        }
-    )
-
-
-def flood_probability(scored: DataFrame, max_iter: int = 60, max_depth: int = 5, seed: int = 42) -> DataFrame:
+def flood_probability(scored: DataFrame, max_iter: int = 60, max_depth: int = 5) -> DataFrame:
     """Held-out rows with ``flood_probability`` from a model trained on the
     other rows (obs_id, flood_probability).
 
     Province and month are categorical features, which a tree splits into two groups of
-    values.  A column for every value would multiply the work of each pass over the
-    readings, of which boosting makes several hundred.
+    values.  A missing temperature has a bin of its own.
     """
-    train, test = split_holdout(scored)
-    columns = _features(train)
-    indexer = StringIndexer(inputCols=["province", "month"], outputCols=["province_ix", "month_ix"], handleInvalid="keep").fit(columns)
-    values = max(len(labels) for labels in indexer.labelsArray) + 1  # one for values that training lacks
-    stages = [
-        indexer,
-        VectorAssembler(
-            inputCols=["rainfall_mm", "water_level_m", "temperature_filled", "temperature_missing", "humidity_percent",
-                       "province_ix", "month_ix"],
-            outputCol="features",
-        ),
-        GBTClassifier(maxIter=max_iter, maxDepth=max_depth, maxBins=max(LEAST_BINS, values), seed=seed, stepSize=0.1),
-    ]
-    model = Pipeline(stages=stages).fit(columns)
-    scored_test = model.transform(_features(test))
-    return scored_test.select("obs_id", vector_to_array("probability")[1].alias("flood_probability"))
+    train, test = split_holdout(scored.withColumn("month", F.month("date")))
+    binning = boosting.fit_binning(train, list(MEASURES), ["province", "month"])
+    trees = boosting.fit_trees(train, "is_flood", binning, max_iter, max_depth)
+    return boosting.predict(test, "obs_id", binning, trees, "flood_probability")
 
 
 def holdout_auc(predictions: DataFrame, test: DataFrame) -> dict[str, float]:
