@@ -8,6 +8,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 import tiktoken
 
@@ -36,6 +37,16 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def forget(known: dict, most: int) -> None:
+    """Drop the half that was learnt first from a dict of more than ``most`` entries.
+
+    Frequent entries are soon learnt again, so that a full cache stays useful.
+    """
+    if len(known) > most:
+        for key in list(islice(known, len(known) // 2)):
+            del known[key]
+
+
 class WordCache(dict):
     """Ids of space-led words, as 32-bit integers, each encoded once.
 

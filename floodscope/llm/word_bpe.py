@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from floodscope.llm.frames import map_batches, table, text_bytes
+from floodscope.llm.vocabulary import forget
 
 WORD_FILE = "word_bpe_49k.json"
-CACHED_CHUNKS = 200_000
-WORDS_AT_ONCE = 50_000
+KEPT_WORDS = 350_000
+WORDS_AT_ONCE = 25_000
 LATIN_END = "\u0250"
 SHIFT = 20
 GAP = (1 << SHIFT) - 1  # stands between two words
@@ -113,7 +114,7 @@ class PairIndex:
 
 
 class WordTokenizer:
-    """A tokenizer file's rules, with the ids of space-separated chunks kept for reuse."""
+    """A tokenizer file's rules, with the ids of words kept for reuse."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -125,7 +126,7 @@ class WordTokenizer:
         self.special = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in rules["added_tokens"]}
         self.cut = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.bytes_of = {ord(c): b for b, c in enumerate(byte_characters())}
-        self.chunks: dict[str, bytes] = {}
+        self.known: dict[bytes | str, bytes] = {}
 
     def words(self, text: str) -> list[bytes]:
         """The words of a text without special tokens, in normal form, as UTF-8."""
@@ -149,19 +150,21 @@ class WordTokenizer:
         """The ids of each text, as little-endian 32-bit integers.
 
         A space never lies inside a word or a special token, so the chunks between
-        spaces are encoded on their own, and each distinct one once.
+        spaces are taken apart on their own, and each distinct one once.  The ids
+        of words are kept for later texts.
         """
-        if len(self.chunks) > CACHED_CHUNKS:
-            self.chunks.clear()
-        new = {chunk: self.parts(chunk) for chunk in {c for text in texts for c in text.split(" ")} - self.chunks.keys()}
-        words = list({part for parts in new.values() for part in parts if isinstance(part, bytes)})
-        ids = dict(self.special)
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            some = words[start : start + WORDS_AT_ONCE]
-            ids.update(zip(some, self.index.encode(some), strict=True))
-        for chunk, parts in new.items():
-            self.chunks[chunk] = b"".join([ids[part] for part in parts])
-        return [b"".join(map(self.chunks.__getitem__, text.split(" "))) for text in texts]
+        chunks = {chunk: self.parts(chunk) for chunk in {c for text in texts for c in text.split(" ")}}
+        words = {part for parts in chunks.values() for part in parts if isinstance(part, bytes)}
+        forget(self.known, KEPT_WORDS)
+        self.known |= self.special
+        new = [word for word in words if word not in self.known]
+        del words
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            some = new[start : start + WORDS_AT_ONCE]
+            self.known.update(zip(some, self.index.encode(some), strict=True))
+        for chunk, parts in chunks.items():
+            chunks[chunk] = b"".join([self.known[part] for part in parts])
+        return [b"".join(map(chunks.__getitem__, text.split(" "))) for text in texts]
 
 
 @lru_cache(maxsize=2)

@@ -66,3 +66,17 @@ def test_any_order_of_merges(words, draw):
     vocabulary = {name: i for i, name in enumerate(names)}
     found = word_bpe.PairIndex(vocabulary, merges, "$").encode([word.encode() for word in words])
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [[vocabulary[p] for p in merged_plainly(w, merges)] for w in words]
+
+
+def test_words_are_encoded_once_for_many_batches(monkeypatch):
+    """Words met in earlier texts are not merged again, also beside other signs; a full store forgets but stays right."""
+    tokenizer = word_bpe.WordTokenizer(word_bpe.word_file())
+    merged, encode = [], tokenizer.index.encode
+    monkeypatch.setattr(tokenizer.index, "encode", lambda words: merged.extend(words) or encode(words))
+    first = tokenizer.encode_all(["river level", "level, rain"])
+    assert tokenizer.encode_all(["River! level", "level, rain"])[1] == first[1]
+    assert sorted(merged) == [b"!", b",", b"level", b"rain", b"river"]
+    monkeypatch.setattr(word_bpe, "KEPT_WORDS", 4)
+    for _ in range(3):
+        assert tokenizer.encode_all(["river level", "level, rain"]) == first
+    assert len(tokenizer.known) <= 5 + len(tokenizer.special)
