@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodscope.llm.frames import map_batches, table, text_bytes
-from floodscope.llm.vocabulary import SPLIT_PATTERN, WordCache, load_ranks, rank_file
+from floodscope.llm.vocabulary import SPLIT_PATTERN, WordCache, forget, load_ranks, rank_file
 
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 300_000
+KEPT_WORDS = 400_000
+MOST_WORDS = 1_000_000
 
 
 class PrefixEncoder:
@@ -134,7 +136,7 @@ class PrefixWordCache(WordCache):
 
     def __init__(self, encoder: PrefixEncoder):
         pieces = regex.compile(SPLIT_PATTERN)
-        super().__init__(lambda text: [i for piece in pieces.findall(text) for i in encoder.encode(piece.encode())], 1_000_000)
+        super().__init__(lambda text: [i for piece in pieces.findall(text) for i in encoder.encode(piece.encode())], MOST_WORDS)
         self.encoder = encoder
 
     def ids(self, text: str) -> bytes:
@@ -144,6 +146,7 @@ class PrefixWordCache(WordCache):
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text.  In sorted order, neighbouring words share long prefixes."""
+        forget(self, KEPT_WORDS)
         for word in sorted({word for text in texts for word in text.split(" ")} - self.keys()):
             self[word]
         return [self(text) for text in texts]

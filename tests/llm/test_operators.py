@@ -399,3 +399,12 @@ def test_stages_keep_the_columns(spark, docs, tmp_path):
         kept.write.parquet(path)
         kept = spark.read.parquet(path)
     assert corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path)).select("doc_id").distinct().count() == kept.count()
+
+
+def test_a_full_word_store_forgets_only_its_older_half(monkeypatch):
+    words = bpe.PrefixWordCache(bpe.PrefixEncoder(load_ranks(rank_file())))
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 6)
+    first = words.encode_all(["a river rose after long rain"])
+    words.encode_all(["two more words"])
+    assert words.encode_all([""]) == [b""] and "words" in words and len(words) <= 6
+    assert words.encode_all(["a river rose after long rain"]) == first
