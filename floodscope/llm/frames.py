@@ -34,12 +34,12 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to Arrow batches of at most ``ROWS_AT_ONCE`` rows."""
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = ROWS_AT_ONCE) -> DataFrame:
+    """Apply ``function`` to Arrow batches of at most ``rows`` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                yield function(batch.slice(start, ROWS_AT_ONCE))
+            for start in range(0, batch.num_rows, rows):
+                yield function(batch.slice(start, rows))
 
     return df.mapInArrow(run, schema)

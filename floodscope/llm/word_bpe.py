@@ -6,6 +6,7 @@ import json
 import os
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from floodscope.llm.frames import map_batches, table, text_bytes
-from floodscope.llm.vocabulary import forget
 
 WORD_FILE = "word_bpe_49k.json"
-KEPT_WORDS = 350_000
-WORDS_AT_ONCE = 25_000
+KEPT_WORDS = 300_000
+TEXTS_AT_ONCE = 500  # bounds the memory of a task beside the kept words
+WORDS_AT_ONCE = 10_000
 LATIN_END = "\u0250"
 SHIFT = 20
 GAP = (1 << SHIFT) - 1  # stands between two words
 GONE = GAP - 1  # a symbol that its left neighbour has taken in
+NAMED = b"\xff"  # leads a special token among words; no UTF-8 text holds this byte
 
 
 def word_file(path: str | None = None) -> str:
@@ -123,47 +125,51 @@ class WordTokenizer:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.index = PairIndex(model["vocab"], merges, model["end_of_word_suffix"])
         self.pattern = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.special = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in rules["added_tokens"]}
-        self.cut = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
+        self.names = [token["content"] for token in rules["added_tokens"]]
+        self.special = {b"": b""} | {NAMED + token["content"].encode(): np.array([token["id"]], "<u4").tobytes() for token in rules["added_tokens"]}
+        self.cut = regex.compile("|".join(map(regex.escape, self.names)) or r"(?!)")
         self.bytes_of = {ord(c): b for b, c in enumerate(byte_characters())}
-        self.known: dict[bytes | str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def words(self, text: str) -> list[bytes]:
-        """The words of a text without special tokens, in normal form, as UTF-8."""
+    def words(self, text: str) -> bytes:
+        """The words of a text without special tokens, in normal form, as UTF-8 with a space between two."""
         lower = text.lower()
-        if lower.isalpha() and max(lower) < LATIN_END:  # one word, in normal form already
-            return [lower.encode()]
+        if lower.isalpha() and (lower.isascii() or max(lower) < LATIN_END):  # one word, in normal form already
+            return lower.encode()
         if text.isascii():
-            return [word.encode() for word in self.pattern.findall(lower)]
+            return " ".join(self.pattern.findall(lower)).encode()
         parts = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
-        return [part.translate(self.bytes_of).encode("latin-1") for part, _ in parts]
+        return b" ".join([part.translate(self.bytes_of).encode("latin-1") for part, _ in parts])
 
-    def parts(self, chunk: str) -> list[bytes | str]:
-        """The words (bytes) and special tokens (text) of a chunk, in order."""
+    def parts(self, chunk: str) -> bytes:
+        """The words and special tokens of a chunk, in order, with a space between two."""
         found, start = [], 0
         for special in self.cut.finditer(chunk):
-            found += [*self.words(chunk[start : special.start()]), special.group()]
+            found += [self.words(chunk[start : special.start()]), NAMED + special.group().encode()]
             start = special.end()
-        return found + self.words(chunk[start:])
+        return b" ".join([*found, self.words(chunk[start:])])
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers.
 
         A space never lies inside a word or a special token, so the chunks between
         spaces are taken apart on their own, and each distinct one once.  The ids
-        of words are kept for later texts.
+        of words are kept for later texts, those used last the longest.
         """
-        chunks = {chunk: self.parts(chunk) for chunk in {c for text in texts for c in text.split(" ")}}
-        words = {part for parts in chunks.values() for part in parts if isinstance(part, bytes)}
-        forget(self.known, KEPT_WORDS)
-        self.known |= self.special
-        new = [word for word in words if word not in self.known]
-        del words
+        apart = self.parts if any(special in text for text in texts for special in self.names) else self.words
+        chunks = {chunk: apart(chunk) for chunk in {c for text in texts for c in text.split(" ")}}
+        distinct = {word for words in chunks.values() for word in words.split(b" ")} - self.special.keys()
+        ids = {word: self.known.pop(word, None) for word in distinct}
+        new = [word for word, found in ids.items() if found is None]
         for start in range(0, len(new), WORDS_AT_ONCE):
             some = new[start : start + WORDS_AT_ONCE]
-            self.known.update(zip(some, self.index.encode(some), strict=True))
-        for chunk, parts in chunks.items():
-            chunks[chunk] = b"".join([self.known[part] for part in parts])
+            ids.update(zip(some, self.index.encode(some), strict=True))
+        self.known |= ids
+        for word in list(islice(self.known, max(0, len(self.known) - KEPT_WORDS))):
+            del self.known[word]
+        ids |= self.special
+        for chunk, words in chunks.items():
+            chunks[chunk] = b"".join(map(ids.__getitem__, words.split(b" ")))
         return [b"".join(map(chunks.__getitem__, text.split(" "))) for text in texts]
 
 
@@ -197,7 +203,7 @@ def encode_words(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         ids = pa.array(word_tokenizer(path).encode_all(texts), pa.binary())
         return pa.RecordBatch.from_arrays([batch["doc_id"], ids], names=["doc_id", "ids"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")), encode, "doc_id bigint, ids binary")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")), encode, "doc_id bigint, ids binary", TEXTS_AT_ONCE)
 
 
 def decode_words(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -214,7 +220,7 @@ def decode_words(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
         texts = [str(data[start : end - 1], "utf-8") if end > start else "" for start, end in zip(ends, ends[1:])]
         return batch.append_column("decoded", pa.array(texts, pa.string()))
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id bigint, ids binary, decoded string")
+    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id bigint, ids binary, decoded string", TEXTS_AT_ONCE)
 
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,14 @@ def test_words_are_encoded_once_for_many_batches(monkeypatch):
     for _ in range(3):
         assert tokenizer.encode_all(["river level", "level, rain"]) == first
     assert len(tokenizer.known) <= 5 + len(tokenizer.special)
+
+
+def test_words_used_last_stay_in_a_store_of_fixed_size(monkeypatch):
+    """The store never outgrows its size, whatever a batch brings, and keeps what was used last."""
+    monkeypatch.setattr(word_bpe, "KEPT_WORDS", 3)
+    tokenizer = word_bpe.WordTokenizer(word_bpe.word_file())
+    for text in ("river", "level", "rain", "river", "tide"):
+        tokenizer.encode_all([text])
+    assert list(tokenizer.known) == [b"rain", b"river", b"tide"]
+    tokenizer.encode_all(["one two three four five six"])
+    assert len(tokenizer.known) == 3
